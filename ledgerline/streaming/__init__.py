@@ -1,0 +1,6 @@
+"""Streaming entry points.
+
+Spend arrives as dated batch snapshots, and every job here reads stored tables,
+so the library defines no streaming query. The snapshot readers in
+``ledgerline.sources`` are what a scheduled refresh calls.
+"""

@@ -35,8 +35,9 @@ def calendar_count(
         s = start
     else:
         s = F.lit(_dt.date.fromisoformat(str(start)[:10]))
-    s = roll_to_month_start(s)
-    return series.select(*spec.keys, F.explode(months_after(s, months)).alias(spec.time))
+    # The start is its own column: a subquery in it may not sit inside a lambda.
+    with_start = series.withColumn("_start", roll_to_month_start(s))
+    return with_start.select(*spec.keys, F.explode(months_after(F.col("_start"), months)).alias(spec.time))
 
 
 def calendar_until(

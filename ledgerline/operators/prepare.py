@@ -178,9 +178,11 @@ def pack_series(totals: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, end: Column
 
 def unpack_series(packed: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, keep: tuple[str, ...] = ()) -> DataFrame:
     """Long panel from packed series, with the row position ``idx`` (0-based) and length ``n``."""
+    # The outer form keeps the optimizer from copying the array expression into an
+    # inferred "non-empty" filter below this step; empty series are dropped after it.
     exploded = packed.select(
-        *spec.keys, FIRST, *keep, F.size(VALUES).alias(N), F.posexplode(VALUES).alias(IDX, spec.value)
-    )
+        *spec.keys, FIRST, *keep, F.size(VALUES).alias(N), F.posexplode_outer(VALUES).alias(IDX, spec.value)
+    ).where(F.col(IDX).isNotNull())
     return exploded.select(
         *spec.keys,
         F.add_months(F.col(FIRST), F.col(IDX)).alias(spec.time),

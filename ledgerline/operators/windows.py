@@ -61,15 +61,29 @@ def holdout_rows(packed: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, ratio: floa
     return long.where(F.col(IDX) >= F.col("train_n")).select(*spec.keys, spec.time, spec.value)
 
 
+def lag_difference(values: Column, lag: int = 1) -> Column:
+    """One lag-``lag`` difference of an array column; the first ``lag`` entries drop out."""
+    length = F.greatest(F.size(values) - lag, F.lit(0))
+    return F.zip_with(F.slice(values, lag + 1, length), F.slice(values, 1, length), lambda a, b: a - b)
+
+
 def difference_values(values: Column, lag: int = 1, order: int = 1) -> Column:
-    """Array of ``order``-times lag-``lag`` differences; each pass drops the first ``lag`` entries."""
+    """Array of ``order``-times lag-``lag`` differences, as one expression.
+
+    Meant for ``order`` 1; for more passes use :func:`differenced`, which gives
+    each pass its own projection so no pass is evaluated again per element.
+    """
     out = values
     for _ in range(order):
-        prev = out
-        out = F.transform(
-            F.slice(prev, lag + 1, F.greatest(F.size(prev) - lag, F.lit(0))),
-            lambda x, i: x - F.get(prev, i),
-        )
+        out = lag_difference(out, lag)
+    return out
+
+
+def differenced(packed: DataFrame, lag: int = 1, order: int = 1, column: str = VALUES) -> DataFrame:
+    """``packed`` with ``column`` replaced by its ``order``-times lag-``lag`` differences."""
+    out = packed
+    for _ in range(order):
+        out = out.withColumn(column, lag_difference(F.col(column), lag))
     return out
 
 
@@ -79,10 +93,8 @@ def difference(packed: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, lag: int = 1,
     Each surviving row keeps its own month, so row ``i`` of the result is the
     month ``first_month + lag·order + i``.
     """
-    diffed = packed.select(
-        *spec.keys,
-        F.add_months(F.col(FIRST), F.lit(lag * order)).alias(FIRST),
-        difference_values(F.col(VALUES), lag, order).alias(VALUES),
+    diffed = differenced(packed.select(*spec.keys, FIRST, VALUES), lag, order).withColumn(
+        FIRST, F.add_months(F.col(FIRST), F.lit(lag * order))
     )
     long = unpack_series(diffed, spec).drop(IDX, N)
     return long.select(

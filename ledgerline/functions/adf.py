@@ -1,0 +1,158 @@
+"""Augmented Dickey-Fuller test with a constant, lag order chosen by AIC (NumPy kernel).
+
+Regress the first difference on a constant, the lagged level and ``k`` lagged
+differences; ``k`` is chosen by AIC on a common sample of ``maxlag`` lags and
+the regression is refitted on its own sample (Said & Dickey 1984). The 1%
+critical value is MacKinnon's (2010) response surface for ``T`` observations.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+
+# MacKinnon (2010) response-surface coefficients for the constant-only test, one regressor:
+# critical value = b0 + b1/T + b2/T^2 + b3/T^3, for the 1%, 5% and 10% levels.
+CRITICAL_1PCT = (-3.43035, -6.5393, -16.786, -79.433)
+CRITICAL_5PCT = (-2.86154, -2.8903, -4.234, -40.04)
+CRITICAL_10PCT = (-2.56677, -1.5384, -2.809, 0.0)
+
+
+class SeriesTooShort(ValueError):
+    pass
+
+
+@dataclass
+class AdfResult:
+    statistic: float
+    lag: int
+    nobs: int
+    critical_1pct: float
+    critical_5pct: float
+    critical_10pct: float
+
+    @property
+    def stationary(self) -> bool:
+        """Below the 1% value. A statistic that low has a p-value far under 0.05, so that test adds nothing."""
+        return bool(np.isfinite(self.statistic) and self.statistic < self.critical_1pct)
+
+
+def critical_value(coef: tuple[float, ...], nobs: int) -> float:
+    t = float(nobs)
+    return coef[0] + coef[1] / t + coef[2] / t ** 2 + coef[3] / t ** 3
+
+
+def _ols(y: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """Coefficients, standard errors and residual sum of squares (pseudo-inverse, so rank-safe)."""
+    pinv = np.linalg.pinv(x)
+    beta = pinv @ y
+    resid = y - x @ beta
+    ssr = float(resid @ resid)
+    dof = x.shape[0] - x.shape[1]
+    cov = pinv @ pinv.T
+    scale = ssr / dof if dof > 0 else float("nan")
+    with np.errstate(invalid="ignore"):
+        se = np.sqrt(np.diag(cov) * scale)
+    return beta, se, ssr
+
+
+def _aic(ssr: float, nobs: int, k: int) -> float:
+    if ssr <= 0:
+        return -math.inf
+    llf = -nobs / 2.0 * (math.log(2 * math.pi) + math.log(ssr / nobs) + 1.0)
+    return -2.0 * llf + 2.0 * k
+
+
+def _design(x: np.ndarray, xdiff: np.ndarray, lags: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows t with ``lags`` lagged differences: columns [level, Δlag1 … Δlag_lags]; target Δx_t."""
+    nobs = len(xdiff) - lags
+    cols = [x[len(x) - nobs - 1: len(x) - 1]]
+    for j in range(1, lags + 1):
+        cols.append(xdiff[lags - j: lags - j + nobs])
+    return np.column_stack(cols), xdiff[len(xdiff) - nobs:]
+
+
+def adf_test(series, maxlag: int | None = None) -> AdfResult:
+    """ADF statistic with a constant; the lag order up to ``maxlag`` is chosen by AIC."""
+    x = np.asarray(series, dtype=float)
+    nobs = x.shape[0]
+    if maxlag is None:
+        maxlag = int(math.ceil(12.0 * (nobs / 100.0) ** 0.25))
+        maxlag = min(nobs // 2 - 2, maxlag)
+        if maxlag < 0:
+            raise SeriesTooShort("sample size is too short for the test")
+    elif maxlag > nobs // 2 - 2:
+        raise SeriesTooShort("maxlag must be less than half the sample size")
+    xdiff = np.diff(x)
+    full, target = _design(x, xdiff, maxlag)
+    n_common = full.shape[0]
+    if n_common < 3:
+        raise SeriesTooShort("too few observations")
+    const = np.ones((n_common, 1))
+    best = None
+    for k in range(maxlag + 1):
+        xk = np.hstack([const, full[:, : k + 1]])
+        _, _, ssr = _ols(target, xk)
+        aic = _aic(ssr, n_common, xk.shape[1])
+        if best is None or aic < best[0]:
+            best = (aic, k)
+    lag = best[1]
+    design, y = _design(x, xdiff, lag)
+    xk = np.hstack([design, np.ones((design.shape[0], 1))])
+    beta, se, _ = _ols(y, xk)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        stat = float(beta[0] / se[0]) if se[0] > 0 else float("nan")
+    n_used = design.shape[0]
+    return AdfResult(
+        stat, lag, n_used,
+        critical_value(CRITICAL_1PCT, n_used), critical_value(CRITICAL_5PCT, n_used),
+        critical_value(CRITICAL_10PCT, n_used),
+    )
+
+
+def difference_lag(x: np.ndarray, lag: int) -> np.ndarray:
+    return x[lag:] - x[:-lag] if len(x) > lag else np.empty(0)
+
+
+def integration_order(series, max_order: int | None = None) -> tuple[int, str]:
+    """First differences needed until the test passes; ``(0, 'error')`` when it cannot be run.
+
+    Without ``max_order`` the search ends only when the test passes or the series
+    becomes too short to test; with it, the search stops there (status 'capped').
+    """
+    x = np.asarray(series, dtype=float)
+    d = 0
+    try:
+        while True:
+            if adf_test(x).stationary:
+                return d, "ok"
+            if max_order is not None and d >= max_order:
+                return d, "capped"
+            x = np.diff(x)
+            d += 1
+    except (ValueError, np.linalg.LinAlgError):
+        return 0, "error"
+
+
+def seasonal_integration_order(
+    series, period: int = 12, mode: str = "lag", max_order: int | None = None
+) -> tuple[int, str]:
+    """Seasonal differencing rounds until the test passes, from the raw series; 0 on error.
+
+    ``mode='lag'`` differences once at lag ``period`` per round; ``mode='repeated'``
+    takes ``period`` first differences per round.
+    """
+    x = np.asarray(series, dtype=float)
+    d = 0
+    try:
+        while True:
+            if adf_test(x).stationary:
+                return d, "ok"
+            if max_order is not None and d >= max_order:
+                return d, "capped"
+            x = difference_lag(x, period) if mode == "lag" else np.diff(x, n=period)
+            d += 1
+    except (ValueError, np.linalg.LinAlgError):
+        return 0, "error"

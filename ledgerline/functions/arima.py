@@ -1,0 +1,531 @@
+"""Seasonal ARIMA by exact Gaussian maximum likelihood, fitted for many series at once (NumPy kernel).
+
+Model: ``φ(B) Φ(B^s) (1-B)^d (1-B^s)^D y_t = θ(B) Θ(B^s) ε_t`` with no intercept.
+With an exact diffuse start for the integrated part, the likelihood is that of
+the differenced series ``w``, so ``w`` is fitted as a zero-mean ARMA in state
+space form (Harvey), with the stationary covariance as the initial state and
+the innovation variance concentrated out (Box & Jenkins 1970; Durbin & Koopman
+2012). Stationarity and invertibility hold by construction: each polynomial is
+built from partial autocorrelations in (-1, 1) (Monahan 1984).
+
+Many problems of the same orders are filtered together as one batch of
+arrays, and a batched BFGS with numerical gradients fits them all at once, so
+the per-step Python cost is shared by the batch.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+import numpy as np
+
+LOG_2PI = float(np.log(2.0 * np.pi))
+
+
+@dataclass(frozen=True)
+class Orders:
+    """Non-seasonal (p, d, q) and seasonal (sp, sd, sq) orders with period s."""
+
+    p: int = 0
+    d: int = 0
+    q: int = 0
+    sp: int = 0
+    sd: int = 0
+    sq: int = 0
+    s: int = 0
+
+    @property
+    def k(self) -> int:
+        """Coefficients estimated (the innovation variance not counted)."""
+        return self.p + self.q + self.sp + self.sq
+
+    @property
+    def burn(self) -> int:
+        """Rows consumed by differencing."""
+        return self.d + self.s * self.sd
+
+    @property
+    def ar_degree(self) -> int:
+        return self.p + self.s * self.sp
+
+    @property
+    def ma_degree(self) -> int:
+        return self.q + self.s * self.sq
+
+    @property
+    def state_dim(self) -> int:
+        return max(self.ar_degree, self.ma_degree + 1, 1)
+
+    def label(self) -> str:
+        base = f"ARIMA({self.p},{self.d},{self.q})"
+        if self.s and (self.sp or self.sd or self.sq):
+            return base + f"({self.sp},{self.sd},{self.sq},{self.s})"
+        return base
+
+
+@dataclass
+class Fit:
+    orders: Orders
+    status: str
+    ar: np.ndarray = field(default_factory=lambda: np.empty(0))
+    sar: np.ndarray = field(default_factory=lambda: np.empty(0))
+    ma: np.ndarray = field(default_factory=lambda: np.empty(0))
+    sma: np.ndarray = field(default_factory=lambda: np.empty(0))
+    sigma2: float = float("nan")
+    loglik: float = float("nan")
+    nobs: int = 0
+    iterations: int = 0
+
+    @property
+    def n_params(self) -> int:
+        return self.orders.k + 1
+
+    @property
+    def aic(self) -> float:
+        return -2.0 * self.loglik + 2.0 * self.n_params
+
+    @property
+    def bic(self) -> float:
+        return -2.0 * self.loglik + self.n_params * np.log(max(self.nobs, 1))
+
+    @property
+    def hqic(self) -> float:
+        return -2.0 * self.loglik + 2.0 * self.n_params * np.log(np.log(max(self.nobs, 3)))
+
+    def coefficients(self) -> np.ndarray:
+        return np.concatenate([self.ar, self.sar, self.ma, self.sma])
+
+    def coefficient_names(self) -> list[str]:
+        o = self.orders
+        return (
+            [f"ar.L{i}" for i in range(1, o.p + 1)]
+            + [f"ar.S.L{o.s * i}" for i in range(1, o.sp + 1)]
+            + [f"ma.L{i}" for i in range(1, o.q + 1)]
+            + [f"ma.S.L{o.s * i}" for i in range(1, o.sq + 1)]
+        )
+
+
+# ---------------------------------------------------------------- polynomials
+
+def differencing_polynomial(orders: Orders) -> np.ndarray:
+    """Coefficients δ_0 = 1, δ_1, … of (1-B)^d (1-B^s)^D."""
+    poly = np.array([1.0])
+    for _ in range(orders.d):
+        poly = np.convolve(poly, [1.0, -1.0])
+    for _ in range(orders.sd):
+        seasonal = np.zeros(orders.s + 1)
+        seasonal[0], seasonal[-1] = 1.0, -1.0
+        poly = np.convolve(poly, seasonal)
+    return poly
+
+
+def difference(y: np.ndarray, orders: Orders) -> np.ndarray:
+    w = np.asarray(y, dtype=float)
+    for _ in range(orders.d):
+        w = np.diff(w)
+    for _ in range(orders.sd):
+        w = w[orders.s:] - w[: -orders.s] if len(w) > orders.s else np.empty(0)
+    return w
+
+
+def pacf_to_coefficients(x: np.ndarray) -> np.ndarray:
+    """Unconstrained (M, k) to coefficients of a stationary AR polynomial 1 - Σ a_j z^j (Monahan)."""
+    r = x / np.sqrt(1.0 + x * x)
+    m, k = r.shape
+    a = np.zeros((m, k))
+    for j in range(k):
+        prev = a[:, :j].copy()
+        a[:, j] = r[:, j]
+        if j:
+            a[:, :j] = prev - r[:, j: j + 1] * prev[:, ::-1]
+    return a
+
+
+def coefficients_to_pacf(a: np.ndarray) -> np.ndarray:
+    """Inverse of :func:`pacf_to_coefficients` for a stationary polynomial (one row)."""
+    a = np.array(a, dtype=float)
+    k = a.shape[0]
+    r = np.zeros(k)
+    for j in range(k - 1, -1, -1):
+        rj = a[j]
+        r[j] = rj
+        if j:
+            denom = 1.0 - rj * rj
+            if abs(denom) < 1e-12:
+                denom = 1e-12
+            a = (a[:j] + rj * a[:j][::-1]) / denom
+    r = np.clip(r, -0.999999, 0.999999)
+    return r / np.sqrt(1.0 - r * r)
+
+
+def split_params(x: np.ndarray, orders: Orders) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Unconstrained (M, k) to AR, seasonal AR, MA and seasonal MA coefficients."""
+    o = orders
+    i = 0
+    parts = []
+    for size, sign in ((o.p, 1.0), (o.sp, 1.0), (o.q, -1.0), (o.sq, -1.0)):
+        block = x[:, i: i + size]
+        parts.append(sign * pacf_to_coefficients(block) if size else np.zeros((x.shape[0], 0)))
+        i += size
+    return parts[0], parts[1], parts[2], parts[3]
+
+
+def full_polynomials(ar, sar, ma, sma, orders: Orders) -> tuple[np.ndarray, np.ndarray]:
+    """Expanded AR coefficients φ*_1… (so that φ*(B) = 1 - Σ φ*_i B^i) and MA θ*_1…, each (M, ·)."""
+    o = orders
+    m = ar.shape[0]
+    ar_poly = np.zeros((m, o.ar_degree + 1))
+    ar_poly[:, 0] = 1.0
+    ar_poly[:, 1: o.p + 1] = -ar
+    if o.sp:
+        seas = np.zeros((m, o.s * o.sp + 1))
+        seas[:, 0] = 1.0
+        seas[:, o.s:: o.s] = -sar
+        ar_poly = _batch_convolve(ar_poly[:, : o.p + 1], seas)
+    ma_poly = np.zeros((m, o.ma_degree + 1))
+    ma_poly[:, 0] = 1.0
+    ma_poly[:, 1: o.q + 1] = ma
+    if o.sq:
+        seas = np.zeros((m, o.s * o.sq + 1))
+        seas[:, 0] = 1.0
+        seas[:, o.s:: o.s] = sma
+        ma_poly = _batch_convolve(ma_poly[:, : o.q + 1], seas)
+    return -ar_poly[:, 1:], ma_poly[:, 1:]
+
+
+def _batch_convolve(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    m, na = a.shape
+    nb = b.shape[1]
+    out = np.zeros((m, na + nb - 1))
+    for i in range(na):
+        out[:, i: i + nb] += a[:, i: i + 1] * b
+    return out
+
+
+# ---------------------------------------------------------------- Kalman filter
+
+def _tmul(phi: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """T @ x for the companion transition T (first column φ, ones above the diagonal)."""
+    out = phi[:, :, None] * x[:, :1, :]
+    out[:, :-1, :] += x[:, 1:, :]
+    return out
+
+
+def _tvec(phi: np.ndarray, a: np.ndarray) -> np.ndarray:
+    out = phi * a[:, :1]
+    out[:, :-1] += a[:, 1:]
+    return out
+
+
+def _state_matrices(phi_full: np.ndarray, theta_full: np.ndarray, r: int):
+    m = phi_full.shape[0]
+    phi = np.zeros((m, r))
+    phi[:, : phi_full.shape[1]] = phi_full
+    rvec = np.zeros((m, r))
+    rvec[:, 0] = 1.0
+    rvec[:, 1: theta_full.shape[1] + 1] = theta_full
+    return phi, rvec[:, :, None] * rvec[:, None, :]
+
+
+def stationary_covariance(phi: np.ndarray, rr: np.ndarray, max_iter: int = 60) -> np.ndarray:
+    """Solve P = T P T' + RR' by doubling: P = Σ_k T^k RR' T'^k."""
+    m, r, _ = rr.shape
+    a = np.zeros((m, r, r))
+    a[:, :, 0] = phi
+    idx = np.arange(r - 1)
+    a[:, idx, idx + 1] = 1.0
+    p = rr.copy()
+    for _ in range(max_iter):
+        p = p + a @ p @ a.transpose(0, 2, 1)
+        a = a @ a
+        if not np.isfinite(a).all() or np.abs(a).max() < 1e-13:
+            break
+    return p
+
+
+def kalman(
+    phi_full: np.ndarray, theta_full: np.ndarray, w: np.ndarray, mask: np.ndarray, r: int, details: bool = False
+):
+    """Run the filter over a batch. ``w`` and ``mask`` are (M, n), series right-aligned.
+
+    Returns the concentrated log-likelihood, σ̂² and the count of observations;
+    with ``details`` also the one-step predictions, the final state and covariance.
+    """
+    m, n = w.shape
+    phi, rr = _state_matrices(phi_full, theta_full, r)
+    p = stationary_covariance(phi, rr)
+    a = np.zeros((m, r))
+    sum_log_f = np.zeros(m)
+    sum_v2f = np.zeros(m)
+    preds = np.zeros((m, n)) if details else None
+    steady = False
+    gain = None
+    f_fixed = None
+    first_all = int(np.argmax(mask.all(axis=0))) if mask.all(axis=0).any() else n
+    for t in range(n):
+        obs = mask[:, t]
+        if details:
+            preds[:, t] = a[:, 0]
+        v = np.where(obs, w[:, t] - a[:, 0], 0.0)
+        if steady:
+            f = f_fixed
+            k = gain
+        else:
+            f = p[:, 0, 0]
+            f = np.where(f > 1e-300, f, 1e-300)
+            tp = _tmul(phi, p)
+            k = tp[:, :, 0] / f[:, None]
+            k = np.where(obs[:, None], k, 0.0)
+        sum_log_f += np.where(obs, np.log(f), 0.0)
+        sum_v2f += np.where(obs, v * v / f, 0.0)
+        a = _tvec(phi, a) + k * v[:, None]
+        if not steady:
+            new_p = _tmul(phi, tp.transpose(0, 2, 1)) + rr - (k[:, :, None] * k[:, None, :]) * f[:, None, None]
+            if t >= first_all and t % 2 == 0 and np.abs(new_p - p).max() < 1e-9:
+                steady, gain, f_fixed = True, k, new_p[:, 0, 0]
+            p = new_p
+    nobs = mask.sum(axis=1)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        sigma2 = sum_v2f / nobs
+        ll = -0.5 * nobs * (LOG_2PI + np.log(sigma2) + 1.0) - 0.5 * sum_log_f
+    ll = np.where(np.isfinite(ll), ll, -np.inf)
+    if details:
+        return ll, sigma2, nobs, preds, a, p, phi
+    return ll, sigma2, nobs
+
+
+# ---------------------------------------------------------------- batched optimiser
+
+def minimize_batch(fun, x0: np.ndarray, maxiter: int = 50, gtol: float = 1e-5, eps: float = 1e-6):
+    """Batched BFGS with forward-difference gradients and a shared step-size search.
+
+    ``fun(X, rows)`` returns objective values for parameter rows ``X`` of problems ``rows``.
+    """
+    b, k = x0.shape
+    x = x0.copy()
+    rows = np.arange(b)
+    if k == 0:
+        return x, fun(x, rows), np.zeros(b, dtype=int)
+
+    def grad(xs, fx, rr):
+        pts = np.repeat(xs, k, axis=0) + np.tile(np.eye(k) * eps, (len(rr), 1))
+        fv = fun(pts, np.repeat(rr, k)).reshape(len(rr), k)
+        g = (fv - fx[:, None]) / eps
+        return np.where(np.isfinite(g), g, 0.0)
+
+    fx = fun(x, rows)
+    g = grad(x, fx, rows)
+    h = np.tile(np.eye(k), (b, 1, 1))
+    active = np.isfinite(fx)
+    iters = np.zeros(b, dtype=int)
+    steps = (1.0, 0.5, 0.25, 0.1, 0.03, 0.01, 0.001)
+    for _ in range(maxiter):
+        idx = np.where(active)[0]
+        if idx.size == 0:
+            break
+        gi = g[idx]
+        d = -np.einsum("bij,bj->bi", h[idx], gi)
+        slope = (d * gi).sum(axis=1)
+        bad = ~(slope < 0)
+        if bad.any():
+            d[bad] = -gi[bad]
+            slope[bad] = -(gi[bad] ** 2).sum(axis=1)
+            h[idx[bad]] = np.eye(k)
+        norm = np.abs(d).max(axis=1)
+        scale = np.where(norm > 3.0, 3.0 / np.maximum(norm, 1e-300), 1.0)
+        d = d * scale[:, None]
+        slope = slope * scale
+        # Backtracking shared by the batch: each round tries the next shorter step
+        # only for the problems whose previous step failed the sufficient-decrease test.
+        f_new = np.full(idx.size, np.inf)
+        step_of = np.zeros(idx.size)
+        pending = np.arange(idx.size)
+        for st in steps:
+            if pending.size == 0:
+                break
+            trial = x[idx[pending]] + st * d[pending]
+            fv = fun(trial, idx[pending])
+            fv = np.where(np.isfinite(fv), fv, np.inf)
+            better = fv < f_new[pending]
+            f_new[pending[better]] = fv[better]
+            step_of[pending[better]] = st
+            ok = fv <= fx[idx[pending]] + 1e-4 * st * slope[pending]
+            pending = pending[~ok]
+        cand_x = x[idx] + step_of[:, None] * d
+        improved = f_new < fx[idx]
+        done = ~improved
+        move = idx[improved]
+        if move.size:
+            x_new = cand_x[improved]
+            g_new = grad(x_new, f_new[improved], move)
+            s = x_new - x[move]
+            yv = g_new - g[move]
+            sy = (s * yv).sum(axis=1)
+            upd = sy > 1e-12
+            if upd.any():
+                hm = h[move][upd]
+                rho = 1.0 / sy[upd]
+                eye = np.eye(k)[None]
+                left = eye - rho[:, None, None] * s[upd][:, :, None] * yv[upd][:, None, :]
+                right = eye - rho[:, None, None] * yv[upd][:, :, None] * s[upd][:, None, :]
+                hm = left @ hm @ right + rho[:, None, None] * s[upd][:, :, None] * s[upd][:, None, :]
+                hh = h[move]
+                hh[upd] = hm
+                h[move] = hh
+            small = np.abs(fx[move] - f_new[improved]) < 1e-9 * (1.0 + np.abs(fx[move]))
+            x[move] = x_new
+            fx[move] = f_new[improved]
+            g[move] = g_new
+            iters[move] += 1
+            conv = (np.abs(g_new).max(axis=1) < gtol) | small
+            active[move[conv]] = False
+        active[idx[done]] = False
+    return x, fx, iters
+
+
+# ---------------------------------------------------------------- fitting
+
+def _align(ws: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    n = max((len(w) for w in ws), default=0)
+    mat = np.zeros((len(ws), max(n, 1)))
+    mask = np.zeros((len(ws), max(n, 1)), dtype=bool)
+    for i, w in enumerate(ws):
+        if len(w):
+            mat[i, n - len(w):] = w
+            mask[i, n - len(w):] = True
+    return mat, mask
+
+
+def fit_many(series: list[np.ndarray], orders: Orders, maxiter: int = 50, chunk: int = 128) -> list[Fit]:
+    """Fit the same orders to many series; a series that cannot be fitted gets a status, not an error."""
+    out: list[Fit | None] = [None] * len(series)
+    ws = [difference(np.asarray(y, dtype=float), orders) for y in series]
+    todo = []
+    for i, w in enumerate(ws):
+        if len(w) < orders.k + 1 or len(w) < 2:
+            out[i] = Fit(orders, "too_short", nobs=len(w))
+        elif not np.isfinite(w).all():
+            out[i] = Fit(orders, "not_finite", nobs=len(w))
+        elif float(np.abs(w).max()) == 0.0:
+            out[i] = Fit(orders, "constant", nobs=len(w))
+        else:
+            todo.append(i)
+    todo.sort(key=lambda i: len(ws[i]))
+    r = orders.state_dim
+    for start in range(0, len(todo), chunk):
+        ids = todo[start: start + chunk]
+        scales = np.array([np.std(ws[i]) or 1.0 for i in ids])
+        mat, mask = _align([ws[i] / s for i, s in zip(ids, scales)])
+        nobs = mask.sum(axis=1).astype(float)
+
+        def objective(x, rows):
+            ar, sar, ma, sma = split_params(x, orders)
+            pf, tf = full_polynomials(ar, sar, ma, sma, orders)
+            ll, _, _ = kalman(pf, tf, mat[rows], mask[rows], r)
+            return -ll / nobs[rows]
+
+        x0 = np.zeros((len(ids), orders.k))
+        x, _, iters = minimize_batch(objective, x0, maxiter=maxiter)
+        ar, sar, ma, sma = split_params(x, orders)
+        pf, tf = full_polynomials(ar, sar, ma, sma, orders)
+        ll, sigma2, nob = kalman(pf, tf, mat, mask, r)
+        for j, i in enumerate(ids):
+            if not np.isfinite(ll[j]):
+                out[i] = Fit(orders, "failed", nobs=int(nob[j]))
+                continue
+            s2 = float(sigma2[j]) * scales[j] ** 2
+            out[i] = Fit(
+                orders, "ok", ar[j], sar[j], ma[j], sma[j], s2,
+                float(ll[j]) - nob[j] * np.log(scales[j]), int(nob[j]), int(iters[j]),
+            )
+    return out
+
+
+def _coef_batch(fit: Fit, coefs: np.ndarray):
+    o = fit.orders
+    ar = coefs[:, : o.p]
+    sar = coefs[:, o.p: o.p + o.sp]
+    ma = coefs[:, o.p + o.sp: o.p + o.sp + o.q]
+    sma = coefs[:, o.p + o.sp + o.q:]
+    return full_polynomials(ar, sar, ma, sma, o)
+
+
+def predict(y: np.ndarray, fit: Fit, positions: np.ndarray) -> np.ndarray:
+    """Values at 0-based positions from the series' first row: one-step predictions inside the
+    history, forecasts after it; NaN before the first row or when the fit failed."""
+    y = np.asarray(y, dtype=float)
+    positions = np.asarray(positions, dtype=int)
+    out = np.full(positions.shape[0], np.nan)
+    if fit.status != "ok" or positions.size == 0:
+        return out
+    o = fit.orders
+    n = len(y)
+    w = difference(y, o)
+    pf, tf = full_polynomials(fit.ar[None], fit.sar[None], fit.ma[None], fit.sma[None], o)
+    r = o.state_dim
+    _, _, _, preds, a, _, phi = kalman(pf, tf, w[None], np.ones((1, len(w)), dtype=bool), r, details=True)
+    horizon = max(int(positions.max()) - n + 1, 0)
+    w_future = np.zeros(horizon)
+    state = a.copy()
+    for h in range(horizon):
+        w_future[h] = state[0, 0]
+        state = _tvec(phi, state)
+    delta = differencing_polynomial(o)
+    burn = o.burn
+    fitted = np.full(n, np.nan)
+    for t in range(n):
+        lags = sum(delta[j] * y[t - j] for j in range(1, min(len(delta), t + 1)))
+        fitted[t] = (preds[0, t - burn] if t >= burn else 0.0) - lags
+    ext = np.concatenate([y, np.zeros(horizon)])
+    for h in range(horizon):
+        t = n + h
+        lags = sum(delta[j] * ext[t - j] for j in range(1, len(delta)) if t - j >= 0)
+        ext[t] = w_future[h] - lags
+    for i, pos in enumerate(positions):
+        if 0 <= pos < n:
+            out[i] = fitted[pos]
+        elif pos >= n:
+            out[i] = ext[pos]
+    return out
+
+
+def residuals(y: np.ndarray, fit: Fit) -> np.ndarray:
+    """One-step residuals y_t − ŷ_t over the history."""
+    y = np.asarray(y, dtype=float)
+    return y - predict(y, fit, np.arange(len(y)))
+
+
+def standard_errors(y: np.ndarray, fit: Fit, step: float = 1e-4) -> np.ndarray:
+    """Standard errors of the coefficients from a numerical Hessian of the concentrated log-likelihood."""
+    k = fit.orders.k
+    if fit.status != "ok" or k == 0:
+        return np.empty(0)
+    w = difference(np.asarray(y, dtype=float), fit.orders)
+    scale = np.std(w) or 1.0
+    w = (w / scale)[None]
+    mask = np.ones_like(w, dtype=bool)
+    c0 = fit.coefficients()
+    pts = [c0]
+    for i in range(k):
+        for j in range(i, k):
+            for si, sj in ((1, 1), (1, -1), (-1, 1), (-1, -1)):
+                c = c0.copy()
+                c[i] += si * step
+                c[j] += sj * step
+                pts.append(c)
+    pts = np.array(pts)
+    pf, tf = _coef_batch(fit, pts)
+    ll, _, _ = kalman(pf, tf, np.repeat(w, len(pts), axis=0), np.repeat(mask, len(pts), axis=0), fit.orders.state_dim)
+    hess = np.zeros((k, k))
+    pos = 1
+    for i in range(k):
+        for j in range(i, k):
+            fpp, fpm, fmp, fmm = ll[pos: pos + 4]
+            pos += 4
+            hess[i, j] = hess[j, i] = (fpp - fpm - fmp + fmm) / (4 * step * step)
+    try:
+        cov = np.linalg.inv(-hess)
+        se = np.sqrt(np.where(np.diag(cov) > 0, np.diag(cov), np.nan))
+    except np.linalg.LinAlgError:
+        se = np.full(k, np.nan)
+    return se

@@ -1,0 +1,61 @@
+"""Small distribution helpers for executor-side kernels (NumPy and the standard library only)."""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+
+
+def chi2_sf(x: float, df: int) -> float:
+    """Upper tail probability of a chi-squared law with integer ``df`` degrees of freedom.
+
+    Closed forms: for even ``df`` a finite Poisson sum; for odd ``df`` the
+    complementary error function plus a finite sum.
+    """
+    if x is None or df is None or (isinstance(x, float) and math.isnan(x)) or df <= 0:
+        return float("nan")
+    if x <= 0:
+        return 1.0
+    half = x / 2.0
+    if df % 2 == 0:
+        term, total = 1.0, 1.0
+        for i in range(1, df // 2):
+            term *= half / i
+            total += term
+        return min(1.0, math.exp(-half) * total)
+    total = math.erfc(math.sqrt(half))
+    term = math.sqrt(half) * math.exp(-half) / math.gamma(1.5)
+    for i in range((df - 1) // 2):
+        if i > 0:
+            term *= half / (i + 0.5)
+        total += term
+    return min(1.0, total)
+
+
+def chi2_sf_array(x: np.ndarray, df: np.ndarray) -> np.ndarray:
+    return np.array([chi2_sf(float(a), int(b)) for a, b in zip(x, df)], dtype=float)
+
+
+def normal_cdf(z: float) -> float:
+    return 0.5 * math.erfc(-z / math.sqrt(2.0))
+
+
+def normal_ppf(p: float) -> float:
+    """Inverse standard normal CDF: a rational first guess refined by Newton steps."""
+    if p <= 0.0:
+        return -math.inf
+    if p >= 1.0:
+        return math.inf
+    # Starting point from the logistic approximation, then Newton on the exact CDF.
+    z = math.sqrt(math.pi / 8.0) * math.log(p / (1.0 - p))
+    for _ in range(50):
+        err = normal_cdf(z) - p
+        dens = math.exp(-0.5 * z * z) / math.sqrt(2.0 * math.pi)
+        if dens == 0.0:
+            break
+        step = err / dens
+        z -= step
+        if abs(step) < 1e-14:
+            break
+    return z

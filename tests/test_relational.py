@@ -29,3 +29,14 @@ CASES = [
 def test_job_matches_sql(spark, folder, job, sql):
     root = data_path(folder)
     assert_same_rows(job(spark, root), sql, root)
+
+
+def test_watchlist_and_round_trips(spark):
+    from ledgerline.plans import io as IO
+
+    for folder in ("sf0.01", "odd"):
+        root = data_path(folder)
+        assert_same_rows(IO.run_watchlist_validation(spark, root), IO.WATCHLIST_VALIDATION_SQL, root)
+        assert_same_rows(IO.run_write_snapshot(spark, root), IO.WRITE_SNAPSHOT_SQL, root)
+        assert_same_rows(IO.run_write_csv_report(spark, root), IO.WRITE_CSV_REPORT_SQL, root, rel=1e-9)
+        assert_same_rows(IO.run_export_per_series(spark, root), IO.EXPORT_PER_SERIES_SQL, root, rel=1e-12)

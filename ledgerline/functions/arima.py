@@ -251,6 +251,11 @@ def kalman(
     Returns the concentrated log-likelihood, σ̂² and the count of observations;
     with ``details`` also the one-step predictions, the final state and covariance.
     """
+    with np.errstate(all="ignore"):
+        return _kalman(phi_full, theta_full, w, mask, r, details)
+
+
+def _kalman(phi_full, theta_full, w, mask, r, details):
     m, n = w.shape
     phi, rr = _state_matrices(phi_full, theta_full, r)
     p = stationary_covariance(phi, rr)
@@ -522,10 +527,12 @@ def standard_errors(y: np.ndarray, fit: Fit, step: float = 1e-4) -> np.ndarray:
         for j in range(i, k):
             fpp, fpm, fmp, fmm = ll[pos: pos + 4]
             pos += 4
-            hess[i, j] = hess[j, i] = (fpp - fpm - fmp + fmm) / (4 * step * step)
+            with np.errstate(all="ignore"):
+                hess[i, j] = hess[j, i] = (fpp - fpm - fmp + fmm) / (4 * step * step)
     try:
-        cov = np.linalg.inv(-hess)
-        se = np.sqrt(np.where(np.diag(cov) > 0, np.diag(cov), np.nan))
-    except np.linalg.LinAlgError:
+        with np.errstate(all="ignore"):
+            cov = np.linalg.inv(-hess)
+            se = np.sqrt(np.where(np.diag(cov) > 0, np.diag(cov), np.nan))
+    except (np.linalg.LinAlgError, ValueError):
         se = np.full(k, np.nan)
     return se

@@ -1,0 +1,323 @@
+"""ARIMA-family jobs over all series: fixed-order forecasts, AIC grids, order search, summaries, residuals.
+
+Each job is a series job (see :mod:`ledgerline.operators.series_jobs`): packed
+rows carry a series, its orders and its request, and the kernel fits every
+row of one order shape in a batch. Candidate grids are generated per series by
+exploding a literal array of order structs, never by a join.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+from collections import defaultdict
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ledgerline.functions import arima as AR
+from ledgerline.functions.stats import normal_ppf
+from ledgerline.operators.metrics import iqr_filter
+from ledgerline.operators.prepare import FIRST, VALUES
+from ledgerline.operators.selection import best_candidate
+from ledgerline.operators.series_jobs import add_months, key_fields, map_packed_batches
+from ledgerline.operators.tuning import latest_usable_parameters
+from ledgerline.spec import DEFAULT_SPEC, SeriesSpec
+
+ORDER_COLUMNS = ("p", "d", "q", "sp", "sd", "sq", "s")
+
+# Default orders of the three ARIMA-family models.
+DEFAULT_SARIMA = AR.Orders(2, 2, 3, 0, 1, 2, 12)
+DEFAULT_ARIMA = AR.Orders(2, 2, 3)
+DEFAULT_ARMA = AR.Orders(3, 0, 2)
+
+
+def _orders_of(rec: dict) -> AR.Orders:
+    return AR.Orders(*(int(rec[c]) for c in ORDER_COLUMNS))
+
+
+def with_default_orders(df: DataFrame, orders: AR.Orders) -> DataFrame:
+    for c in ORDER_COLUMNS:
+        df = df.withColumn(c, F.lit(int(getattr(orders, c))))
+    return df
+
+
+def with_stored_orders(
+    request: DataFrame, tuned: DataFrame | None, model: str, default: AR.Orders, spec: SeriesSpec = DEFAULT_SPEC,
+    seasonal: bool = True,
+) -> DataFrame:
+    """Orders per series: the current usable stored row of ``model`` where there is one, else ``default``.
+
+    ``OrderSource`` says which. Without seasonal terms the seasonal orders are 0.
+    """
+    if tuned is None:
+        return with_default_orders(request, default).withColumn("OrderSource", F.lit("default"))
+    stored = latest_usable_parameters(tuned, spec).where(F.col("Model") == F.lit(model))
+    stored = stored.select(*spec.keys, *[F.col(c).alias(f"_st_{c}") for c in ORDER_COLUMNS])
+    out = request.join(stored, list(spec.keys), "left")
+    for c in ORDER_COLUMNS:
+        fallback = F.lit(int(getattr(default, c)))
+        if not seasonal and c in ("sp", "sd", "sq", "s"):
+            value = F.lit(0)
+        elif c in ("sp", "sd", "sq", "s"):
+            value = F.when(F.col("_st_p").isNotNull(), F.coalesce(F.col(f"_st_{c}"), F.lit(0))).otherwise(fallback)
+        else:
+            value = F.coalesce(F.col(f"_st_{c}"), fallback)
+        out = out.withColumn(c, value.cast("int"))
+    out = out.withColumn(
+        "OrderSource", F.when(F.col("_st_p").isNotNull(), F.lit("stored")).otherwise(F.lit("default"))
+    )
+    return out.drop(*[f"_st_{c}" for c in ORDER_COLUMNS])
+
+
+def _group_by_orders(records: list[dict]) -> dict[AR.Orders, list[dict]]:
+    groups: dict[AR.Orders, list[dict]] = defaultdict(list)
+    for rec in records:
+        groups[_orders_of(rec)].append(rec)
+    return groups
+
+
+def _month_index(month: _dt.date, first: _dt.date) -> int:
+    return (month.year - first.year) * 12 + (month.month - first.month)
+
+
+def forecast_schema(packed: DataFrame, spec: SeriesSpec) -> T.StructType:
+    return T.StructType(
+        key_fields(packed, spec.keys)
+        + [
+            T.StructField(spec.time, T.DateType()),
+            T.StructField("ForecastSpend", T.DoubleType()),
+            T.StructField("Status", T.StringType()),
+            T.StructField("Orders", T.StringType()),
+        ]
+    )
+
+
+def arima_forecast(request: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, model: str = "SARIMA") -> DataFrame:
+    """Fit each series at its own orders (columns p, d, q, sp, sd, sq, s) and return the requested months.
+
+    ``request`` has keys, ``first_month``, ``values``, ``start_month`` and ``months``.
+    Months inside the history get one-step predictions, later months forecasts.
+    A fit that fails, or a series too short for its differencing, gives NULL
+    values and a status for all of its months.
+    """
+    keys = list(spec.keys)
+    cols = [*keys, FIRST, VALUES, "start_month", "months", *ORDER_COLUMNS]
+
+    def kernel(records):
+        for orders, recs in _group_by_orders(records).items():
+            fits = AR.fit_many([r[VALUES] for r in recs], orders)
+            for rec, fit in zip(recs, fits):
+                months = max(int(rec["months"] or 0), 0)
+                start = _month_index(rec["start_month"], rec[FIRST])
+                pos = np.arange(start, start + months)
+                vals = AR.predict(rec[VALUES], fit, pos) if fit.status == "ok" else np.full(months, np.nan)
+                for i, p in enumerate(pos):
+                    v = vals[i]
+                    yield {**{k: rec[k] for k in keys}, spec.time: add_months(rec[FIRST], int(p)),
+                           "ForecastSpend": float(v) if np.isfinite(v) else None,
+                           "Status": fit.status if fit.status != "ok" or np.isfinite(v) else "no_value",
+                           "Orders": orders.label()}
+
+    out = map_packed_batches(request.select(*cols), keys, kernel, forecast_schema(request, spec))
+    return out.withColumn("Model", F.lit(model))
+
+
+def candidate_grid(max_order: int = 3, seasonal: bool = True) -> list[tuple[int, int, int, int, int]]:
+    """(p, q, sp, sq, grid_index) for every searched order in 0..max_order; index in grid order."""
+    m = max_order + 1
+    out = []
+    for p in range(m):
+        for q in range(m):
+            for sp in range(m if seasonal else 1):
+                for sq in range(m if seasonal else 1):
+                    out.append((p, q, sp, sq, ((p * m + q) * m + sp) * m + sq))
+    return out
+
+
+def with_candidates(df: DataFrame, max_order: int = 3, seasonal: bool = True) -> DataFrame:
+    """Each row once per candidate order, by exploding a literal array (no join)."""
+    grid = F.array(
+        *[
+            F.struct(F.lit(p).alias("p"), F.lit(q).alias("q"), F.lit(sp).alias("sp"), F.lit(sq).alias("sq"),
+                     F.lit(i).alias("grid_index"))
+            for p, q, sp, sq, i in candidate_grid(max_order, seasonal)
+        ]
+    )
+    return df.select("*", F.inline(grid))
+
+
+def aic_grid(
+    packed_with_differencing: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, max_order: int = 3,
+    seasonal: bool = True, period: int = 12, partitions: int | None = None,
+) -> DataFrame:
+    """AIC of every candidate per series at the series' fixed ``d`` and ``sd``; failed fits left out.
+
+    Input: packed series with columns ``d`` and ``sd``. Rows are spread over
+    tasks by candidate and by a hash of the series, so each task fits one or a
+    few order shapes for many series at once.
+    """
+    keys = list(spec.keys)
+    base = packed_with_differencing.select(*keys, VALUES, "d", "sd")
+    cands = with_candidates(base, max_order, seasonal).withColumn("s", F.lit(period if seasonal else 0))
+    if not seasonal:
+        cands = cands.withColumn("sd", F.lit(0))
+    cands = cands.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(8)))
+    schema = T.StructType(
+        key_fields(packed_with_differencing, keys)
+        + [T.StructField(c, T.IntegerType()) for c in ORDER_COLUMNS]
+        + [T.StructField("grid_index", T.IntegerType()), T.StructField("AIC", T.DoubleType()),
+           T.StructField("LogLik", T.DoubleType()), T.StructField("NObs", T.IntegerType())]
+    )
+
+    def kernel(records):
+        for orders, recs in _group_by_orders(records).items():
+            for rec, fit in zip(recs, AR.fit_many([r[VALUES] for r in recs], orders)):
+                if fit.status == "ok" and np.isfinite(fit.loglik):
+                    yield {**{k: rec[k] for k in keys}, **{c: int(getattr(orders, c)) for c in ORDER_COLUMNS},
+                           "grid_index": int(rec["grid_index"]), "AIC": float(fit.aic),
+                           "LogLik": float(fit.loglik), "NObs": int(fit.nobs)}
+
+    return map_packed_batches(cands, ["grid_index", "_bucket"], kernel, schema, partitions)
+
+
+def choose_orders(grid: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, drop_outliers: bool = True) -> DataFrame:
+    """Per series, the lowest-AIC candidate after dropping implausible AICs (outside 1.5 IQR)."""
+    scores = iqr_filter(grid, "AIC", spec.keys) if drop_outliers else grid
+    best = best_candidate(scores, spec.keys, "AIC", ("grid_index",))
+    return best.select(*spec.keys, *ORDER_COLUMNS, "AIC")
+
+
+def fit_summary(request: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, model: str = "SARIMA") -> DataFrame:
+    """Per fitted series: model label, each coefficient with its standard error, σ², log-likelihood,
+    AIC, BIC, HQIC and observations. One row per coefficient (σ² included)."""
+    keys = list(spec.keys)
+    schema = T.StructType(
+        key_fields(request, keys)
+        + [
+            T.StructField("Model", T.StringType()),
+            T.StructField("Term", T.StringType()),
+            T.StructField("Coefficient", T.DoubleType()),
+            T.StructField("StdErr", T.DoubleType()),
+            T.StructField("LogLik", T.DoubleType()),
+            T.StructField("AIC", T.DoubleType()),
+            T.StructField("BIC", T.DoubleType()),
+            T.StructField("HQIC", T.DoubleType()),
+            T.StructField("NObs", T.IntegerType()),
+            T.StructField("Status", T.StringType()),
+        ]
+    )
+
+    def kernel(records):
+        for orders, recs in _group_by_orders(records).items():
+            for rec, fit in zip(recs, AR.fit_many([r[VALUES] for r in recs], orders)):
+                base = {k: rec[k] for k in keys}
+                label = f"{model} {orders.label()}"
+                if fit.status != "ok":
+                    yield {**base, "Model": label, "Term": None, "Coefficient": None, "StdErr": None,
+                           "LogLik": None, "AIC": None, "BIC": None, "HQIC": None, "NObs": fit.nobs,
+                           "Status": fit.status}
+                    continue
+                se = AR.standard_errors(rec[VALUES], fit)
+                terms = list(zip(fit.coefficient_names(), fit.coefficients(), se))
+                terms.append(("sigma2", fit.sigma2, fit.sigma2 * np.sqrt(2.0 / max(fit.nobs, 1))))
+                for name, coef, err in terms:
+                    yield {**base, "Model": label, "Term": name, "Coefficient": float(coef),
+                           "StdErr": float(err) if np.isfinite(err) else None, "LogLik": fit.loglik,
+                           "AIC": fit.aic, "BIC": fit.bic, "HQIC": fit.hqic, "NObs": fit.nobs, "Status": "ok"}
+
+    cols = [*keys, VALUES, *ORDER_COLUMNS]
+    return map_packed_batches(request.select(*cols), keys, kernel, schema)
+
+
+def residual_diagnostics(request: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, bins: int = 10) -> DataFrame:
+    """One-step residuals per series and month after the differencing burn-in, with standardised values,
+    a histogram bin of equal width, and normal quantile points (theoretical vs. ordered sample)."""
+    keys = list(spec.keys)
+    schema = T.StructType(
+        key_fields(request, keys)
+        + [
+            T.StructField(spec.time, T.DateType()),
+            T.StructField("Residual", T.DoubleType()),
+            T.StructField("Standardized", T.DoubleType()),
+            T.StructField("HistogramBin", T.IntegerType()),
+            T.StructField("TheoreticalQuantile", T.DoubleType()),
+            T.StructField("SampleQuantile", T.DoubleType()),
+            T.StructField("Status", T.StringType()),
+        ]
+    )
+
+    def kernel(records):
+        for orders, recs in _group_by_orders(records).items():
+            for rec, fit in zip(recs, AR.fit_many([r[VALUES] for r in recs], orders)):
+                base = {k: rec[k] for k in keys}
+                if fit.status != "ok":
+                    continue
+                res = AR.residuals(rec[VALUES], fit)[orders.burn:]
+                m = len(res)
+                if m == 0:
+                    continue
+                sd = float(np.std(res))
+                z = res / sd if sd > 0 else np.zeros(m)
+                lo, hi = float(z.min()), float(z.max())
+                width = (hi - lo) / bins if hi > lo else 1.0
+                bin_of = np.minimum(((z - lo) / width).astype(int) + 1, bins)
+                order = np.argsort(z, kind="stable")
+                theo = np.empty(m)
+                samp = np.empty(m)
+                for rank, i in enumerate(order):
+                    theo[i] = normal_ppf((rank + 0.5) / m)
+                    samp[i] = z[i]
+                for i in range(m):
+                    yield {**base, spec.time: add_months(rec[FIRST], orders.burn + i), "Residual": float(res[i]),
+                           "Standardized": float(z[i]), "HistogramBin": int(bin_of[i]),
+                           "TheoreticalQuantile": float(theo[i]), "SampleQuantile": float(samp[i]), "Status": "ok"}
+
+    cols = [*keys, FIRST, VALUES, *ORDER_COLUMNS]
+    return map_packed_batches(request.select(*cols), keys, kernel, schema)
+
+
+def rolling_arma_forecast(
+    packed: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, p: int = 1, q: int = 1, ratio: float = 0.9,
+    window: int | None = None,
+) -> DataFrame:
+    """Rolling-origin ARMA(p, q): refit on all rows before each origin and predict the next block.
+
+    The origin advances ``window`` rows (default ``max(p, 1)``) from the train
+    count; the last block is cut at the end of the series. Each origin is its own
+    fit, so the work spreads over series and origins.
+    """
+    keys = list(spec.keys)
+    w = max(int(window if window is not None else max(p, 1)), 1)
+    n = F.size(VALUES)
+    t = F.floor(n.cast("double") * F.lit(float(ratio))).cast("int")
+    origins = F.when(t < n, F.sequence(t, n - 1, F.lit(w))).otherwise(F.array().cast("array<int>"))
+    per_origin = packed.select(*keys, FIRST, VALUES, F.explode(origins).alias("origin"))
+    per_origin = with_default_orders(per_origin, AR.Orders(p, 0, q))
+    schema = T.StructType(
+        key_fields(packed, keys)
+        + [
+            T.StructField(spec.time, T.DateType()),
+            T.StructField(spec.value, T.DoubleType()),
+            T.StructField("Forecast", T.DoubleType()),
+            T.StructField("Origin", T.IntegerType()),
+            T.StructField("Status", T.StringType()),
+        ]
+    )
+
+    def kernel(records):
+        orders = AR.Orders(p, 0, q)
+        fits = AR.fit_many([r[VALUES][: int(r["origin"])] for r in records], orders)
+        for rec, fit in zip(records, fits):
+            o = int(rec["origin"])
+            y = rec[VALUES]
+            block = np.arange(o, min(o + w, len(y)))
+            vals = AR.predict(y[:o], fit, block) if fit.status == "ok" else np.full(len(block), np.nan)
+            for i, pos in enumerate(block):
+                v = vals[i]
+                yield {**{k: rec[k] for k in keys}, spec.time: add_months(rec[FIRST], int(pos)),
+                       spec.value: float(y[pos]), "Forecast": float(v) if np.isfinite(v) else None,
+                       "Origin": o, "Status": fit.status}
+
+    return map_packed_batches(per_origin, [*keys, "origin"], kernel, schema)

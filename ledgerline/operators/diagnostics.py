@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from ledgerline.functions import adf as ADF
 from ledgerline.functions import stl as STL
 from ledgerline.functions.stats import chi2_sf_array
-from ledgerline.operators.prepare import FIRST, VALUES
+from ledgerline.operators.prepare import FIRST, VALUES, materialized
 from ledgerline.operators.series_jobs import add_months, key_fields, map_packed
 from ledgerline.operators.windows import array_sum, lag_difference
 from ledgerline.spec import DEFAULT_SPEC, SeriesSpec
@@ -46,20 +46,24 @@ def autocovariances(values: Column, max_lag: Column) -> Column:
 def with_acf(packed: DataFrame, max_lag: int = 20) -> DataFrame:
     """Add ``acf``: ACF_0 … ACF_K with K = min(max_lag, n − 1), NULL beyond lag 0 when c_0 = 0."""
     n = F.size(VALUES)
-    cov = packed.withColumn("_acov", autocovariances(F.col(VALUES), F.least(F.lit(max_lag), n - 1)))
-    c0 = F.element_at(F.col("_acov"), 1)
-    acf = F.transform(
-        F.col("_acov"),
-        lambda c, k: F.when(k == 0, F.lit(1.0)).otherwise(F.when(c0 != 0, c / c0)),
+    keys = [c for c in packed.columns if c not in (VALUES, FIRST)]
+    cov = materialized(
+        packed.withColumn("_acov", autocovariances(F.col(VALUES), F.least(F.lit(max_lag), n - 1))), keys
+    )
+    c0 = F.array_repeat(F.element_at(F.col("_acov"), 1), F.size("_acov"))
+    acf = F.zip_with(
+        F.col("_acov"), c0,
+        lambda c, z: F.when(z != 0, c / z),
     )
-    return cov.withColumn("acf", acf).drop("_acov")
+    acf = F.when(F.size("_acov") > 0, F.concat(F.array(F.lit(1.0)), F.slice(acf, 2, F.size("_acov"))))
+    return materialized(cov.withColumn("acf", acf).drop("_acov"), keys)
 
 
 def acf(packed: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, max_lag: int = 20) -> DataFrame:
     """One row per series and lag: ``ACF`` and its Bartlett 95% band."""
     rows = with_acf(packed, max_lag).select(
-        *spec.keys, F.size(VALUES).alias("_n"), F.posexplode("acf").alias("Lag", "ACF")
-    )
+        *spec.keys, F.size(VALUES).alias("_n"), F.posexplode_outer("acf").alias("Lag", "ACF")
+    ).where(F.col("Lag").isNotNull())
     w = Window.partitionBy(*spec.keys).orderBy("Lag").rowsBetween(Window.unboundedPreceding, -1)
     sq = F.sum(F.when(F.col("Lag") >= 1, F.col("ACF") * F.col("ACF"))).over(w)
     n = F.col("_n").cast("double")
@@ -125,19 +129,35 @@ def ljung_box(packed: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, lags: int = 10
     Series shorter than ``lags + 1`` rows or without variation are left out.
     """
     n = F.size(VALUES)
-    cov = packed.where(n >= lags + 1).withColumn("_acov", autocovariances(F.col(VALUES), F.lit(lags)))
+    keys = list(spec.keys)
+    cov = materialized(
+        packed.where(n >= lags + 1).select(
+            *keys, F.size(VALUES).cast("double").alias("_nn"),
+            autocovariances(F.col(VALUES), F.lit(lags)).alias("_acov"),
+        ),
+        keys,
+    )
     cov = cov.where(F.element_at(F.col("_acov"), 1) > 0)
     c0 = F.element_at(F.col("_acov"), 1)
-    nn = F.size(VALUES).cast("double")
-    terms = F.transform(
-        F.slice(F.col("_acov"), 2, lags),
-        lambda c, i: (c / c0) * (c / c0) / (nn - (i + 1)),
-    )
-    q = F.transform(
-        F.sequence(F.lit(1), F.lit(lags)),
-        lambda h: nn * (nn + 2) * array_sum(F.slice(terms, 1, h)),
+    nn = F.col("_nn")
+    terms = materialized(
+        cov.select(
+            *keys, "_nn",
+            F.zip_with(
+                F.slice(F.col("_acov"), 2, lags),
+                F.array_repeat(c0, lags),
+                lambda c, z: (c / z) * (c / z),
+            ).alias("_sq"),
+        ),
+        keys,
     )
-    rows = cov.select(*spec.keys, F.posexplode(q).alias("_i", "Q"))
+    weights = F.transform(F.sequence(F.lit(1), F.lit(lags)), lambda k: k.cast("double"))
+    per_lag = F.zip_with(F.col("_sq"), F.zip_with(F.array_repeat(nn, lags), weights, lambda a, b: a - b),
+                         lambda s, d: s / d)
+    cum = materialized(terms.select(*keys, "_nn", per_lag.alias("_t")), keys)
+    running = F.transform(F.sequence(F.lit(1), F.lit(lags)), lambda h: array_sum(F.slice(F.col("_t"), 1, h)))
+    q = F.zip_with(running, F.array_repeat(nn * (nn + 2), lags), lambda a, b: a * b)
+    rows = cum.select(*spec.keys, F.posexplode_outer(q).alias("_i", "Q")).where(F.col("_i").isNotNull())
     rows = rows.select(*spec.keys, (F.col("_i") + 1).cast("int").alias("Lag"), "Q")
     rows = rows.withColumn("PValue", chi2_upper_tail(F.col("Q"), F.col("Lag")))
     w = Window.partitionBy(*spec.keys)

@@ -173,7 +173,20 @@ def pack_series(totals: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, end: Column
             lambda i: F.coalesce(F.element_at(F.col("_m"), F.add_months(F.col(FIRST), i)), F.lit(0.0)),
         ),
     ).otherwise(F.array().cast("array<double>"))
-    return g.select(*spec.keys, FIRST, values.alias(VALUES))
+    return materialized(g.select(*spec.keys, FIRST, values.alias(VALUES)), spec.keys)
+
+
+def materialized(df: DataFrame, pass_through: tuple[str, ...] | list[str]) -> DataFrame:
+    """Compute every column except ``pass_through`` once per row, behind a one-row generator.
+
+    The optimizer otherwise merges projections and copies an array expression
+    into each later lambda that reads it, re-evaluating it per element. The key
+    columns pass through unchanged, so the hash partitioning on them is kept.
+    """
+    others = [c for c in df.columns if c not in pass_through]
+    if not others:
+        return df
+    return df.select(*pass_through, F.inline_outer(F.array(F.struct(*[F.col(c) for c in others]))))
 
 
 def unpack_series(packed: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -25,39 +25,60 @@ def add_months(d: _dt.date, n: int) -> _dt.date:
     return _dt.date(idx // 12, idx % 12 + 1, 1)
 
 
-def map_packed(
+def _to_arrays(rec: dict) -> dict:
+    for k, v in rec.items():
+        if isinstance(v, (list, np.ndarray)) and (len(v) == 0 or not isinstance(v[0], str)):
+            rec[k] = np.asarray(v, dtype=float)
+    return rec
+
+
+def map_packed_batches(
     packed: DataFrame,
-    keys: tuple[str, ...] | list[str],
-    kernel: Callable[[dict], Iterable[dict]],
+    spread: tuple[str, ...] | list[str],
+    kernel: Callable[[list[dict]], Iterable[dict]],
     schema: T.StructType,
-    spread: tuple[str, ...] | list[str] | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Call ``kernel(row)`` for every packed row; it yields output rows as dicts.
+    """Call ``kernel(records)`` once per Arrow batch of packed rows; it yields output rows as dicts.
 
-    ``row`` holds every input column; array columns arrive as NumPy arrays.
-    Rows are hash-spread on ``spread`` (default: the keys) over ``partitions`` tasks.
+    Batching lets a kernel fit many problems of one shape together. Rows are
+    hash-spread on ``spread`` over ``partitions`` tasks (default: a few per core).
     """
     spark = packed.sparkSession
     ensure_importable(spark)
     n = partitions or model_partitions(spark)
-    cols = list(spread or keys)
+    cols = list(spread)
     spread_df = packed.repartition(n, *cols) if cols else packed.repartition(n)
     names = [f.name for f in schema.fields]
 
     def run(batches):
         for pdf in batches:
-            out: list[dict] = []
-            for rec in pdf.to_dict("records"):
-                for k, v in rec.items():
-                    if isinstance(v, (list, np.ndarray)):
-                        rec[k] = np.asarray(v, dtype=float) if len(v) == 0 or not isinstance(v[0], str) else v
-                out.extend(kernel(rec))
+            out = list(kernel([_to_arrays(r) for r in pdf.to_dict("records")]))
             yield pd.DataFrame(out, columns=names) if out else pd.DataFrame({c: [] for c in names})
 
     return spread_df.mapInPandas(run, schema)
 
 
+def map_packed(
+    packed: DataFrame,
+    keys: tuple[str, ...] | list[str],
+    kernel: Callable[[dict], Iterable[dict]],
+    schema: T.StructType,
+    spread: tuple[str, ...] | list[str] | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Call ``kernel(row)`` for every packed row; it yields output rows as dicts.
+
+    ``row`` holds every input column; array columns arrive as NumPy arrays.
+    """
+
+    def per_batch(records):
+        for rec in records:
+            yield from kernel(rec)
+
+    return map_packed_batches(packed, list(spread or keys), per_batch, schema, partitions)
+
+
 def key_fields(packed: DataFrame, keys) -> list[T.StructField]:
     types = {f.name: f.dataType for f in packed.schema.fields}
     return [T.StructField(k, types.get(k, T.StringType())) for k in keys]

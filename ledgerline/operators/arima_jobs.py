@@ -285,16 +285,21 @@ def rolling_arma_forecast(
     """Rolling-origin ARMA(p, q): refit on all rows before each origin and predict the next block.
 
     The origin advances ``window`` rows (default ``max(p, 1)``) from the train
-    count; the last block is cut at the end of the series. Each origin is its own
-    fit, so the work spreads over series and origins.
+    count; the last block is cut at the end of the series. When ``packed`` has
+    ``p`` and ``q`` columns, each series uses its own orders (and, without a
+    ``window``, its own ``max(p, 1)``). Each origin is its own fit, so the work
+    spreads over series and origins.
     """
     keys = list(spec.keys)
-    w = max(int(window if window is not None else max(p, 1)), 1)
+    own = "p" in packed.columns and "q" in packed.columns
+    pc = F.col("p") if own else F.lit(int(p))
+    qc = F.col("q") if own else F.lit(int(q))
+    wc = F.lit(max(int(window), 1)) if window is not None else F.greatest(pc, F.lit(1))
     n = F.size(VALUES)
     t = F.floor(n.cast("double") * F.lit(float(ratio))).cast("int")
-    origins = F.when(t < n, F.sequence(t, n - 1, F.lit(w))).otherwise(F.array().cast("array<int>"))
-    per_origin = packed.select(*keys, FIRST, VALUES, F.explode(origins).alias("origin"))
-    per_origin = with_default_orders(per_origin, AR.Orders(p, 0, q))
+    base = packed.select(*keys, FIRST, VALUES, pc.alias("_p"), qc.alias("_q"), wc.alias("_w"))
+    origins = F.when(t < n, F.sequence(t, n - 1, F.col("_w"))).otherwise(F.array().cast("array<int>"))
+    per_origin = base.select("*", F.explode(origins).alias("origin"))
     schema = T.StructType(
         key_fields(packed, keys)
         + [
@@ -307,17 +312,21 @@ def rolling_arma_forecast(
     )
 
     def kernel(records):
-        orders = AR.Orders(p, 0, q)
-        fits = AR.fit_many([r[VALUES][: int(r["origin"])] for r in records], orders)
-        for rec, fit in zip(records, fits):
-            o = int(rec["origin"])
-            y = rec[VALUES]
-            block = np.arange(o, min(o + w, len(y)))
-            vals = AR.predict(y[:o], fit, block) if fit.status == "ok" else np.full(len(block), np.nan)
-            for i, pos in enumerate(block):
-                v = vals[i]
-                yield {**{k: rec[k] for k in keys}, spec.time: add_months(rec[FIRST], int(pos)),
-                       spec.value: float(y[pos]), "Forecast": float(v) if np.isfinite(v) else None,
-                       "Origin": o, "Status": fit.status}
+        groups = defaultdict(list)
+        for rec in records:
+            groups[(int(rec["_p"]), int(rec["_q"]))].append(rec)
+        for (pp, qq), recs in groups.items():
+            orders = AR.Orders(pp, 0, qq)
+            fits = AR.fit_many([r[VALUES][: int(r["origin"])] for r in recs], orders)
+            for rec, fit in zip(recs, fits):
+                o, w = int(rec["origin"]), int(rec["_w"])
+                y = rec[VALUES]
+                block = np.arange(o, min(o + w, len(y)))
+                vals = AR.predict(y[:o], fit, block) if fit.status == "ok" else np.full(len(block), np.nan)
+                for i, pos in enumerate(block):
+                    v = vals[i]
+                    yield {**{k: rec[k] for k in keys}, spec.time: add_months(rec[FIRST], int(pos)),
+                           spec.value: float(y[pos]), "Forecast": float(v) if np.isfinite(v) else None,
+                           "Origin": o, "Status": fit.status}
 
     return map_packed_batches(per_origin, [*keys, "origin"], kernel, schema)

@@ -1,0 +1,102 @@
+"""The three production models as specs that tune and forecast for all series at once.
+
+A parameter table has one row per series and model: keys, ``Model``, the
+orders ``p, d, q, sp, sd, sq, s`` and the additive prior scales. Tuning fills
+it for the series that lack a row; forecasting reads it, so a search runs once
+and its result serves both the backtest and the final fit.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerline.functions import additive as AD
+from ledgerline.functions import arima as AR
+from ledgerline.operators import additive_jobs as AJX
+from ledgerline.operators import arima_jobs as AJ
+from ledgerline.operators import diagnostics as D
+from ledgerline.operators.tuning import PARAMETER_COLUMNS
+from ledgerline.spec import DEFAULT_SPEC, SeriesSpec
+
+
+def differencing_orders(packed: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, seasonal: bool = True) -> DataFrame:
+    """Per series ``d`` and ``sd`` (0 without seasonal terms) from repeated Dickey-Fuller tests."""
+    keys = list(spec.keys)
+    d = D.integration_order_job(packed, spec).select(*keys, "d")
+    if not seasonal:
+        return d.withColumn("sd", F.lit(0))
+    sd = D.integration_order_job(packed, spec, seasonal=True).select(*keys, "sd")
+    return d.join(sd, keys)
+
+
+def _as_parameter_rows(df: DataFrame, model: str, spec: SeriesSpec) -> DataFrame:
+    cols = []
+    for c in PARAMETER_COLUMNS:
+        if c in df.columns:
+            cols.append(F.col(c).cast("double" if c in AJX.SCALE_COLUMNS else "int").alias(c))
+        else:
+            cols.append(F.lit(None).cast("double" if c in AJX.SCALE_COLUMNS else "int").alias(c))
+    return df.select(*spec.keys, F.lit(model).alias("Model"), *cols)
+
+
+@dataclass
+class ArimaFamilyModel:
+    """SARIMA (seasonal, period 12) or ARIMA; searched orders run 0..``max_order``."""
+
+    name: str = "SARIMA"
+    seasonal: bool = True
+    max_order: int = 1
+    default: AR.Orders = AJ.DEFAULT_SARIMA
+
+    def tune(self, packed: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+        keys = list(spec.keys)
+        orders = differencing_orders(packed, spec, self.seasonal)
+        grid = AJ.aic_grid(packed.join(orders, keys), spec, self.max_order, seasonal=self.seasonal)
+        return _as_parameter_rows(AJ.choose_orders(grid, spec), self.name, spec)
+
+    def forecast(self, request: DataFrame, params: DataFrame | None, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+        keys = list(spec.keys)
+        req = request
+        if params is not None:
+            mine = params.where(F.col("Model") == F.lit(self.name)).select(*keys, *AJ.ORDER_COLUMNS)
+            req = req.join(mine, keys, "left")
+        for c in AJ.ORDER_COLUMNS:
+            fallback = F.lit(int(getattr(self.default, c)))
+            req = req.withColumn(c, F.coalesce(F.col(c), fallback) if c in req.columns else fallback)
+        out = AJ.arima_forecast(req, spec, self.name)
+        return out.select(*keys, spec.time, "ForecastSpend", "Status", "Model")
+
+
+@dataclass
+class AdditiveModel:
+    """The additive trend + season + holiday model; tuning picks prior scales by in-sample MAPE."""
+
+    calendar: list
+    name: str = "Prophet"
+
+    def tune(self, packed: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+        best = AJX.best_scales(AJX.additive_scores(packed, self.calendar, spec), spec)
+        return _as_parameter_rows(best, self.name, spec)
+
+    def forecast(self, request: DataFrame, params: DataFrame | None, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+        keys = list(spec.keys)
+        req = request
+        if params is not None:
+            mine = params.where(F.col("Model") == F.lit(self.name)).select(*keys, *AJX.SCALE_COLUMNS)
+            req = req.join(mine, keys, "left")
+        out = AJX.additive_forecast(req, self.calendar, spec, model_name=self.name,
+                                    changepoint_prior_scale=AD.DEFAULT_CHANGEPOINT_SCALE,
+                                    seasonality_prior_scale=AD.DEFAULT_SEASONALITY_SCALE)
+        return out.select(*keys, spec.time, "ForecastSpend", "Status", "Model")
+
+
+def production_models(calendar: list) -> list:
+    """SARIMA, ARIMA and the additive model, in the order that breaks ties."""
+    return [
+        ArimaFamilyModel("SARIMA", True, 1, AJ.DEFAULT_SARIMA),
+        ArimaFamilyModel("ARIMA", False, 3, AJ.DEFAULT_ARIMA),
+        AdditiveModel(calendar, "Prophet"),
+    ]

@@ -117,3 +117,40 @@ def run_rolling_arma_forecast(spark: SparkSession, root: str, p: int = 1, q: int
     return AJ.rolling_arma_forecast(packed, SPEC, p, q, 0.9, window)
 
 
+
+
+# ---------------------------------------------------------------- additive model
+
+def _calendar(spark: SparkSession, root: str) -> list:
+    from ledgerline.operators.additive_jobs import holiday_calendar
+
+    return holiday_calendar(read_table(spark, root, "uk_holidays"))
+
+
+def run_additive_forecast(spark: SparkSession, root: str, months: int = HORIZON) -> DataFrame:
+    """Additive forecast per series at the default prior scales (0.05, 10) with bank holidays."""
+    from ledgerline.operators.additive_jobs import additive_forecast
+
+    return additive_forecast(_request(spark, root, months), _calendar(spark, root), SPEC)
+
+
+def run_additive_components(spark: SparkSession, root: str, months: int = HORIZON) -> DataFrame:
+    """The additive forecast's trend, yearly and holiday parts with 80% bounds per series and month."""
+    from ledgerline.operators.additive_jobs import additive_forecast
+
+    return additive_forecast(_request(spark, root, months), _calendar(spark, root), SPEC, with_components=True)
+
+
+def auto_additive(spark: SparkSession, packed: DataFrame, request: DataFrame, calendar: list) -> DataFrame:
+    """Tune the prior scales per series by in-sample MAPE, then forecast the request with the best pair."""
+    from ledgerline.operators.additive_jobs import additive_forecast, additive_scores, best_scales
+
+    chosen = best_scales(additive_scores(packed, calendar, SPEC), SPEC).checkpoint()
+    req = request.join(chosen.drop("MAPE"), KEYS, "left")
+    return additive_forecast(req, calendar, SPEC)
+
+
+def run_auto_additive_forecast(spark: SparkSession, root: str, months: int = HORIZON) -> DataFrame:
+    """Additive forecast per series with the 4 × 4 prior-scale pair of lowest in-sample MAPE."""
+    _, packed, start = _inputs(spark, root)
+    return auto_additive(spark, packed, forecast_request(packed, start, months), _calendar(spark, root))

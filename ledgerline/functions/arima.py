@@ -299,6 +299,95 @@ def _kalman(phi_full, theta_full, w, mask, r, details):
     return ll, sigma2, nobs
 
 
+def stationary_first_column(phi_full: np.ndarray, theta_full: np.ndarray, r: int) -> np.ndarray:
+    """First column of the stationary state covariance (unit innovation variance), in closed form.
+
+    From the ARMA autocovariances γ(h) (a (p+1)-equation linear system, then the
+    AR recursion) and the ψ weights: P[0, 0] = γ(0) and, for i ≥ 1,
+    P[i, 0] = Σ_{j≥i} (φ_{j+1} γ(j+1-i) + θ_j ψ_{j-i}).
+    """
+    m, p = phi_full.shape
+    q = theta_full.shape[1]
+    length = max(q, r) + 1
+    psi = np.zeros((m, length))
+    psi[:, 0] = 1.0
+    for k in range(1, length):
+        acc = theta_full[:, k - 1].copy() if k <= q else np.zeros(m)
+        upto = min(k, p)
+        if upto:
+            acc += (phi_full[:, :upto] * psi[:, k - 1::-1][:, :upto]).sum(axis=1)
+        psi[:, k] = acc
+    theta0 = np.concatenate([np.ones((m, 1)), theta_full], axis=1)
+    top = max(p, r) + 1
+    c = np.zeros((m, top + 1))
+    for h in range(0, min(q, top) + 1):
+        c[:, h] = (theta0[:, h: q + 1] * psi[:, : q + 1 - h]).sum(axis=1)
+    a = np.tile(np.eye(p + 1), (m, 1, 1))
+    rows = np.arange(p + 1)
+    for j in range(1, p + 1):
+        a[:, rows, np.abs(rows - j)] -= phi_full[:, j - 1: j]
+    gam = np.zeros((m, top + 1))
+    gam[:, : p + 1] = np.linalg.solve(a, c[:, : p + 1, None])[:, :, 0]
+    for h in range(p + 1, top + 1):
+        gam[:, h] = c[:, h] + ((phi_full * gam[:, h - 1::-1][:, :p]).sum(axis=1) if p else 0.0)
+    phi = np.zeros((m, r))
+    phi[:, :p] = phi_full
+    theta = np.zeros((m, r + 1))
+    theta[:, 1: q + 1] = theta_full
+    i_idx, j_idx = np.triu_indices(r)
+    keep = i_idx >= 1
+    i_idx, j_idx = i_idx[keep], j_idx[keep]
+    terms = phi[:, j_idx] * gam[:, j_idx + 1 - i_idx] + theta[:, j_idx] * psi[:, j_idx - i_idx]
+    col = np.zeros((m, r))
+    col[:, 0] = gam[:, 0]
+    np.add.at(col.T, i_idx, terms.T)
+    return col
+
+
+def loglik_fast(phi_full: np.ndarray, theta_full: np.ndarray, w: np.ndarray, mask: np.ndarray, r: int):
+    """Concentrated log-likelihood by the Chandrasekhar recursions (Morf, Sidhu & Kailath 1974).
+
+    With a stationary start the covariance changes by a rank-one term each step,
+    so the filter carries vectors instead of r × r matrices: O(r) per step.
+    Same result as :func:`kalman` for right-aligned series.
+    """
+    with np.errstate(all="ignore"):
+        m, n = w.shape
+        phi = np.zeros((m, r))
+        phi[:, : phi_full.shape[1]] = phi_full
+        col = stationary_first_column(phi_full, theta_full, r)
+        f0 = col[:, 0]
+        k0 = _tvec(phi, col) / f0[:, None]
+        a = np.zeros((m, r))
+        f, k, wv, mm = f0.copy(), k0.copy(), k0.copy(), -f0
+        sum_log_f = np.zeros(m)
+        sum_v2f = np.zeros(m)
+        for t in range(n):
+            obs = mask[:, t]
+            v = np.where(obs, w[:, t] - a[:, 0], 0.0)
+            sum_log_f += np.where(obs, np.log(f), 0.0)
+            sum_v2f += np.where(obs, v * v / f, 0.0)
+            a_new = _tvec(phi, a) + k * v[:, None]
+            zw = wv[:, 0]
+            f_new = f + zw * zw * mm
+            tw = _tvec(phi, wv)
+            k_new = (k * f[:, None] + tw * (zw * mm)[:, None]) / f_new[:, None]
+            m_new = mm * f / f_new
+            w_new = tw - k * zw[:, None]
+            o = obs[:, None]
+            a = np.where(o, a_new, 0.0)
+            f = np.where(obs, f_new, f0)
+            k = np.where(o, k_new, k0)
+            wv = np.where(o, w_new, k0)
+            mm = np.where(obs, m_new, -f0)
+        nobs = mask.sum(axis=1)
+        sigma2 = sum_v2f / nobs
+        ll = -0.5 * nobs * (LOG_2PI + np.log(sigma2) + 1.0) - 0.5 * sum_log_f
+        bad = ~np.isfinite(ll) | ~(f0 > 0)
+        ll = np.where(bad, -np.inf, ll)
+    return ll, sigma2, nobs
+
+
 # ---------------------------------------------------------------- batched optimiser
 
 def minimize_batch(fun, x0: np.ndarray, maxiter: int = 50, gtol: float = 1e-5, eps: float = 1e-6):
@@ -426,14 +515,14 @@ def fit_many(series: list[np.ndarray], orders: Orders, maxiter: int = 50, chunk:
         def objective(x, rows):
             ar, sar, ma, sma = split_params(x, orders)
             pf, tf = full_polynomials(ar, sar, ma, sma, orders)
-            ll, _, _ = kalman(pf, tf, mat[rows], mask[rows], r)
+            ll, _, _ = loglik_fast(pf, tf, mat[rows], mask[rows], r)
             return -ll / nobs[rows]
 
         x0 = np.zeros((len(ids), orders.k))
         x, _, iters = minimize_batch(objective, x0, maxiter=maxiter)
         ar, sar, ma, sma = split_params(x, orders)
         pf, tf = full_polynomials(ar, sar, ma, sma, orders)
-        ll, sigma2, nob = kalman(pf, tf, mat, mask, r)
+        ll, sigma2, nob = loglik_fast(pf, tf, mat, mask, r)
         for j, i in enumerate(ids):
             if not np.isfinite(ll[j]):
                 out[i] = Fit(orders, "failed", nobs=int(nob[j]))
@@ -520,7 +609,9 @@ def standard_errors(y: np.ndarray, fit: Fit, step: float = 1e-4) -> np.ndarray:
                 pts.append(c)
     pts = np.array(pts)
     pf, tf = _coef_batch(fit, pts)
-    ll, _, _ = kalman(pf, tf, np.repeat(w, len(pts), axis=0), np.repeat(mask, len(pts), axis=0), fit.orders.state_dim)
+    ll, _, _ = loglik_fast(
+        pf, tf, np.repeat(w, len(pts), axis=0), np.repeat(mask, len(pts), axis=0), fit.orders.state_dim
+    )
     hess = np.zeros((k, k))
     pos = 1
     for i in range(k):

@@ -133,3 +133,21 @@ def test_additive_model_recovers_trend_break_and_season():
     assert np.abs(fc - truth).mean() < 15.0
     lo, hi = AD.intervals(model, future, fc)
     assert (lo <= fc).all() and (fc <= hi).all()
+
+
+@pytest.mark.parametrize("orders", [AR.Orders(1, 0, 1), AR.Orders(2, 0, 3), AR.Orders(1, 0, 1, 1, 0, 1, 12),
+                                    AR.Orders(3, 0, 3, 3, 0, 3, 12), AR.Orders(0, 0, 2, 0, 0, 2, 12)])
+def test_fast_likelihood_equals_full_filter(orders):
+    rng = np.random.default_rng(14)
+    x = rng.normal(size=(3, orders.k)) * 0.8
+    pf, tf = AR.full_polynomials(*AR.split_params(x, orders), orders)
+    r = orders.state_dim
+    w = rng.normal(size=(3, 90))
+    mask = np.ones((3, 90), bool)
+    mask[1, :25] = False
+    w[1, :25] = 0.0
+    full, _, _ = AR.kalman(pf, tf, w, mask, r)
+    fast, _, _ = AR.loglik_fast(pf, tf, w, mask, r)
+    assert np.allclose(full, fast, rtol=1e-9, atol=1e-8)
+    phi, rr = AR._state_matrices(pf, tf, r)
+    assert np.allclose(AR.stationary_covariance(phi, rr)[:, :, 0], AR.stationary_first_column(pf, tf, r), atol=1e-8)

@@ -344,7 +344,9 @@ def stationary_first_column(phi_full: np.ndarray, theta_full: np.ndarray, r: int
     return col
 
 
-def loglik_fast(phi_full: np.ndarray, theta_full: np.ndarray, w: np.ndarray, mask: np.ndarray, r: int):
+def loglik_fast(
+    phi_full: np.ndarray, theta_full: np.ndarray, w: np.ndarray, mask: np.ndarray, r: int, details: bool = False
+):
     """Concentrated log-likelihood by the Chandrasekhar recursions (Morf, Sidhu & Kailath 1974).
 
     With a stationary start the covariance changes by a rank-one term each step,
@@ -362,8 +364,11 @@ def loglik_fast(phi_full: np.ndarray, theta_full: np.ndarray, w: np.ndarray, mas
         f, k, wv, mm = f0.copy(), k0.copy(), k0.copy(), -f0
         sum_log_f = np.zeros(m)
         sum_v2f = np.zeros(m)
+        preds = np.zeros((m, n)) if details else None
         for t in range(n):
             obs = mask[:, t]
+            if details:
+                preds[:, t] = a[:, 0]
             v = np.where(obs, w[:, t] - a[:, 0], 0.0)
             sum_log_f += np.where(obs, np.log(f), 0.0)
             sum_v2f += np.where(obs, v * v / f, 0.0)
@@ -385,6 +390,8 @@ def loglik_fast(phi_full: np.ndarray, theta_full: np.ndarray, w: np.ndarray, mas
         ll = -0.5 * nobs * (LOG_2PI + np.log(sigma2) + 1.0) - 0.5 * sum_log_f
         bad = ~np.isfinite(ll) | ~(f0 > 0)
         ll = np.where(bad, -np.inf, ll)
+    if details:
+        return ll, sigma2, nobs, preds, a, phi
     return ll, sigma2, nobs
 
 
@@ -557,7 +564,7 @@ def predict(y: np.ndarray, fit: Fit, positions: np.ndarray) -> np.ndarray:
     w = difference(y, o)
     pf, tf = full_polynomials(fit.ar[None], fit.sar[None], fit.ma[None], fit.sma[None], o)
     r = o.state_dim
-    _, _, _, preds, a, _, phi = kalman(pf, tf, w[None], np.ones((1, len(w)), dtype=bool), r, details=True)
+    _, _, _, preds, a, phi = loglik_fast(pf, tf, w[None], np.ones((1, len(w)), dtype=bool), r, details=True)
     horizon = max(int(positions.max()) - n + 1, 0)
     w_future = np.zeros(horizon)
     state = a.copy()

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from ledgerline.operators.calendar import months_after
 from ledgerline.operators.prepare import FIRST, VALUES
+from ledgerline.operators.series_jobs import spread_rows
 from ledgerline.operators.windows import array_mean
 from ledgerline.session import ensure_importable, model_partitions
 from ledgerline.spec import DEFAULT_SPEC, SeriesSpec
@@ -145,7 +146,7 @@ class CustomModel:
 
         n = self.partitions or model_partitions(spark)
         cols = [*keys, FIRST, VALUES, "start_month", "months"]
-        spread = request.select(*cols).repartition(n, *keys) if keys else request.select(*cols)
+        spread = spread_rows(request.select(*cols), n, keys)
         return spread.mapInPandas(run, schema).withColumn("Model", F.lit(self.name))
 
 

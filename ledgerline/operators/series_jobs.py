@@ -15,6 +15,7 @@ from typing import Callable, Iterable
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.session import ensure_importable, model_partitions
@@ -32,6 +33,20 @@ def _to_arrays(rec: dict) -> dict:
     return rec
 
 
+def spread_rows(df: DataFrame, n: int, cols: tuple[str, ...] | list[str]) -> DataFrame:
+    """``df`` over exactly ``n`` tasks, hash-spread on ``cols`` (round-robin without columns).
+
+    The hash is taken of a new expression, not of the bare columns: packed rows
+    usually come out of an aggregation already partitioned on the series keys,
+    and Spark would drop a repartition on those same keys as redundant, after
+    which adaptive execution merges the few small packed rows into one task.
+    A shuffle to a fixed count is never merged, so the fits use every core.
+    """
+    if not cols:
+        return df.repartition(n)
+    return df.repartition(n, F.xxhash64(*[F.col(c) for c in cols]))
+
+
 def map_packed_batches(
     packed: DataFrame,
     spread: tuple[str, ...] | list[str],
@@ -47,8 +62,7 @@ def map_packed_batches(
     spark = packed.sparkSession
     ensure_importable(spark)
     n = partitions or model_partitions(spark)
-    cols = list(spread)
-    spread_df = packed.repartition(n, *cols) if cols else packed.repartition(n)
+    spread_df = spread_rows(packed, n, list(spread))
     names = [f.name for f in schema.fields]
 
     def run(batches):

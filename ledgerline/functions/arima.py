@@ -34,6 +34,14 @@ class Orders:
     sq: int = 0
     s: int = 0
 
+    @property
+    def valid(self) -> bool:
+        """Orders are non-negative, and seasonal terms come with a period of at least 2."""
+        orders = (self.p, self.d, self.q, self.sp, self.sd, self.sq, self.s)
+        if min(orders) < 0:
+            return False
+        return self.s >= 2 or not (self.sp or self.sd or self.sq)
+
     @property
     def k(self) -> int:
         """Coefficients estimated (the innovation variance not counted)."""
@@ -498,7 +506,13 @@ def _align(ws: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_many(series: list[np.ndarray], orders: Orders, maxiter: int = 50, chunk: int = 128) -> list[Fit]:
-    """Fit the same orders to many series; a series that cannot be fitted gets a status, not an error."""
+    """Fit the same orders to many series; a series that cannot be fitted gets a status, not an error.
+
+    Series are fitted in batches of ``chunk``; should a batch raise, its series
+    are refitted one by one so that only the offending ones are marked failed.
+    """
+    if not orders.valid:
+        return [Fit(orders, "invalid_orders") for _ in series]
     out: list[Fit | None] = [None] * len(series)
     ws = [difference(np.asarray(y, dtype=float), orders) for y in series]
     todo = []
@@ -512,33 +526,48 @@ def fit_many(series: list[np.ndarray], orders: Orders, maxiter: int = 50, chunk:
         else:
             todo.append(i)
     todo.sort(key=lambda i: len(ws[i]))
-    r = orders.state_dim
     for start in range(0, len(todo), chunk):
         ids = todo[start: start + chunk]
-        scales = np.array([np.std(ws[i]) or 1.0 for i in ids])
-        mat, mask = _align([ws[i] / s for i, s in zip(ids, scales)])
-        nobs = mask.sum(axis=1).astype(float)
-
-        def objective(x, rows):
-            ar, sar, ma, sma = split_params(x, orders)
-            pf, tf = full_polynomials(ar, sar, ma, sma, orders)
-            ll, _, _ = loglik_fast(pf, tf, mat[rows], mask[rows], r)
-            return -ll / nobs[rows]
-
-        x0 = np.zeros((len(ids), orders.k))
-        x, _, iters = minimize_batch(objective, x0, maxiter=maxiter)
+        try:
+            fits = _fit_batch([ws[i] for i in ids], orders, maxiter)
+        except (ValueError, FloatingPointError, np.linalg.LinAlgError):
+            if len(ids) > 1:
+                fits = [fit_many([series[i]], orders, maxiter, chunk=1)[0] for i in ids]
+            else:
+                fits = [Fit(orders, "failed", nobs=len(ws[ids[0]]))]
+        for i, fit in zip(ids, fits):
+            out[i] = fit
+    return out
+
+
+def _fit_batch(ws: list[np.ndarray], orders: Orders, maxiter: int) -> list[Fit]:
+    """One batched maximum-likelihood fit of differenced series ``ws`` at ``orders``."""
+    r = orders.state_dim
+    scales = np.array([np.std(w) or 1.0 for w in ws])
+    out: list[Fit | None] = [None] * len(ws)
+    mat, mask = _align([w / sc for w, sc in zip(ws, scales)])
+    nobs = mask.sum(axis=1).astype(float)
+
+    def objective(x, rows):
         ar, sar, ma, sma = split_params(x, orders)
         pf, tf = full_polynomials(ar, sar, ma, sma, orders)
-        ll, sigma2, nob = loglik_fast(pf, tf, mat, mask, r)
-        for j, i in enumerate(ids):
-            if not np.isfinite(ll[j]):
-                out[i] = Fit(orders, "failed", nobs=int(nob[j]))
-                continue
-            s2 = float(sigma2[j]) * scales[j] ** 2
-            out[i] = Fit(
-                orders, "ok", ar[j], sar[j], ma[j], sma[j], s2,
-                float(ll[j]) - nob[j] * np.log(scales[j]), int(nob[j]), int(iters[j]),
-            )
+        ll, _, _ = loglik_fast(pf, tf, mat[rows], mask[rows], r)
+        return -ll / nobs[rows]
+
+    x0 = np.zeros((len(ws), orders.k))
+    x, _, iters = minimize_batch(objective, x0, maxiter=maxiter)
+    ar, sar, ma, sma = split_params(x, orders)
+    pf, tf = full_polynomials(ar, sar, ma, sma, orders)
+    ll, sigma2, nob = loglik_fast(pf, tf, mat, mask, r)
+    for j in range(len(ws)):
+        if not np.isfinite(ll[j]):
+            out[j] = Fit(orders, "failed", nobs=int(nob[j]))
+            continue
+        s2 = float(sigma2[j]) * scales[j] ** 2
+        out[j] = Fit(
+            orders, "ok", ar[j], sar[j], ma[j], sma[j], s2,
+            float(ll[j]) - nob[j] * np.log(scales[j]), int(nob[j]), int(iters[j]),
+        )
     return out
 
 

@@ -14,10 +14,12 @@ per-series Python function over packed rows on the executors.
 from __future__ import annotations
 
 import datetime as _dt
+import sys
 from dataclasses import dataclass, field
 from typing import Callable
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -101,6 +103,17 @@ def add_months_date(d: _dt.date, n: int) -> _dt.date:
     return _dt.date(idx // 12, idx % 12 + 1, 1)
 
 
+def ship_by_value(fn: Callable) -> None:
+    """Pickle ``fn``'s module by value, so a user's function runs on executors without that module.
+
+    Functions of ``__main__`` and of this package already reach the executors.
+    """
+    module = sys.modules.get(getattr(fn, "__module__", None) or "")
+    if module is None or module.__name__ == "__main__" or module.__name__.split(".")[0] == "ledgerline":
+        return
+    cloudpickle.register_pickle_by_value(module)
+
+
 @dataclass(frozen=True)
 class CustomModel:
     """A user's per-series model, run on every series with failures isolated.
@@ -118,6 +131,7 @@ class CustomModel:
     def forecast(self, request: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
         spark = request.sparkSession
         ensure_importable(spark)
+        ship_by_value(self.fn)
         key_types = {f.name: f.dataType for f in request.schema.fields if f.name in spec.keys}
         schema = output_schema(spec, key_types)
         fn, keys, time, value = self.fn, list(spec.keys), spec.time, spec.value

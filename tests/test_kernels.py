@@ -69,6 +69,32 @@ def test_short_series_gets_a_status_and_others_still_fit():
     assert np.isnan(AR.predict(np.arange(6.0), fits[0], np.arange(6, 18))).all()
 
 
+def test_seasonal_orders_without_a_period_are_rejected_per_series():
+    y = np.cumsum(np.random.default_rng(8).normal(size=60))
+    for orders in (AR.Orders(1, 1, 0, 1, 0, 0, 0), AR.Orders(0, 1, 0, 0, 1, 0, 1), AR.Orders(-1, 1, 0)):
+        assert not orders.valid
+        assert [f.status for f in AR.fit_many([y, y], orders)] == ["invalid_orders"] * 2
+    assert AR.Orders(1, 1, 0).valid and AR.Orders(0, 1, 1, 0, 1, 1, 12).valid
+
+
+def test_a_batch_that_raises_is_refitted_series_by_series(monkeypatch):
+    rng = np.random.default_rng(9)
+    good = [np.cumsum(rng.normal(size=50)) for _ in range(3)]
+    bad = good[1] * 1e6
+    real = AR._fit_batch
+
+    def fragile(ws, orders, maxiter):
+        if any(np.abs(w).max() > 1e5 for w in ws):
+            raise FloatingPointError("overflow")
+        return real(ws, orders, maxiter)
+
+    monkeypatch.setattr(AR, "_fit_batch", fragile)
+    fits = AR.fit_many([good[0], bad, good[2]], AR.Orders(1, 1, 0))
+    assert [f.status for f in fits] == ["ok", "failed", "ok"]
+    alone = AR.fit_many([good[0]], AR.Orders(1, 1, 0))[0]
+    assert fits[0].loglik == pytest.approx(alone.loglik, rel=1e-6)
+
+
 def test_adf_at_lag_zero_is_the_simple_regression():
     rng = np.random.default_rng(8)
     x = rng.normal(size=50)

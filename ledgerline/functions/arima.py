@@ -373,10 +373,26 @@ def loglik_fast(
         sum_log_f = np.zeros(m)
         sum_v2f = np.zeros(m)
         preds = np.zeros((m, n)) if details else None
+        # Rows are right-aligned, so once every row has started each step is observed
+        # everywhere and the masking below can be skipped.
+        all_obs = mask.all(axis=0)
         for t in range(n):
             obs = mask[:, t]
             if details:
                 preds[:, t] = a[:, 0]
+            if all_obs[t]:
+                v = w[:, t] - a[:, 0]
+                sum_log_f += np.log(f)
+                sum_v2f += v * v / f
+                zw = wv[:, 0]
+                f_new = f + zw * zw * mm
+                tw = _tvec(phi, wv)
+                a = _tvec(phi, a) + k * v[:, None]
+                k_new = (k * f[:, None] + tw * (zw * mm)[:, None]) / f_new[:, None]
+                mm = mm * f / f_new
+                wv = tw - k * zw[:, None]
+                f, k = f_new, k_new
+                continue
             v = np.where(obs, w[:, t] - a[:, 0], 0.0)
             sum_log_f += np.where(obs, np.log(f), 0.0)
             sum_v2f += np.where(obs, v * v / f, 0.0)

@@ -154,3 +154,17 @@ def test_panel_results_do_not_depend_on_partitioning(spark):
     a = sorted(P.monthly_panel(df, spec).collect())
     b = sorted(P.monthly_panel(df.repartition(7), spec).collect())
     assert a == b and len(a) == 32 - 0
+
+
+def test_packed_rows_are_spread_over_every_fitting_task(spark):
+    from ledgerline.operators.series_jobs import spread_rows
+
+    rows = [(f"c{i % 50}", f"s{i % 7}", float(i)) for i in range(2000)]
+    packed = (
+        spark.createDataFrame(rows, "Category string, MarketSector string, v double")
+        .groupBy("Category", "MarketSector").agg(F.collect_list("v").alias("values"))
+    )
+    spread = spread_rows(packed, 8, ["Category", "MarketSector"])
+    used = spread.select(F.spark_partition_id().alias("pid")).distinct().count()
+    assert used == 8
+    assert spread.count() == packed.count()

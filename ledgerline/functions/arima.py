@@ -521,7 +521,7 @@ def _align(ws: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return mat, mask
 
 
-def fit_many(series: list[np.ndarray], orders: Orders, maxiter: int = 50, chunk: int = 128) -> list[Fit]:
+def fit_many(series: list[np.ndarray], orders: Orders, maxiter: int = 50, chunk: int = 512) -> list[Fit]:
     """Fit the same orders to many series; a series that cannot be fitted gets a status, not an error.
 
     Series are fitted in batches of ``chunk``; should a batch raise, its series

@@ -22,6 +22,7 @@ from ledgerline.operators.metrics import iqr_filter
 from ledgerline.operators.prepare import FIRST, VALUES
 from ledgerline.operators.selection import best_candidate
 from ledgerline.operators.series_jobs import add_months, key_fields, map_packed_batches
+from ledgerline.session import model_partitions
 from ledgerline.operators.tuning import latest_usable_parameters
 from ledgerline.spec import DEFAULT_SPEC, SeriesSpec
 
@@ -154,16 +155,21 @@ def aic_grid(
 ) -> DataFrame:
     """AIC of every candidate per series at the series' fixed ``d`` and ``sd``; failed fits left out.
 
-    Input: packed series with columns ``d`` and ``sd``. Rows are spread over
-    tasks by candidate and by a hash of the series, so each task fits one or a
-    few order shapes for many series at once.
+    Input: packed series with columns ``d`` and ``sd``. A work unit is one
+    candidate for one hash bucket of the series, with about two units per task,
+    so each task fits one or two order shapes for many series in one large
+    batch (the kernel's cost per fit falls steeply with batch size). Units go
+    to tasks by range, as a hash of so few values would pile them up.
     """
     keys = list(spec.keys)
+    n = partitions or model_partitions(packed_with_differencing.sparkSession)
+    n_cands = len(candidate_grid(max_order, seasonal))
+    buckets = max(1, -(-2 * n // n_cands))
     base = packed_with_differencing.select(*keys, VALUES, "d", "sd")
     cands = with_candidates(base, max_order, seasonal).withColumn("s", F.lit(period if seasonal else 0))
     if not seasonal:
         cands = cands.withColumn("sd", F.lit(0))
-    cands = cands.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(8)))
+    cands = cands.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
     schema = T.StructType(
         key_fields(packed_with_differencing, keys)
         + [T.StructField(c, T.IntegerType()) for c in ORDER_COLUMNS]
@@ -179,7 +185,7 @@ def aic_grid(
                            "grid_index": int(rec["grid_index"]), "AIC": float(fit.aic),
                            "LogLik": float(fit.loglik), "NObs": int(fit.nobs)}
 
-    return map_packed_batches(cands, ["grid_index", "_bucket"], kernel, schema, partitions)
+    return map_packed_batches(cands, ["grid_index", "_bucket"], kernel, schema, n, by_range=True)
 
 
 def choose_orders(grid: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, drop_outliers: bool = True) -> DataFrame:

@@ -33,7 +33,9 @@ def _to_arrays(rec: dict) -> dict:
     return rec
 
 
-def spread_rows(df: DataFrame, n: int, cols: tuple[str, ...] | list[str]) -> DataFrame:
+def spread_rows(
+    df: DataFrame, n: int, cols: tuple[str, ...] | list[str], by_range: bool = False
+) -> DataFrame:
     """``df`` over exactly ``n`` tasks, hash-spread on ``cols`` (round-robin without columns).
 
     The hash is taken of a new expression, not of the bare columns: packed rows
@@ -41,9 +43,14 @@ def spread_rows(df: DataFrame, n: int, cols: tuple[str, ...] | list[str]) -> Dat
     and Spark would drop a repartition on those same keys as redundant, after
     which adaptive execution merges the few small packed rows into one task.
     A shuffle to a fixed count is never merged, so the fits use every core.
+
+    ``by_range`` range-partitions on ``cols`` instead, for a few distinct work
+    units (such as candidate and bucket) that a hash would pile onto a few tasks.
     """
     if not cols:
         return df.repartition(n)
+    if by_range:
+        return df.repartitionByRange(n, *[F.col(c) for c in cols])
     return df.repartition(n, F.xxhash64(*[F.col(c) for c in cols]))
 
 
@@ -53,6 +60,7 @@ def map_packed_batches(
     kernel: Callable[[list[dict]], Iterable[dict]],
     schema: T.StructType,
     partitions: int | None = None,
+    by_range: bool = False,
 ) -> DataFrame:
     """Call ``kernel(records)`` once per Arrow batch of packed rows; it yields output rows as dicts.
 
@@ -62,7 +70,7 @@ def map_packed_batches(
     spark = packed.sparkSession
     ensure_importable(spark)
     n = partitions or model_partitions(spark)
-    spread_df = spread_rows(packed, n, list(spread))
+    spread_df = spread_rows(packed, n, list(spread), by_range)
     names = [f.name for f in schema.fields]
 
     def run(batches):

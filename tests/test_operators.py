@@ -168,3 +168,30 @@ def test_packed_rows_are_spread_over_every_fitting_task(spark):
     used = spread.select(F.spark_partition_id().alias("pid")).distinct().count()
     assert used == 8
     assert spread.count() == packed.count()
+
+
+def test_aic_grid_equals_fitting_each_series_and_candidate_alone(spark):
+    from ledgerline.functions import arima as AR
+
+    rng = np.random.default_rng(21)
+    series = {f"c{i}": np.cumsum(rng.normal(size=40 + 7 * i)) + 50 for i in range(6)}
+    series["short"] = np.array([1.0, 2.0])
+    rows = [(k, "Sector", dt.date(2015, 1, 1), [float(x) for x in v], 1, 0) for k, v in series.items()]
+    packed = spark.createDataFrame(
+        rows, "Category string, MarketSector string, first_month date, values array<double>, d int, sd int"
+    )
+    got = {
+        (r["Category"], r["p"], r["q"]): r["AIC"]
+        for r in AJ.aic_grid(packed, max_order=1, seasonal=False, partitions=3).collect()
+    }
+    want = {}
+    for k, v in series.items():
+        for p in (0, 1):
+            for q in (0, 1):
+                fit = AR.fit_many([v], AR.Orders(p, 1, q))[0]
+                if fit.status == "ok":
+                    want[(k, p, q)] = fit.aic
+    assert set(got) == set(want)
+    assert not any(k == "short" for k, _, _ in got)
+    for key, aic in want.items():
+        assert got[key] == pytest.approx(aic, rel=1e-6, abs=1e-6)

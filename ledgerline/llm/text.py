@@ -83,9 +83,10 @@ def slices(column: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES, lower:
         first = last
 
 
-def words(part: Slice) -> Words:
+def words(part: Slice, gaps: np.ndarray = _SPACE) -> Words:
+    """``gaps`` marks the byte values between words."""
     data, bounds = part.data, part.bounds
-    filled = ~_SPACE[data]
+    filled = ~gaps[data]
     begins, ends = filled.copy(), filled.copy()
     begins[1:] &= ~filled[:-1]
     ends[:-1] &= ~filled[1:]

@@ -11,6 +11,7 @@ applied to every window of every text in batches on the executors.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -236,10 +237,19 @@ def learn(docs: DataFrame, labels: DataFrame, sample_per_label: int = SAMPLE_PER
     mixed = F.xxhash64("doc_id")
     picked = [known.filter(F.col("toxic") == k).orderBy(mixed, "doc_id").limit(sample_per_label) for k in (0, 1)]
     # The sample's size is bounded by the parameter, and so is what is broadcast.
-    sample = docs.select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1])), "doc_id").toArrow().sort_by("doc_id")
+    sample = docs.select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1])), "doc_id")
     total = sum(counts.values())
     prior = min(max(counts.get(1, 0) / total, 1e-3), 1 - 1e-3) if total else 0.5
-    return Model(sample["text"], np.array(sample["toxic"].cast(pa.int64())), prior)
+
+    def fit(table: pa.Table) -> pa.Table:
+        table = table.sort_by("doc_id")
+        model = Model(table["text"], np.array(table["toxic"].cast(pa.int64())), prior)
+        return pa.table({"model": pa.array([pickle.dumps(model)], pa.binary())})
+
+    # One task learns from the bounded sample; the driver only passes the model on.
+    ensure_importable(docs.sparkSession)
+    fitted = sample.groupBy(F.lit(0)).applyInArrow(fit, "model binary").first()
+    return pickle.loads(fitted["model"]) if fitted else Model(pa.array([], pa.string()), np.zeros(0, np.int64), prior)
 
 
 def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:

@@ -67,7 +67,7 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None, leas
     lines = docs.filter(telling).select("doc_id", F.explode(F.array_distinct(F.split("text", "\n"))).alias("line"))
     plain = F.regexp_replace(F.regexp_replace(F.lower("line"), r"\d+(?:\.\d+)*", "0"), "[^a-z0 ]+", " ")
     lines = lines.withColumn("w", F.split(F.trim(F.regexp_replace(plain, " +", " ")), " "))
-    pairs = "array_distinct((zip_with(slice(w, 1, size(w) - 1), slice(w, 2, size(w) - 1), (a, b) -> concat(a, ' ', b)))"
+    pairs = "array_distinct(zip_with(slice(w, 1, size(w) - 1), slice(w, 2, size(w) - 1), (a, b) -> concat(a, ' ', b)))"
     longest = max(len(_normal(t)) for t in templates.values()) * (2 - least) / least
     # Repeats inside a line are counted once, so only its number of distinct bigrams is bounded.
     lines = lines.filter("size(w) >= 2").withColumn("pairs", F.expr(pairs)).filter(F.size("pairs") <= math.ceil(longest)).drop("w")

@@ -25,7 +25,8 @@ UNITS = (
 ).split()
 
 
-_NAME = r"(?<=[^.!?\s]\s{1,3})\p{Lu}\p{Ll}+"
+# Capitals are tested before what stands in front of them, as few characters are capitals.
+_NAME = r"\p{Lu}(?<=[^.!?\s]\s{1,3}\p{Lu})\p{Ll}+"
 _NUMBER = r"\d[\d.,]*"
 _UNIT = rf"(0\s+)(?:{'|'.join(UNITS)})\b"
 
@@ -34,7 +35,7 @@ def _templates(texts: DataFrame) -> DataFrame:
     """Column ``t``: the words of the template. Placeholders are 0 (number), 1 (unit) and 2 (name), and
     stand where the filler stood."""
     text = F.regexp_replace("text", _NAME, "2")
-    text = F.regexp_replace(F.lower(text), r"(?<![\p{L}\d])2(?![\p{L}\d])", "\u0002")
+    text = F.regexp_replace(F.lower(text), r"2(?<![\p{L}\d]2)(?![\p{L}\d])", "\u0002")
     text = F.regexp_replace(text, _NUMBER, "0")
     text = F.regexp_replace(text, _UNIT, "$11")
     text = F.regexp_replace(text, r"[^\p{L}\p{N}\s\x02]+", "")

@@ -148,8 +148,10 @@ def run_source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def mix_corpus(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Corpus stage: the documents that the mix reads, each with the number of words to take
-    (``taken``, repeats counted) and the slot of the schedule it first appears in."""
+    (``taken_words``, repeats counted) and the slot of the schedule it first appears in (``first_slot``).
+    Input columns of these names are replaced."""
     taken = taken_words(*mix_sources(docs)).filter("taken > 0").select("doc_id", "taken", "first_slot")
     taken = taken.groupBy("doc_id").agg(F.sum("taken").alias("taken"), F.min("first_slot").alias("first_slot"))
+    docs = docs.drop("taken_words", "first_slot")
     both = docs.alias("d").join(taken.alias("t"), F.col("d.doc_id").eqNullSafe(F.col("t.doc_id")))
     return both.select("d.*", F.col("t.taken").alias("taken_words"), F.col("t.first_slot").alias("first_slot"))

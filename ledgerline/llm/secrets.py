@@ -105,9 +105,11 @@ def run_secrets(spark: SparkSession, root: str) -> DataFrame:
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Corpus stage: every secret is replaced by a fixed note; all documents stay."""
-    found = find_secrets(docs).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct(F.length("value"), "value")), asc=False)["value"].alias("_values"))
-    both = docs.alias("d").join(found.alias("f"), F.col("d.doc_id").eqNullSafe(F.col("f.doc_id")), "left").select("d.*", "_values")
-    clean = F.expr(f"if(_values is null, text, aggregate(_values, text, (t, v) -> replace(t, v, '{REDACTED}')))")
-    both = both.withColumn("text", clean)
-    length = F.when(F.col("_values").isNull(), F.col("n_chars")).otherwise(F.length("text"))
-    return both.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    by_length = F.sort_array(F.collect_list(F.struct(F.length("value"), "value")), asc=False)["value"]
+    found = find_secrets(docs).groupBy("doc_id").agg(by_length.alias("found"))
+    # The row travels as one value, so that its column names cannot clash.
+    rows = docs.select(F.struct("*").alias("row"))
+    rows = rows.join(found, F.col("row.doc_id").eqNullSafe(found["doc_id"]), "left").select("row", "found")
+    text = F.expr(f"aggregate(found, row.text, (t, v) -> replace(t, v, '{REDACTED}'))")
+    clean = F.col("row").withField("text", text).withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
+    return rows.select(F.when(F.col("found").isNull(), F.col("row")).otherwise(clean).alias("row")).select("row.*")

@@ -248,7 +248,7 @@ def learn(docs: DataFrame, labels: DataFrame, sample_per_label: int = SAMPLE_PER
 
     # One task learns from the bounded sample; the driver only passes the model on.
     ensure_importable(docs.sparkSession)
-    fitted = sample.groupBy(F.lit(0)).applyInArrow(fit, "model binary").first()
+    fitted = sample.withColumn("sample", F.lit(0)).groupBy("sample").applyInArrow(fit, "model binary").first()
     return pickle.loads(fitted["model"]) if fitted else Model(pa.array([], pa.string()), np.zeros(0, np.int64), prior)
 
 

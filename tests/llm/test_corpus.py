@@ -18,7 +18,7 @@ def _text(draw, n, words=400):
     return " ".join(f"w{draw.randrange(words)}" for _ in range(n))
 
 
-def _docs(spark, texts, source=lambda i: f"s{i % 3}"):
+def _docs(spark, texts, source=lambda i: f"s{(i or 0) % 3}"):
     """Columns ``part`` and ``row`` are there to clash with names that operators use."""
     rows = [(i, t, "en", source(i), None if t is None else len(t), "p", 1) for i, t in texts]
     return spark.createDataFrame(rows, DOCUMENTS)
@@ -43,13 +43,11 @@ def test_near_copies_equal_brute_force_also_when_groups_are_cut(spark, texts):
     for i, t in texts:
         w = (t or "").encode().lower().split()
         sets[i] = {tuple(w[k : k + 4]) for k in range(max(1, len(w) - 3))} if w else set()
+    links = [(a, b) for a in sets for b in sets if sets[a] & sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
     want = {i: i for i in sets}
     for _ in sets:
-        for a in sets:
-            for b in sets:
-                both = len(sets[a] & sets[b])
-                if both and 100 * both >= 85 * len(sets[a] | sets[b]):
-                    want[a] = want[b] = min(want[a], want[b])
+        for a, b in links:
+            want[a] = want[b] = min(want[a], want[b])
     for limit in (8_000_000, 300):
         got = jaccard.near_copies(_docs(spark, texts), 4, 85, group_shingles=limit, block_bytes=2000).collect()
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), want[i]) for i, s in sets.items()}

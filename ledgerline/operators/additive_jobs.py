@@ -1,8 +1,6 @@
 """Additive-model jobs over all series: forecasts at given prior scales, components, and scale tuning.
 
-The bank-holiday calendar is a small dimension table (a few rows per year);
-it is collected once, checked against a size limit, and shipped to the
-executors with the kernel. The series and the 4 × 4 prior-scale candidates
+Each series carries the bank holidays of its own months. The series and the 4 × 4 prior-scale candidates
 are the distributed work: candidates become rows, scored in parallel, and the
 best per series is chosen with a window.
 """
@@ -23,17 +21,18 @@ from ledgerline.operators.selection import best_candidate
 from ledgerline.operators.series_jobs import add_months, key_fields, map_packed_batches
 from ledgerline.spec import DEFAULT_SPEC, SeriesSpec
 
-MAX_HOLIDAY_ROWS = 100_000
 SCALE_COLUMNS = ("ChangepointPriorScale", "SeasonalityPriorScale")
 
 
-def holiday_calendar(holidays: DataFrame, max_rows: int = MAX_HOLIDAY_ROWS) -> list[tuple[_dt.date, str]]:
-    """The holiday calendar as (date, name) pairs, after checking it is a small table."""
-    n = holidays.count()
-    if n > max_rows:
-        raise ValueError(f"holiday calendar has {n} rows, more than {max_rows}")
-    rows = holidays.select("HolidayDate", "HolidayName").collect()
-    return sorted((r[0], r[1]) for r in rows if r[0] is not None and r[1] is not None)
+def with_holidays(request: DataFrame, holidays: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+    """Add ``holidays`` to each series: date and name of those that fall on the first day of a month of
+    its history or of the requested months."""
+    keys = list(spec.keys)
+    until = F.greatest(F.add_months(FIRST, F.size(VALUES)), F.add_months("start_month", F.col("months")))
+    months = request.select(*keys, F.explode(F.sequence(F.col(FIRST), until, F.expr("interval 1 month"))).alias("HolidayDate"))
+    named = holidays.where(F.col("HolidayName").isNotNull()).select("HolidayDate", "HolidayName")
+    found = months.join(named, "HolidayDate").groupBy(*keys).agg(F.collect_set(F.struct("HolidayDate", "HolidayName")).alias("holidays"))
+    return request.join(found, keys, "left")
 
 
 def _holiday_matrix(calendar: dict[_dt.date, set[str]], names: list[str], dates: list[_dt.date]) -> np.ndarray:
@@ -46,10 +45,10 @@ def _holiday_matrix(calendar: dict[_dt.date, set[str]], names: list[str], dates:
     return out
 
 
-def _prepare(calendar_pairs):
+def _calendar(rec) -> dict[_dt.date, set[str]]:
     calendar: dict[_dt.date, set[str]] = defaultdict(set)
-    for d, n in calendar_pairs:
-        calendar[d].add(n)
+    for x in rec["holidays"] if rec["holidays"] is not None else ():
+        calendar[x["HolidayDate"]].add(x["HolidayName"])
     return calendar
 
 
@@ -62,7 +61,7 @@ def _fit_one(rec, calendar, cps, sps):
 
 
 def additive_forecast(
-    request: DataFrame, calendar_pairs: list, spec: SeriesSpec = DEFAULT_SPEC, with_components: bool = False,
+    request: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, with_components: bool = False,
     model_name: str = "Prophet", changepoint_prior_scale: float = AD.DEFAULT_CHANGEPOINT_SCALE,
     seasonality_prior_scale: float = AD.DEFAULT_SEASONALITY_SCALE,
 ) -> DataFrame:
@@ -74,7 +73,7 @@ def additive_forecast(
     """
     keys = list(spec.keys)
     has_scales = all(c in request.columns for c in SCALE_COLUMNS)
-    cols = [*keys, FIRST, VALUES, "start_month", "months"] + (list(SCALE_COLUMNS) if has_scales else [])
+    cols = [*keys, FIRST, VALUES, "holidays", "start_month", "months"] + (list(SCALE_COLUMNS) if has_scales else [])
     extra = (
         [T.StructField(c, T.DoubleType()) for c in ("Trend", "Yearly", "Holidays", "Lower", "Upper")]
         if with_components else []
@@ -88,8 +87,8 @@ def additive_forecast(
     cps0, sps0 = float(changepoint_prior_scale), float(seasonality_prior_scale)
 
     def kernel(records):
-        calendar = _prepare(calendar_pairs)
         for rec in records:
+            calendar = _calendar(rec)
             base = {k: rec[k] for k in keys}
             months = max(int(rec["months"] or 0), 0)
             out_dates = [add_months(rec["start_month"], i) for i in range(months)]
@@ -129,14 +128,14 @@ def scale_candidates() -> list[tuple[float, float, int]]:
     return out
 
 
-def additive_scores(packed: DataFrame, calendar_pairs: list, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+def additive_scores(packed: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
     """In-sample MAPE of every prior-scale pair per series; one row per series and pair."""
     keys = list(spec.keys)
     grid = F.array(*[
         F.struct(F.lit(c).alias(SCALE_COLUMNS[0]), F.lit(s).alias(SCALE_COLUMNS[1]), F.lit(i).alias("grid_index"))
         for c, s, i in scale_candidates()
     ])
-    cands = packed.select(*keys, FIRST, VALUES, F.inline(grid))
+    cands = packed.select(*keys, FIRST, VALUES, "holidays", F.inline(grid))
     schema = T.StructType(
         key_fields(packed, keys)
         + [T.StructField(SCALE_COLUMNS[0], T.DoubleType()), T.StructField(SCALE_COLUMNS[1], T.DoubleType()),
@@ -144,8 +143,8 @@ def additive_scores(packed: DataFrame, calendar_pairs: list, spec: SeriesSpec =
     )
 
     def kernel(records):
-        calendar = _prepare(calendar_pairs)
         for rec in records:
+            calendar = _calendar(rec)
             try:
                 model, dates, y, names = _fit_one(rec, calendar, rec[SCALE_COLUMNS[0]], rec[SCALE_COLUMNS[1]])
                 yhat = AD.components(model, dates, _holiday_matrix(calendar, names, dates))["yhat"]

@@ -67,20 +67,9 @@ def holiday_indicators(holidays: DataFrame, names: list[str]) -> DataFrame:
     return holidays.groupBy(F.col("HolidayDate")).agg(*cols)
 
 
-MAX_HOLIDAY_NAMES = 1_000
-
-
-def holiday_names(holidays: DataFrame, max_names: int = MAX_HOLIDAY_NAMES) -> list[str]:
-    """Distinct holiday names, sorted; a short list that becomes column names.
-
-    At most ``max_names + 1`` names reach the driver; more than ``max_names`` is an error.
-    """
-    rows = (
-        holidays.where(F.col("HolidayName").isNotNull()).select("HolidayName").distinct()
-        .limit(max_names + 1).collect()
-    )
-    if len(rows) > max_names:
-        raise ValueError(f"holiday calendar has more than {max_names} names")
+def holiday_names(holidays: DataFrame) -> list[str]:
+    """Distinct holiday names, sorted; they become column names, so all of them are read."""
+    rows = holidays.where(F.col("HolidayName").isNotNull()).select("HolidayName").distinct().collect()
     return sorted(r[0] for r in rows)
 
 

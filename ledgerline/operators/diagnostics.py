@@ -29,7 +29,8 @@ Z95 = 1.96
 def centred(values: Column) -> Column:
     """Values less their mean (the mean is passed as a repeated array, so it is computed once)."""
     n = F.size(values)
-    mean = array_sum(values) / n
+    # A constant series is its own mean, which a rounded sum would miss.
+    mean = F.when(F.array_min(values) == F.array_max(values), F.array_min(values)).otherwise(F.try_divide(array_sum(values), n))
     return F.zip_with(values, F.array_repeat(mean, n), lambda a, b: a - b)
 
 
@@ -37,8 +38,9 @@ def autocovariances(values: Column, max_lag: Column) -> Column:
     """``c_k = Σ_{t>k} (y_t − m)(y_{t−k} − m) / n`` for k = 0 … max_lag."""
     n = F.size(values)
     d = centred(values)
+    lags = F.when(n > 0, F.sequence(F.lit(0), F.greatest(max_lag, F.lit(0)))).otherwise(F.array().cast("array<int>"))
     return F.transform(
-        F.sequence(F.lit(0), max_lag),
+        lags,
         lambda k: array_sum(F.zip_with(F.slice(d, k + 1, n - k), F.slice(d, 1, n - k), lambda a, b: a * b)) / n,
     )
 
@@ -50,7 +52,7 @@ def with_acf(packed: DataFrame, max_lag: int = 20) -> DataFrame:
     cov = materialized(
         packed.withColumn("_acov", autocovariances(F.col(VALUES), F.least(F.lit(max_lag), n - 1))), keys
     )
-    c0 = F.array_repeat(F.element_at(F.col("_acov"), 1), F.size("_acov"))
+    c0 = F.array_repeat(F.get("_acov", 0), F.size("_acov"))
     acf = F.zip_with(
         F.col("_acov"), c0,
         lambda c, z: F.when(z != 0, c / z),
@@ -75,10 +77,11 @@ def acf(packed: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, max_lag: int = 20) -
     return rows.select(*spec.keys, F.col("Lag").cast("int"), "ACF", band.alias("Band"))
 
 
-def durbin_levinson(r: Column, max_lag: Column) -> Column:
+def durbin_levinson(r: Column, max_lag: Column, result: str = "out") -> Column:
     """Partial autocorrelations φ_kk, k = 1 … max_lag, from autocorrelations ``r`` (r[1] = lag 0).
 
     Folds the Durbin-Levinson recursion over the lags; a zero denominator gives NULL.
+    With ``result="phi"``: the autoregression's coefficients at ``max_lag`` instead.
     """
     init = F.struct(F.array().cast("array<double>").alias("phi"), F.array().cast("array<double>").alias("out"))
 
@@ -93,7 +96,7 @@ def durbin_levinson(r: Column, max_lag: Column) -> Column:
         )
         return F.struct(new_phi.alias("phi"), F.concat(acc["out"], F.array(kk)).alias("out"))
 
-    return F.aggregate(F.sequence(F.lit(1), max_lag), init, step, lambda acc: acc["out"])
+    return F.aggregate(F.sequence(F.lit(1), max_lag), init, step, lambda acc: acc[result])
 
 
 def pacf(packed: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, max_lag: int = 20) -> DataFrame:
@@ -101,7 +104,7 @@ def pacf(packed: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, max_lag: int = 20)
     n = F.size(VALUES)
     k = F.least(F.lit(max_lag), F.floor(n / 2).cast("int") - 1)
     with_r = with_acf(packed, max_lag).withColumn("_k", k)
-    valid = F.element_at(F.col("acf"), 2).isNotNull()
+    valid = F.get("acf", 1).isNotNull()
     pac = F.when(
         F.col("_k") >= 1,
         F.when(valid, durbin_levinson(F.col("acf"), F.col("_k"))).otherwise(
@@ -280,7 +283,7 @@ def random_walk_screen(packed: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, max_l
     corr = with_acf(stacked, max_lag)
     n = F.size(VALUES)
     k = F.least(F.lit(max_lag), F.floor(n / 2).cast("int") - 1)
-    valid = F.element_at(F.col("acf"), 2).isNotNull()
+    valid = F.get("acf", 1).isNotNull()
     corr = corr.withColumn(
         "PACF", F.when((k >= 1) & valid, durbin_levinson(F.col("acf"), k))
     ).select(*keys, "Stage", F.col("acf").alias("ACF"), "PACF")

@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.operators.calendar import months_after
+from ledgerline.operators.diagnostics import durbin_levinson, with_acf
 from ledgerline.operators.prepare import FIRST, VALUES
 from ledgerline.operators.series_jobs import spread_rows
-from ledgerline.operators.windows import array_mean
+from ledgerline.operators.windows import array_mean, array_sum
 from ledgerline.session import ensure_importable, model_partitions
 from ledgerline.spec import DEFAULT_SPEC, SeriesSpec
 
@@ -98,6 +99,89 @@ class LastValueModel:
         return _explode_horizon(request, spec, last, self.name)
 
 
+def _explode_path(request: DataFrame, spec: SeriesSpec, path: Column, name: str) -> DataFrame:
+    """One row per requested month from an array of values, the first one for the month after the
+    history. ``path`` may use ``_ahead``: how many months after the history the request ends."""
+    gap = F.months_between("start_month", F.add_months(FIRST, F.size(VALUES))).cast("int")
+    given = request.withColumn("_gap", gap).withColumn("_ahead", F.greatest(F.col("_gap") + F.col("months"), F.lit(0)))
+    rows = given.withColumn("_path", path).select(
+        *spec.keys, "_gap", "_path", F.posexplode(months_after(F.col("start_month"), F.col("months"))).alias("_i", spec.time)
+    )
+    value = F.get("_path", F.col("_gap") + F.col("_i"))
+    status = F.when(value.isNull(), F.lit("failed")).otherwise(F.lit("ok"))
+    return rows.select(*spec.keys, spec.time, value.alias("ForecastSpend"), status.alias("Status"), F.lit(name).alias("Model"))
+
+
+def _steps() -> Column:
+    """1, 2, ... up to the last month wanted."""
+    return F.slice(F.sequence(F.lit(1), F.col("_ahead") + 1), 1, F.col("_ahead"))
+
+
+@dataclass(frozen=True)
+class SeasonalNaiveModel:
+    """The value of the same month in the last year of the history; needs a full period."""
+
+    name: str = "SeasonalNaive"
+    period: int = 12
+
+    def forecast(self, request: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+        start = F.size(VALUES) - self.period
+        path = F.transform(_steps(), lambda h: F.get(VALUES, start + (h - 1) % self.period))
+        return _explode_path(request, spec, F.when(start >= 0, path), self.name)
+
+
+@dataclass(frozen=True)
+class DriftModel:
+    """A straight line through the first and last value of the history; needs two values."""
+
+    name: str = "Drift"
+
+    def forecast(self, request: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+        last = F.get(VALUES, F.size(VALUES) - 1)
+        slope = F.try_divide(last - F.get(VALUES, F.lit(0)), F.size(VALUES) - 1)
+        return _explode_path(request, spec, F.transform(_steps(), lambda h: last + h * slope), self.name)
+
+
+@dataclass(frozen=True)
+class SmoothingModel:
+    """Simple exponential smoothing: every value moves the level by ``alpha`` of its distance."""
+
+    name: str = "Smoothing"
+    alpha: float = 0.3
+
+    def forecast(self, request: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+        level = F.aggregate(VALUES, F.get(VALUES, F.lit(0)), lambda acc, x: acc + self.alpha * (x - acc))
+        return _explode_horizon(request, spec, level, self.name)
+
+
+@dataclass(frozen=True)
+class AutoregressiveModel:
+    """Autoregression of the deviations from the mean, by the Yule-Walker equations.
+
+    Its order is ``order``, or a quarter of the history where that is less. A constant history goes on
+    as it is.
+    """
+
+    name: str = "Autoregressive"
+    order: int = 12
+
+    def forecast(self, request: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+        n = F.size(VALUES)
+        p = F.least(F.lit(self.order), F.floor(n / 4).cast("int"))
+        fitted = with_acf(request, self.order).withColumn("_mean", array_mean(F.col(VALUES)))
+        usable = (p >= 1) & F.get("acf", 1).isNotNull()
+        phi = F.when(usable, durbin_levinson(F.col("acf"), p, "phi")).otherwise(F.array().cast("array<double>"))
+        fitted = fitted.withColumn("_phi", phi)
+        recent = F.transform(F.slice(F.reverse(VALUES), 1, F.size("_phi")), lambda x: x - F.col("_mean"))
+
+        def step(past: Column, _: Column) -> Column:
+            # The newest deviation comes first.
+            return F.concat(F.array(array_sum(F.zip_with("_phi", F.slice(past, 1, F.size("_phi")), lambda a, b: a * b))), past)
+
+        path = F.slice(F.aggregate(_steps(), recent, step), 1, F.col("_ahead"))
+        return _explode_path(fitted, spec, F.transform(F.reverse(path), lambda x: x + F.col("_mean")), self.name)
+
+
 def add_months_date(d: _dt.date, n: int) -> _dt.date:
     idx = d.year * 12 + d.month - 1 + n
     return _dt.date(idx // 12, idx % 12 + 1, 1)
@@ -162,12 +246,3 @@ class CustomModel:
         cols = [*keys, FIRST, VALUES, "start_month", "months"]
         spread = spread_rows(request.select(*cols), n, keys)
         return spread.mapInPandas(run, schema).withColumn("Model", F.lit(self.name))
-
-
-def run_models(models: list, request: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
-    """Long forecasts of several models, stacked."""
-    out = None
-    for m in models:
-        f = m.forecast(request, spec).select(*spec.keys, spec.time, "ForecastSpend", "Status", "Model")
-        out = f if out is None else out.unionByName(f)
-    return out

@@ -1,8 +1,6 @@
-"""ARIMA-family forecasting jobs over every series of the monthly panel.
+"""Additive trend, season and holiday forecasts over every series of the monthly panel.
 
-Orders come from the stored tuning history where a usable row exists, else the
-model's defaults. Forecasts cover the 26 months after the table's last month
-unless another start or length is asked for.
+Forecasts cover the 26 months after the table's last month unless another length is asked for.
 """
 
 from __future__ import annotations
@@ -10,9 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import arima_jobs as AJ
-from ledgerline.operators import diagnostics as D
 from ledgerline.operators import prepare as P
+from ledgerline.operators.additive_jobs import additive_forecast, additive_scores, best_scales, with_holidays
 from ledgerline.operators.models import forecast_request
 from ledgerline.sources.tables import read_table
 from ledgerline.spec import DEFAULT_SPEC
@@ -31,126 +28,22 @@ def _inputs(spark: SparkSession, root: str):
 
 def _request(spark, root, months=HORIZON):
     ts, packed, start = _inputs(spark, root)
-    return forecast_request(packed, start, months)
-
-
-def _tuned(spark, root):
-    return read_table(spark, root, "tuned_parameters")
-
-
-def run_sarima_forecast(spark: SparkSession, root: str, months: int = HORIZON) -> DataFrame:
-    """SARIMA per series at its stored orders, else (2,2,3)(0,1,2,12), for the next ``months`` months."""
-    req = AJ.with_stored_orders(_request(spark, root, months), _tuned(spark, root), "SARIMA", AJ.DEFAULT_SARIMA)
-    return AJ.arima_forecast(req, SPEC, "SARIMA")
-
-
-def run_arima_forecast(spark: SparkSession, root: str, months: int = HORIZON) -> DataFrame:
-    """ARIMA per series at its stored orders, else (2,2,3), for the next ``months`` months."""
-    req = AJ.with_stored_orders(
-        _request(spark, root, months), _tuned(spark, root), "ARIMA", AJ.DEFAULT_ARIMA, seasonal=False
-    )
-    return AJ.arima_forecast(req, SPEC, "ARIMA")
-
-
-def run_arma_forecast(spark: SparkSession, root: str, months: int = HORIZON) -> DataFrame:
-    """ARMA(3,0,2) per series (no differencing) for the next ``months`` months."""
-    req = AJ.with_default_orders(_request(spark, root, months), AJ.DEFAULT_ARMA)
-    return AJ.arima_forecast(req, SPEC, "ARMA")
-
-
-def differencing_orders(packed: DataFrame, seasonal: bool = True) -> DataFrame:
-    """Per series ``d`` (first differences) and ``sd`` (lag-12 rounds) until the Dickey-Fuller test passes."""
-    d = D.integration_order_job(packed, SPEC).select(*KEYS, "d")
-    if not seasonal:
-        return d.withColumn("sd", F.lit(0))
-    sd = D.integration_order_job(packed, SPEC, seasonal=True).select(*KEYS, "sd")
-    return d.join(sd, KEYS)
-
-
-def run_aic_grid(spark: SparkSession, root: str, max_order: int = 3) -> DataFrame:
-    """AIC of every ARIMA candidate with p and q in 0..3 at each series' own ``d``; failed fits left out."""
-    _, packed, _ = _inputs(spark, root)
-    orders = differencing_orders(packed, seasonal=False)
-    return AJ.aic_grid(packed.join(orders, KEYS), SPEC, max_order, seasonal=False)
-
-
-def auto_arima(
-    spark: SparkSession, packed: DataFrame, request: DataFrame, max_order: int = 1, seasonal: bool = True,
-    model: str = "SARIMA",
-) -> DataFrame:
-    """Search per series: d and sd by test, the order grid by AIC, outliers dropped, lowest AIC kept;
-    then forecast the request with those orders. The chosen orders are checkpointed once, as they
-    feed both the forecast and any report of them."""
-    orders = differencing_orders(packed, seasonal)
-    grid = AJ.aic_grid(packed.join(orders, KEYS), SPEC, max_order, seasonal=seasonal)
-    chosen = AJ.choose_orders(grid, SPEC).checkpoint()
-    req = request.join(chosen.drop("AIC"), KEYS, "left")
-    fallback = AJ.DEFAULT_SARIMA if seasonal else AJ.DEFAULT_ARIMA
-    for c in AJ.ORDER_COLUMNS:
-        req = req.withColumn(c, F.coalesce(F.col(c), F.lit(int(getattr(fallback, c)))))
-    return AJ.arima_forecast(req, SPEC, model)
-
-
-def run_auto_arima_forecast(spark: SparkSession, root: str, months: int = HORIZON, max_order: int = 1) -> DataFrame:
-    """Searched SARIMA per series (orders 0..``max_order``, period 12) for the next ``months`` months."""
-    ts, packed, start = _inputs(spark, root)
-    return auto_arima(spark, packed, forecast_request(packed, start, months), max_order)
-
-
-def run_fit_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Coefficients, standard errors, log-likelihood and information criteria of each series' SARIMA fit."""
-    _, packed, _ = _inputs(spark, root)
-    req = AJ.with_stored_orders(packed, _tuned(spark, root), "SARIMA", AJ.DEFAULT_SARIMA)
-    return AJ.fit_summary(req, SPEC, "SARIMA")
-
-
-def run_residual_diagnostics(spark: SparkSession, root: str) -> DataFrame:
-    """One-step residuals of each series' SARIMA fit with standardised values, bins and quantile points."""
-    _, packed, _ = _inputs(spark, root)
-    req = AJ.with_stored_orders(packed, _tuned(spark, root), "SARIMA", AJ.DEFAULT_SARIMA)
-    return AJ.residual_diagnostics(req, SPEC)
-
-
-def run_rolling_arma_forecast(spark: SparkSession, root: str, p: int = 1, q: int = 1, window: int = 2) -> DataFrame:
-    """Rolling-origin ARMA(1,1) over each series' holdout: refit before every block of two months."""
-    _, packed, _ = _inputs(spark, root)
-    return AJ.rolling_arma_forecast(packed, SPEC, p, q, 0.9, window)
-
-
-
-
-# ---------------------------------------------------------------- additive model
-
-def _calendar(spark: SparkSession, root: str) -> list:
-    from ledgerline.operators.additive_jobs import holiday_calendar
-
-    return holiday_calendar(read_table(spark, root, "uk_holidays"))
+    return with_holidays(forecast_request(packed, start, months), read_table(spark, root, "uk_holidays"), SPEC)
 
 
 def run_additive_forecast(spark: SparkSession, root: str, months: int = HORIZON) -> DataFrame:
     """Additive forecast per series at the default prior scales (0.05, 10) with bank holidays."""
-    from ledgerline.operators.additive_jobs import additive_forecast
-
-    return additive_forecast(_request(spark, root, months), _calendar(spark, root), SPEC)
+    return additive_forecast(_request(spark, root, months), SPEC)
 
 
 def run_additive_components(spark: SparkSession, root: str, months: int = HORIZON) -> DataFrame:
     """The additive forecast's trend, yearly and holiday parts with 80% bounds per series and month."""
-    from ledgerline.operators.additive_jobs import additive_forecast
-
-    return additive_forecast(_request(spark, root, months), _calendar(spark, root), SPEC, with_components=True)
-
-
-def auto_additive(spark: SparkSession, packed: DataFrame, request: DataFrame, calendar: list) -> DataFrame:
-    """Tune the prior scales per series by in-sample MAPE, then forecast the request with the best pair."""
-    from ledgerline.operators.additive_jobs import additive_forecast, additive_scores, best_scales
+    return additive_forecast(_request(spark, root, months), SPEC, with_components=True)
 
-    chosen = best_scales(additive_scores(packed, calendar, SPEC), SPEC).checkpoint()
-    req = request.join(chosen.drop("MAPE"), KEYS, "left")
-    return additive_forecast(req, calendar, SPEC)
 
 
 def run_auto_additive_forecast(spark: SparkSession, root: str, months: int = HORIZON) -> DataFrame:
     """Additive forecast per series with the 4 × 4 prior-scale pair of lowest in-sample MAPE."""
-    _, packed, start = _inputs(spark, root)
-    return auto_additive(spark, packed, forecast_request(packed, start, months), _calendar(spark, root))
+    request = _request(spark, root, months).checkpoint()
+    chosen = best_scales(additive_scores(request, SPEC), SPEC).checkpoint()
+    return additive_forecast(request.join(chosen.drop("MAPE"), KEYS, "left"), SPEC)

@@ -1,29 +1,20 @@
-"""End-to-end forecasting jobs: model comparison, the production run, best forecast to an end date,
-the holdout scorecard, the rolling backtest and resumable tuning.
+"""End-to-end forecasting jobs: model comparison and the forecast of whichever model backtests best.
 
-Shape of every job: build the monthly panel once (checkpointed, as several
-branches read it), complete a parameter table (stored rows reused, missing
-ones tuned on the training rows), backtest every model on a 90/10 split per
-series, then refit on all history and merge the forecasts. Every step keeps
+The monthly panel is built once (checkpointed, as several branches read it), every model is backtested
+on a 90/10 split per series, then run on all history, and the forecasts are merged. Every step keeps
 one row per series (or series and month) and runs distributed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import arima_jobs as AJ
-from ledgerline.operators import diagnostics as D
 from ledgerline.operators import metrics as M
 from ledgerline.operators import prepare as P
 from ledgerline.operators import selection as S
 from ledgerline.operators import windows as W
-from ledgerline.operators.additive_jobs import holiday_calendar
-from ledgerline.operators.model_specs import AdditiveModel, ArimaFamilyModel, production_models
-from ledgerline.operators.models import LastValueModel, MeanModel, forecast_request
-from ledgerline.operators.tuning import PARAMETER_COLUMNS, latest_usable_parameters
-from ledgerline.session import scratch_path
+from ledgerline.operators.models import AutoregressiveModel, DriftModel, LastValueModel, MeanModel, SeasonalNaiveModel, SmoothingModel, forecast_request
 from ledgerline.sources.tables import read_table
 from ledgerline.spec import DEFAULT_AS_OF, DEFAULT_SPEC, SeriesSpec
 
@@ -33,44 +24,23 @@ RATIO = 0.9
 HORIZON = 26
 
 
-def _forecast(model, request: DataFrame, params: DataFrame | None, spec: SeriesSpec) -> DataFrame:
-    if hasattr(model, "tune"):
-        return model.forecast(request, params, spec)
+def _forecast(model, request: DataFrame, spec: SeriesSpec) -> DataFrame:
     return model.forecast(request, spec).select(*spec.keys, spec.time, "ForecastSpend", "Status", "Model")
 
 
-def complete_parameters(
-    training: DataFrame, stored: DataFrame | None, models: list, spec: SeriesSpec = DEFAULT_SPEC
-) -> DataFrame:
-    """Parameter table for every series and tunable model: stored rows reused (``Source`` 'stored'),
-    the rest tuned on ``training`` (``Source`` 'tuned'). Checkpointed, as both the backtest and the
-    final fit read it, and a rerun after a stop finds the stored part again."""
-    keys = list(spec.keys)
-    parts = []
-    for m in models:
-        if not hasattr(m, "tune"):
-            continue
-        mine = None
-        todo = training
-        if stored is not None:
-            mine = stored.where(F.col("Model") == F.lit(m.name)).select(*keys, "Model", *PARAMETER_COLUMNS)
-            todo = training.join(mine.select(*keys), keys, "left_anti")
-            parts.append(mine.withColumn("Source", F.lit("stored")))
-        parts.append(m.tune(todo, spec).withColumn("Source", F.lit("tuned")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.checkpoint()
+def all_models() -> list:
+    """Every model that runs on Spark expressions, in the order that breaks ties."""
+    return [MeanModel(), LastValueModel(), SeasonalNaiveModel(), DriftModel(), SmoothingModel(), AutoregressiveModel()]
 
 
 def backtest(
-    packed: DataFrame, models: list, params: DataFrame | None, spec: SeriesSpec = DEFAULT_SPEC, ratio: float = RATIO
+    packed: DataFrame, models: list, spec: SeriesSpec = DEFAULT_SPEC, ratio: float = RATIO
 ) -> tuple[DataFrame, DataFrame]:
     """Holdout rows with each model's forecast, error fraction and MAPE, and the suggestion per series."""
     request = W.training_request(packed, ratio)
     forecasts = None
     for m in models:
-        f = _forecast(m, request, params, spec)
+        f = _forecast(m, request, spec)
         forecasts = f if forecasts is None else forecasts.unionByName(f)
     aligned = M.align_holdout(W.holdout_rows(packed, spec, ratio), forecasts, spec)
     aligned = aligned.withColumn("ErrorFraction", M.error_fraction(F.col("Forecast"), F.col(spec.value)))
@@ -100,19 +70,19 @@ def comparison_table(aligned: DataFrame, suggestions: DataFrame, names: list[str
 def run_compare_models(spark: SparkSession, root: str) -> DataFrame:
     """Holdout comparison at 0.9 of the mean and last-value models over the monthly panel."""
     packed = P.packed_panel(read_table(spark, root, "transformed_spend"), SPEC)
-    models = [MeanModel("Mean"), LastValueModel("Last")]
-    aligned, suggestions = backtest(packed, models, None, SPEC)
+    models = all_models()
+    aligned, suggestions = backtest(packed, models, SPEC)
     return comparison_table(aligned, suggestions, [m.name for m in models], SPEC)
 
 
 def final_forecasts(
-    packed: DataFrame, request: DataFrame, models: list, params: DataFrame, suggestions: DataFrame,
+    packed: DataFrame, request: DataFrame, models: list, suggestions: DataFrame,
     spec: SeriesSpec = DEFAULT_SPEC, out: str = "Suggested Forecast",
 ) -> DataFrame:
     """Refit every model on all history, merge one column per model, attach the suggested value."""
     long = None
     for m in models:
-        f = _forecast(m, request, params, spec)
+        f = _forecast(m, request, spec)
         long = f if long is None else long.unionByName(f)
     names = [m.name for m in models]
     wide = S.combine_forecasts(long, names, spec)
@@ -120,25 +90,6 @@ def final_forecasts(
     return merged.join(suggestions.select(*spec.keys, "MAPE of Suggested Model"), list(spec.keys), "left")
 
 
-def training_part(packed: DataFrame, ratio: float = RATIO) -> DataFrame:
-    """Packed series cut to their training rows."""
-    return packed.withColumn(P.VALUES, F.slice(F.col(P.VALUES), 1, W.train_count(F.size(P.VALUES), ratio)))
-
-
-def run_forecast_all_models(spark: SparkSession, root: str, months: int = HORIZON) -> DataFrame:
-    """Production run over the watchlist's series: backtest SARIMA, ARIMA and the additive model at 0.9
-    (stored parameters reused, missing ones tuned on the training rows), refit each on all history,
-    forecast ``months`` months after the last month and attach the suggested model's value."""
-    ts = read_table(spark, root, "transformed_spend")
-    wl = read_table(spark, root, "series_watchlist")
-    kept = P.restrict_to_series(ts, wl.select(*KEYS), SPEC.keys)
-    packed = P.pack_series(P.monthly_totals(kept, SPEC), SPEC, P.table_last_month(kept, SPEC.time)).checkpoint()
-    models = production_models(holiday_calendar(read_table(spark, root, "uk_holidays")))
-    stored = latest_usable_parameters(read_table(spark, root, "tuned_parameters"), SPEC)
-    params = complete_parameters(training_part(packed), stored, models, SPEC)
-    _, suggestions = backtest(packed, models, params, SPEC)
-    request = forecast_request(packed, F.add_months(P.table_last_month(kept, SPEC.time), 1), months)
-    return final_forecasts(packed, request, models, params, suggestions, SPEC)
 
 
 def star_panel(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -153,137 +104,16 @@ def star_panel(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> Da
     return P.materialized(packed, KEYS).checkpoint()
 
 
-def exploration_models(spark: SparkSession, root: str) -> list:
-    """ARIMA, SARIMA and the additive model, in the order that breaks ties in exploration."""
-    cal = holiday_calendar(read_table(spark, root, "uk_holidays"))
-    return [
-        ArimaFamilyModel("ARIMA", False, 3, AJ.DEFAULT_ARIMA),
-        ArimaFamilyModel("SARIMA", True, 1, AJ.DEFAULT_SARIMA),
-        AdditiveModel(cal, "Prophet"),
-    ]
-
-
-def run_best_forecast_until(spark: SparkSession, root: str, end: str | None = None) -> DataFrame:
-    """Per active series: backtest the models, then forecast from the month after its history to
-    ``end`` (default two years on) with every model, and report the winner's value as ``Forecast``."""
-    packed = star_panel(spark, root)
-    models = exploration_models(spark, root)
-    params = complete_parameters(training_part(packed), None, models, SPEC)
-    _, suggestions = backtest(packed, models, params, SPEC)
-    after = F.add_months(F.col(P.FIRST), F.size(P.VALUES))
-    if end is None:
-        months = F.lit(24)
-    else:
-        months = P.month_index(F.trunc(F.lit(end).cast("date"), "month"), after) + 1
-    request = packed.withColumn("start_month", after).withColumn("months", F.greatest(months, F.lit(0)))
-    return final_forecasts(packed, request, models, params, suggestions, SPEC, out="Forecast")
-
-
-def run_holdout_scorecard(spark: SparkSession, root: str) -> DataFrame:
-    """Per active series and model on a 90/10 split: MAPE (percent) and MAE of the previous-month
-    baseline, ARIMA, SARIMA and the additive model, with a Ljung-Box white-noise verdict on the
-    training residuals of the ARIMA-family fits."""
-    packed = star_panel(spark, root)
-    models = exploration_models(spark, root)
-    train = training_part(packed)
-    params = complete_parameters(train, None, models, SPEC)
-    aligned, _ = backtest(packed, models, params, SPEC)
-    prev = W.previous_month_forecast(packed, SPEC, RATIO).withColumn("Model", F.lit("PreviousMonth"))
-    rows = aligned.select(*KEYS, SPEC.time, SPEC.value, "Forecast", "Model").unionByName(prev)
-    scores = M.error_metrics(rows, SPEC, by=("Model",))
-    verdicts = None
-    for m in models:
-        if not hasattr(m, "seasonal"):
-            continue
-        mine = params.where(F.col("Model") == F.lit(m.name)).select(*KEYS, *AJ.ORDER_COLUMNS)
-        req = train.join(mine, KEYS)
-        res = AJ.residual_diagnostics(req, SPEC)
-        res_packed = res.groupBy(*KEYS).agg(
-            F.min(SPEC.time).alias(P.FIRST),
-            F.transform(F.array_sort(F.collect_list(F.struct(F.col(SPEC.time), F.col("Residual")))),
-                        lambda x: x["Residual"]).alias(P.VALUES),
-        )
-        lb = D.ljung_box(res_packed, SPEC).groupBy(*KEYS).agg(F.bool_and("WhiteNoise").alias("WhiteNoise"))
-        lb = lb.withColumn("Model", F.lit(m.name))
-        verdicts = lb if verdicts is None else verdicts.unionByName(lb)
-    return scores.join(verdicts, [*KEYS, "Model"], "left").select(
-        *KEYS, "Model", "N", "MAPE", "MAE", "WhiteNoise"
-    )
 
 
-def run_rolling_backtest(spark: SparkSession, root: str) -> DataFrame:
-    """For active series whose levels fail the Dickey-Fuller test: difference once, pick ARMA orders by
-    AIC on the training differences, run rolling mean, last-value and ARMA forecasts with window
-    max(p, 1), and score differences (MSE, MAE) and rebuilt levels (MAE, MAPE)."""
-    packed = star_panel(spark, root)
-    adf = D.adf_job(packed, SPEC).where(~F.coalesce(F.col("Stationary"), F.lit(True))).select(*KEYS)
-    levels = packed.join(adf, KEYS, "left_semi")
-    diffs = levels.select(
-        *KEYS, F.add_months(F.col(P.FIRST), 1).alias(P.FIRST),
-        W.lag_difference(F.col(P.VALUES), 1).alias(P.VALUES),
-        W.train_count(F.size(P.VALUES) - 1, RATIO).alias("_t"),
-        F.element_at(F.col(P.VALUES), W.train_count(F.size(P.VALUES) - 1, RATIO) + 1).alias("Anchor"),
-    )
-    diffs = P.materialized(diffs, KEYS)
-    train = diffs.select(*KEYS, F.slice(F.col(P.VALUES), 1, F.col("_t")).alias(P.VALUES)).withColumn(
-        "d", F.lit(0)).withColumn("sd", F.lit(0))
-    grid = AJ.aic_grid(train, SPEC, 3, seasonal=False)
-    chosen = AJ.choose_orders(grid, SPEC).select(*KEYS, "p", "q").checkpoint()
-    with_orders = diffs.join(chosen, KEYS)
-    window = F.greatest(F.col("p"), F.lit(1))
-    base = with_orders.select(*KEYS, P.FIRST, P.VALUES, "p", "q", "Anchor")
-    long = P.unpack_series(base, SPEC, keep=("p", "Anchor", P.VALUES)).withColumn(
-        "_t", W.train_count(F.col(P.N), RATIO)
-    )
-    long = long.where(F.col(P.IDX) >= F.col("_t"))
-    origin = F.col("_t") + F.floor((F.col(P.IDX) - F.col("_t")) / window).cast("int") * window
-    hist = F.slice(F.col(P.VALUES), 1, origin)
-    mean_fc = long.select(*KEYS, SPEC.time, SPEC.value, "Anchor",
-                          F.when(origin > 0, W.array_mean(hist)).alias("Forecast"),
-                          F.lit("RollingMean").alias("Method"))
-    last_fc = long.select(*KEYS, SPEC.time, SPEC.value, "Anchor",
-                          F.when(origin > 0, F.get(F.col(P.VALUES), origin - 1)).alias("Forecast"),
-                          F.lit("RollingLast").alias("Method"))
-    arma = AJ.rolling_arma_forecast(with_orders.select(*KEYS, P.FIRST, P.VALUES, "p", "q"), SPEC, ratio=RATIO)
-    arma = arma.join(base.select(*KEYS, "Anchor"), KEYS).select(
-        *KEYS, SPEC.time, SPEC.value, "Anchor", "Forecast", F.lit("RollingARMA").alias("Method"))
-    parts = mean_fc.unionByName(last_fc).unionByName(arma)
-    w = Window.partitionBy(*KEYS, "Method").orderBy(SPEC.time).rowsBetween(Window.unboundedPreceding, 0)
-    parts = parts.withColumn("LevelForecast", F.col("Anchor") + F.sum("Forecast").over(w))
-    parts = parts.withColumn("Level", F.col("Anchor") + F.sum(SPEC.value).over(w))
-    e = F.col("Forecast") - F.col(SPEC.value)
-    le = F.col("LevelForecast") - F.col("Level")
-    return parts.groupBy(*KEYS, "Method").agg(
-        F.count(F.lit(1)).cast("int").alias("N"),
-        F.avg(e * e).alias("DiffMSE"),
-        F.avg(F.abs(e)).alias("DiffMAE"),
-        F.avg(F.abs(le)).alias("LevelMAE"),
-        (F.lit(100.0) * F.avg(M.scaled_abs_error(F.col("LevelForecast"), F.col("Level")))).alias("LevelMAPE"),
-    )
 
 
-def run_resume_tuning_after_stop(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Tune only the series and models without usable stored parameters, write the completed parameter
-    table (so a later run reuses it) and a JSON report per series and model, and return the table."""
-    packed = P.packed_panel(read_table(spark, root, "transformed_spend"), SPEC).checkpoint()
-    models = production_models(holiday_calendar(read_table(spark, root, "uk_holidays")))
-    stored = latest_usable_parameters(read_table(spark, root, "tuned_parameters"), SPEC)
-    params = complete_parameters(packed, stored, models, SPEC)
-    target = output or scratch_path(spark, "parameters")
-    params.write.mode("overwrite").parquet(f"{target}/table")
-    report = params.select(
-        *KEYS, "Model", F.to_json(F.struct(*PARAMETER_COLUMNS, "Source")).alias("Parameters")
-    )
-    report.write.mode("overwrite").json(f"{target}/report")
-    out = spark.read.parquet(f"{target}/table")
-    return out.select(*KEYS, "Model", *PARAMETER_COLUMNS, "Source")
-
 
 def run_best_baseline_forecast(spark: SparkSession, root: str, months: int = HORIZON) -> DataFrame:
-    """For each active category and sector, the next ``months`` months from whichever of the mean and
-    last-value baselines backtests best on a 90/10 split: the whole production shape with cheap models."""
+    """For each active category and sector, the next ``months`` months from whichever
+    model backtests best on a 90/10 split."""
     packed = star_panel(spark, root)
-    models = [MeanModel("Mean"), LastValueModel("Last")]
-    _, suggestions = backtest(packed, models, None, SPEC)
+    models = all_models()
+    _, suggestions = backtest(packed, models, SPEC)
     request = forecast_request(packed, F.add_months(F.col(P.FIRST), F.size(P.VALUES)), months)
-    return final_forecasts(packed, request, models, None, suggestions, SPEC)
+    return final_forecasts(packed, request, models, suggestions, SPEC)

@@ -7,94 +7,10 @@ import pytest
 
 from ledgerline.functions import additive as AD
 from ledgerline.functions import adf as ADF
-from ledgerline.functions import arima as AR
 from ledgerline.functions import stl as STL
 from ledgerline.functions.stats import chi2_sf, normal_ppf
 
 
-def test_random_walk_model_repeats_last_value():
-    rng = np.random.default_rng(3)
-    y = np.cumsum(rng.normal(size=80))
-    fit = AR.fit_many([y], AR.Orders(0, 1, 0))[0]
-    assert fit.status == "ok"
-    assert fit.sigma2 == pytest.approx(np.mean(np.diff(y) ** 2))
-    assert np.allclose(AR.predict(y, fit, np.array([80, 81, 90])), y[-1])
-    # With no coefficients the likelihood is that of iid normal differences.
-    n = len(y) - 1
-    assert fit.loglik == pytest.approx(-0.5 * n * (math.log(2 * math.pi * fit.sigma2) + 1))
-
-
-def test_seasonal_difference_model_repeats_last_year():
-    rng = np.random.default_rng(4)
-    y = np.tile(rng.normal(size=12) * 10, 5) + np.arange(60) * 0.0
-    y = y + rng.normal(size=60) * 0.01
-    fit = AR.fit_many([y], AR.Orders(0, 0, 0, 0, 1, 0, 12))[0]
-    assert np.allclose(AR.predict(y, fit, np.arange(60, 72)), y[48:60])
-
-
-def test_filter_likelihood_equals_direct_gaussian_density():
-    rng = np.random.default_rng(5)
-    x = rng.normal(size=25)
-    phi, theta = 0.5, 0.3
-    ll, s2, _ = AR.kalman(np.array([[phi]]), np.array([[theta]]), x[None], np.ones((1, 25), bool), 2)
-    g0 = (1 + 2 * phi * theta + theta ** 2) / (1 - phi ** 2)
-    g1 = (1 + phi * theta) * (phi + theta) / (1 - phi ** 2)
-    gam = [g0, g1] + [g1 * phi ** (j - 1) for j in range(2, 25)]
-    cov = np.array([[gam[abs(i - j)] for j in range(25)] for i in range(25)]) * s2[0]
-    _, logdet = np.linalg.slogdet(cov)
-    direct = -0.5 * (25 * math.log(2 * math.pi) + logdet + x @ np.linalg.solve(cov, x))
-    assert ll[0] == pytest.approx(direct, rel=1e-9)
-
-
-def test_planted_ar_and_ma_coefficients_are_recovered():
-    rng = np.random.default_rng(6)
-    n = 600
-    e = rng.normal(size=n + 1)
-    ar = np.zeros(n)
-    for t in range(1, n):
-        ar[t] = 0.7 * ar[t - 1] + e[t]
-    ma = e[1:] + 0.5 * e[:-1]
-    fits = AR.fit_many([ar], AR.Orders(1, 0, 0)) + AR.fit_many([ma], AR.Orders(0, 0, 1))
-    assert fits[0].ar[0] == pytest.approx(0.7, abs=0.08)
-    assert fits[1].ma[0] == pytest.approx(0.5, abs=0.08)
-
-
-def test_short_series_gets_a_status_and_others_still_fit():
-    rng = np.random.default_rng(7)
-    good = np.cumsum(rng.normal(size=60))
-    fits = AR.fit_many([np.arange(6.0), good, np.zeros(40)], AR.Orders(2, 2, 3, 0, 1, 2, 12))
-    assert fits[0].status == "too_short"
-    assert fits[1].status == "ok"
-    assert fits[2].status == "constant"
-    assert np.isnan(AR.predict(np.arange(6.0), fits[0], np.arange(6, 18))).all()
-
-
-def test_seasonal_orders_without_a_period_are_rejected_per_series():
-    y = np.cumsum(np.random.default_rng(8).normal(size=60))
-    for orders in (AR.Orders(1, 1, 0, 1, 0, 0, 0), AR.Orders(0, 1, 0, 0, 1, 0, 1), AR.Orders(-1, 1, 0)):
-        assert not orders.valid
-        assert [f.status for f in AR.fit_many([y, y], orders)] == ["invalid_orders"] * 2
-    assert AR.Orders(1, 1, 0).valid and AR.Orders(0, 1, 1, 0, 1, 1, 12).valid
-
-
-def test_a_batch_that_raises_is_refitted_series_by_series(monkeypatch):
-    rng = np.random.default_rng(9)
-    good = [np.cumsum(rng.normal(size=50)) for _ in range(3)]
-    bad = good[1] * 1e6
-    real = AR._fit_batch
-
-    def fragile(ws, orders, maxiter):
-        if any(np.abs(w).max() > 1e5 for w in ws):
-            raise FloatingPointError("overflow")
-        return real(ws, orders, maxiter)
-
-    monkeypatch.setattr(AR, "_fit_batch", fragile)
-    fits = AR.fit_many([good[0], bad, good[2]], AR.Orders(1, 1, 0))
-    assert [f.status for f in fits] == ["ok", "failed", "ok"]
-    alone = AR.fit_many([good[0]], AR.Orders(1, 1, 0))[0]
-    assert fits[0].loglik == pytest.approx(alone.loglik, rel=1e-6)
-
-
 def test_adf_at_lag_zero_is_the_simple_regression():
     rng = np.random.default_rng(8)
     x = rng.normal(size=50)
@@ -159,21 +75,3 @@ def test_additive_model_recovers_trend_break_and_season():
     assert np.abs(fc - truth).mean() < 15.0
     lo, hi = AD.intervals(model, future, fc)
     assert (lo <= fc).all() and (fc <= hi).all()
-
-
-@pytest.mark.parametrize("orders", [AR.Orders(1, 0, 1), AR.Orders(2, 0, 3), AR.Orders(1, 0, 1, 1, 0, 1, 12),
-                                    AR.Orders(3, 0, 3, 3, 0, 3, 12), AR.Orders(0, 0, 2, 0, 0, 2, 12)])
-def test_fast_likelihood_equals_full_filter(orders):
-    rng = np.random.default_rng(14)
-    x = rng.normal(size=(3, orders.k)) * 0.8
-    pf, tf = AR.full_polynomials(*AR.split_params(x, orders), orders)
-    r = orders.state_dim
-    w = rng.normal(size=(3, 90))
-    mask = np.ones((3, 90), bool)
-    mask[1, :25] = False
-    w[1, :25] = 0.0
-    full, _, _ = AR.kalman(pf, tf, w, mask, r)
-    fast, _, _ = AR.loglik_fast(pf, tf, w, mask, r)
-    assert np.allclose(full, fast, rtol=1e-9, atol=1e-8)
-    phi, rr = AR._state_matrices(pf, tf, r)
-    assert np.allclose(AR.stationary_covariance(phi, rr)[:, :, 0], AR.stationary_first_column(pf, tf, r), atol=1e-8)

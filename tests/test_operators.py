@@ -10,22 +10,20 @@ from pyspark.sql import functions as F
 from ledgerline.operators import diagnostics as D
 from ledgerline.operators import prepare as P
 from ledgerline.operators import selection as S
-from ledgerline.operators import arima_jobs as AJ
+from ledgerline.operators import models as MO
+from ledgerline.operators.calendar import add_holiday_features
 from ledgerline.operators.models import CustomModel, MeanModel, forecast_request
+from ledgerline.plans import jobs
+from ledgerline.sources import csv as CSV
 from ledgerline.spec import SeriesSpec
 
-A, B = 1234.56, 1111.22
+# Made-up harbour and park budgets: three series with gaps, up to May.
 DETAIL = [
-    ("2013-04-01", "Culture, Media and Sport", "Corporate Solutions", "Document Management & Logistics", "MFD & Record Management", A),
-    ("2013-05-01", "Culture, Media and Sport", "Corporate Solutions", "Document Management & Logistics", "MFD & Record Management", B),
-    ("2013-11-01", "Culture, Media and Sport", "Corporate Solutions", "Document Management & Logistics", "MFD & Record Management", A),
-    ("2013-03-01", "Health", "People", "Professional Services", "Consultancy", A),
-    ("2013-04-01", "Health", "People", "Professional Services", "Consultancy", B),
-    ("2013-11-01", "Health", "People", "Professional Services", "Consultancy", A),
-    ("2013-07-01", "Health", "People", "Professional Services", "Consultancy", B),
-    ("2013-12-01", "Health", "People", "Professional Services", "Legal Services", A),
-    ("2014-02-01", "Health", "People", "Professional Services", "Legal Services", B),
-    ("2014-04-01", "Health", "People", "Professional Services", "Legal Services", A),
+    ("2019-01-01", "Harbour", "Estates", "Fuel", "Diesel", 10.0),
+    ("2019-03-01", "Harbour", "Estates", "Fuel", "Diesel", 12.5),
+    ("2019-02-01", "Harbour", "Estates", "Fuel", "Heating", 7.0),
+    ("2019-03-01", "Parks", "Grounds", "Tools", "Mowers", 3.0),
+    ("2019-05-01", "Parks", "Grounds", "Tools", "Mowers", 4.0),
 ]
 SCHEMA = "SpendMonth date, MarketSector string, Pillar string, Category string, SubCategory string, EvidencedSpend double"
 
@@ -35,58 +33,6 @@ def detail(spark, rows=DETAIL):
     return spark.createDataFrame(data, SCHEMA)
 
 
-@pytest.mark.parametrize("keys,rows,added", [((), 16, 6), (("MarketSector", "Category"), 27, 17),
-                                             (("MarketSector", "SubCategory"), 32, 22)])
-def test_fill_missing_months_counts(spark, keys, rows, added):
-    out = P.fill_missing_months(detail(spark), "SpendMonth", "EvidencedSpend", keys)
-    assert out.count() == rows
-    assert out.where(F.col("Pillar").isNull()).count() == added
-    assert out.columns == detail(spark).columns
-    assert out.agg(F.max("SpendMonth")).first()[0] == dt.date(2014, 4, 1)
-    # Idempotent: filling again adds nothing.
-    assert P.fill_missing_months(out, "SpendMonth", "EvidencedSpend", keys).count() == rows
-
-
-def test_fill_missing_months_null_keys_and_nan(spark):
-    rows = DETAIL + [("2013-05-01", None, "People", None, "Consultancy", float("nan")),
-                     ("2013-07-01", None, "People", None, "Consultancy", None)]
-    out = P.fill_missing_months(detail(spark, rows), "SpendMonth", "EvidencedSpend", ("MarketSector", "Category"))
-    nulls = out.where(F.col("MarketSector").isNull())
-    # NULL keys form one series of their own: May to April next year, two rows present.
-    assert nulls.count() == 12
-    assert nulls.where(F.isnan("EvidencedSpend") | F.col("EvidencedSpend").isNull()).count() == 0
-
-
-def test_active_series_order(spark):
-    cust = spark.createDataFrame(
-        [(1, "ABC", "Culture, Media and Sport"), (2, "DEF", "Education"), (3, "XYZ", "Health"),
-         (4, "PQJ", "Government Policy")], "CustomerKey long, CustomerName string, MarketSector string")
-    fw = spark.createDataFrame(
-        [("RM1234", "Live"), ("RM3456", "Expired - Data Still Received"), ("RM5678", "Expired"),
-         ("Z123456", "Some Other Status"), ("DFGH", None)], "FrameworkNumber string, Status string")
-    rows = [(1, "Digital Future", "RM1234", 3000), (2, "Digital Future", "RM1234", 2000),
-            (None, "Digital Future", "RM1234", 1000), (2, "Network Service", "RM3456", 2000),
-            (3, "Network Service", "RM3456", 1500), (1, "Construction", "RM5678", 3000),
-            (3, "Construction", "RM5678", 1500), (3, "Digital Future", "Z123456", 1500),
-            (4, "Digital Future", "Z123456", 1000), (None, "Construction", "DFGH", 1000)]
-    facts = spark.createDataFrame(
-        [(u, c, f, Decimal(a)) for u, c, f, a in rows],
-        "CustomerURN long, Category string, FrameworkNumber string, EvidencedSpend decimal(18,2)")
-    got = [(r.Category, r.MarketSector) for r in P.active_series(facts, fw, cust).orderBy("Rank").collect()]
-    assert got == [("Digital Future", "Culture, Media and Sport"), ("Digital Future", "Education"),
-                   ("Network Service", "Education"), ("Network Service", "Health"), ("Digital Future", "Unassigned")]
-
-
-def test_suggest_model_tie_goes_to_first_and_missing_scores_skip(spark):
-    mapes = spark.createDataFrame(
-        [("c", "s1", "A", 0.3), ("c", "s1", "B", 0.4), ("c", "s2", "A", 0.4), ("c", "s2", "B", 0.4),
-         ("c", "s3", "A", None), ("c", "s3", "B", 0.5), ("c", "s4", "A", None), ("c", "s4", "B", None)],
-        "Category string, MarketSector string, Model string, MAPE double")
-    got = {r.MarketSector: (r["Model Suggested"], r["MAPE of Suggested Model"])
-           for r in S.suggest_model(mapes, ["A", "B"]).collect()}
-    assert got == {"s1": ("A", 0.3), "s2": ("A", 0.4), "s3": ("B", 0.5), "s4": (None, None)}
-
-
 def _packed(spark, series):
     rows = [("c", k, dt.date(2020, 1, 1), [float(v) for v in vals]) for k, vals in series.items()]
     return spark.createDataFrame(rows, "Category string, MarketSector string, first_month date, values array<double>")
@@ -114,16 +60,6 @@ def test_pacf_and_ljung_box_match_brute_force(spark):
     assert not any(s in ("flat", "short") for s, _ in lb)
 
 
-def test_arima_job_isolates_a_short_series(spark):
-    rng = np.random.default_rng(13)
-    packed = _packed(spark, {"long": np.cumsum(rng.normal(size=48)) + 100, "tiny": [1.0, 2.0, 3.0]})
-    req = AJ.with_default_orders(forecast_request(packed, F.lit(dt.date(2024, 1, 1)), 12), AJ.DEFAULT_SARIMA)
-    out = {r.MarketSector: r for r in AJ.arima_forecast(req).collect()}
-    rows = AJ.arima_forecast(req).groupBy("MarketSector", "Status").count().collect()
-    assert {(r.MarketSector, r.Status, r["count"]) for r in rows} == {("long", "ok", 12), ("tiny", "too_short", 12)}
-    assert out["tiny"].ForecastSpend is None
-
-
 def test_custom_model_failures_stay_with_their_series(spark):
     packed = _packed(spark, {"ok": [1.0, 2.0, 3.0, 4.0], "bad": [1.0]})
 
@@ -137,25 +73,6 @@ def test_custom_model_failures_stay_with_their_series(spark):
     assert got == {("ok", "ok", 4.0), ("bad", "failed", None)}
 
 
-def test_mean_model_noise_stays_in_bounds_and_repeats(spark):
-    packed = _packed(spark, {"s": [1000.0, 2000.0, 3000.0, 4000.0]})
-    req = forecast_request(packed, F.lit(dt.date(2021, 1, 1)), 36)
-    for r in (0.15, 0.5):
-        vals = [x.ForecastSpend for x in MeanModel("Mean", r, seed=1).forecast(req).collect()]
-        again = [x.ForecastSpend for x in MeanModel("Mean", r, seed=1).forecast(req).collect()]
-        assert sorted(vals) == sorted(again)
-        assert all(2500 * (1 - r) <= v <= 2500 * (1 + r) for v in vals)
-        assert len(set(vals)) > 1
-
-
-def test_panel_results_do_not_depend_on_partitioning(spark):
-    df = detail(spark)
-    spec = SeriesSpec(("MarketSector", "SubCategory"))
-    a = sorted(P.monthly_panel(df, spec).collect())
-    b = sorted(P.monthly_panel(df.repartition(7), spec).collect())
-    assert a == b and len(a) == 32 - 0
-
-
 def test_packed_rows_are_spread_over_every_fitting_task(spark):
     from ledgerline.operators.series_jobs import spread_rows
 
@@ -170,28 +87,116 @@ def test_packed_rows_are_spread_over_every_fitting_task(spark):
     assert spread.count() == packed.count()
 
 
-def test_aic_grid_equals_fitting_each_series_and_candidate_alone(spark):
-    from ledgerline.functions import arima as AR
+@pytest.mark.parametrize(
+    "keys,added", [((), 1), (("MarketSector", "Category"), 3), (("MarketSector", "SubCategory"), 7)]
+)
+def test_each_series_gets_its_empty_months_up_to_the_last_month_of_the_table(spark, keys, added):
+    out = P.fill_missing_months(detail(spark), "SpendMonth", "EvidencedSpend", keys)
+    assert out.count() == len(DETAIL) + added
+    assert out.where("Pillar is null and EvidencedSpend = 0").count() == added
+    assert P.fill_missing_months(out, "SpendMonth", "EvidencedSpend", keys).count() == len(DETAIL) + added
+
+
+def test_missing_keys_form_a_series_and_missing_amounts_count_as_nothing(spark):
+    odd = [("2019-02-01", None, "Estates", None, "Other", float("nan")), ("2019-04-01", None, "Estates", None, "Other", None)]
+    out = P.fill_missing_months(detail(spark, DETAIL + odd), "SpendMonth", "EvidencedSpend", ("MarketSector", "Category"))
+    amounts = [r.EvidencedSpend for r in out.where("MarketSector is null").collect()]
+    assert len(amounts) == 4 and not any(a is None or np.isnan(a) for a in amounts)
+
 
-    rng = np.random.default_rng(21)
-    series = {f"c{i}": np.cumsum(rng.normal(size=40 + 7 * i)) + 50 for i in range(6)}
-    series["short"] = np.array([1.0, 2.0])
-    rows = [(k, "Sector", dt.date(2015, 1, 1), [float(x) for x in v], 1, 0) for k, v in series.items()]
-    packed = spark.createDataFrame(
-        rows, "Category string, MarketSector string, first_month date, values array<double>, d int, sd int"
+def test_panel_results_do_not_depend_on_partitioning(spark):
+    spec = SeriesSpec(("MarketSector", "SubCategory"))
+    one, many = (sorted(P.monthly_panel(df, spec).collect()) for df in (detail(spark), detail(spark).repartition(7)))
+    assert one == many and len(one) == 12
+
+
+def test_active_series_are_ordered_by_total_on_active_frameworks(spark):
+    customers = spark.createDataFrame([(11, "Quay", "Water"), (12, "Lane", "Roads")], "CustomerKey long, CustomerName string, MarketSector string")
+    frameworks = spark.createDataFrame([("F-1", "Live"), ("F-2", "Expired")], "FrameworkNumber string, Status string")
+    rows = [(11, "Paint", "F-1", 50), (12, "Paint", "F-1", 70), (None, "Cement", "F-1", 60), (12, "Cement", "F-2", 900), (11, "Sand", None, 80)]
+    facts = spark.createDataFrame(
+        [(u, c, f, Decimal(a)) for u, c, f, a in rows], "CustomerURN long, Category string, FrameworkNumber string, EvidencedSpend decimal(18,2)"
     )
-    got = {
-        (r["Category"], r["p"], r["q"]): r["AIC"]
-        for r in AJ.aic_grid(packed, max_order=1, seasonal=False, partitions=3).collect()
-    }
-    want = {}
-    for k, v in series.items():
-        for p in (0, 1):
-            for q in (0, 1):
-                fit = AR.fit_many([v], AR.Orders(p, 1, q))[0]
-                if fit.status == "ok":
-                    want[(k, p, q)] = fit.aic
-    assert set(got) == set(want)
-    assert not any(k == "short" for k, _, _ in got)
-    for key, aic in want.items():
-        assert got[key] == pytest.approx(aic, rel=1e-6, abs=1e-6)
+    got = [(r.Category, r.MarketSector) for r in P.active_series(facts, frameworks, customers).orderBy("Rank").collect()]
+    assert got == [("Paint", "Roads"), ("Cement", "Unassigned"), ("Paint", "Water")]
+
+
+def test_lowest_score_wins_ties_go_to_the_first_model_and_missing_scores_are_skipped(spark):
+    scores = {"low": (0.21, 0.17), "tie": (0.5, 0.5), "gap": (None, 0.9), "none": (None, None)}
+    rows = [("c", k, m, v) for k, pair in scores.items() for m, v in zip(("First", "Second"), pair, strict=True)]
+    table = spark.createDataFrame(rows, "Category string, MarketSector string, Model string, MAPE double")
+    got = {r.MarketSector: (r["Model Suggested"], r["MAPE of Suggested Model"]) for r in S.suggest_model(table, ["First", "Second"]).collect()}
+    assert got == {"low": ("Second", 0.17), "tie": ("First", 0.5), "gap": ("Second", 0.9), "none": (None, None)}
+
+
+def test_noise_around_the_mean_is_bounded_and_repeatable(spark):
+    req = forecast_request(_packed(spark, {"s": [40.0, 60.0]}), F.lit(dt.date(2020, 3, 1)), 24)
+    runs = [sorted(r.ForecastSpend for r in MeanModel("Mean", 0.2, seed=9).forecast(req).collect()) for _ in range(2)]
+    assert runs[0] == runs[1] and len(set(runs[0])) > 1
+    assert 40 <= runs[0][0] and runs[0][-1] <= 60
+
+
+def _path(model, packed, start, months):
+    rows = model.forecast(forecast_request(packed, F.lit(start), months)).orderBy("SpendMonth").collect()
+    return [r.ForecastSpend for r in rows]
+
+
+def test_expression_models_continue_closed_forms(spark):
+    season = [float(100 + i % 12) for i in range(30)]
+    packed = _packed(spark, {"season": season})
+    assert _path(MO.SeasonalNaiveModel(), packed, dt.date(2022, 7, 1), 14) == [100.0 + i % 12 for i in range(30, 44)]
+    # The request may start later than the month after the history.
+    assert _path(MO.SeasonalNaiveModel(), packed, dt.date(2022, 9, 1), 2) == [100.0 + 32 % 12, 100.0 + 33 % 12]
+    line = _packed(spark, {"line": [5.0, 7.0, 9.0]})
+    assert _path(MO.DriftModel(), line, dt.date(2020, 4, 1), 3) == [11.0, 13.0, 15.0]
+    assert _path(MO.SmoothingModel(alpha=0.5), line, dt.date(2020, 4, 1), 2) == [7.5, 7.5]
+    y = np.random.default_rng(3).normal(size=40).cumsum()
+    d = y - y.mean()
+    r = [float(d[k:] @ d[: 40 - k]) for k in range(3)]
+    phi = np.linalg.solve([[r[0], r[1]], [r[1], r[0]]], r[1:])
+    one = phi @ d[[-1, -2]]
+    want = [one + y.mean(), phi @ [one, d[-1]] + y.mean()]
+    assert _path(MO.AutoregressiveModel(order=2), _packed(spark, {"ar": y}), dt.date(2023, 5, 1), 2) == pytest.approx(want)
+
+
+def test_models_survive_short_and_constant_series(spark):
+    packed = _packed(spark, {"one": [2.0], "flat": [0.1] * 15})
+    req = forecast_request(packed, F.add_months("first_month", F.size("values")), 2)
+    for model in jobs.all_models():
+        rows = model.forecast(req).collect()
+        assert len(rows) == 4
+        assert all(r.ForecastSpend == pytest.approx(0.1) for r in rows if r.MarketSector == "flat"), model.name
+
+
+def test_a_failing_model_leaves_the_others_and_the_winner_is_attached(spark):
+    def broken(history, months):
+        raise ValueError("made to fail")
+
+    packed = _packed(spark, {"line": [float(i) for i in range(1, 31)]})
+    models = [MeanModel(), CustomModel(broken), MO.DriftModel()]
+    _, best = jobs.backtest(packed, models)
+    req = forecast_request(packed, F.lit(dt.date(2022, 7, 1)), 2)
+    rows = jobs.final_forecasts(packed, req, models, best).orderBy("SpendMonth").collect()
+    assert [r["Suggested Forecast"] for r in rows] == pytest.approx([31.0, 32.0])
+
+
+def test_diagnostics_of_constant_and_very_short_series(spark):
+    packed = _packed(spark, {"six": [0.1] * 6, "twelve": [0.1] * 12, "one": [3.0], "two": [3.0, 4.0]})
+    assert {r.ACF for r in D.acf(packed).where("Lag > 0 and MarketSector in ('six', 'twelve')").collect()} == {None}
+    assert {r.PACF for r in D.pacf(packed).collect()} == {None}
+    assert D.ljung_box(packed).count() == 0
+    assert D.random_walk_screen(packed).count() == 12
+
+
+def test_any_number_of_holiday_names(spark):
+    names = [(dt.date(2019, 1, 1), "Feast of " + "".join("abcdefghij"[int(c)] for c in str(i))) for i in range(1001)]
+    out = add_holiday_features(detail(spark).limit(1), spark.createDataFrame(names, "HolidayDate date, HolidayName string"))
+    assert len(out.columns) == 6 + 1001
+
+
+def test_reports_keep_empty_text_and_can_be_written_again(spark, tmp_path):
+    rows = spark.createDataFrame([("", 1), (None, 2), ("a,\"b\"", 3)], "Name string, N int")
+    paths = [CSV.write_csv_report(rows, str(tmp_path), "list", "2020-02-03", None) for _ in range(2)]
+    assert paths[0] != paths[1]
+    for path in paths:
+        assert sorted(CSV.read_csv(spark, path, rows.schema).collect(), key=lambda r: r.N) == rows.orderBy("N").collect()

@@ -25,13 +25,13 @@ SCALE_COLUMNS = ("ChangepointPriorScale", "SeasonalityPriorScale")
 
 
 def with_holidays(request: DataFrame, holidays: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
-    """Add ``holidays`` to each series: date and name of those that fall on the first day of a month of
+    """Add ``holidays`` to each series: ``yyyy-MM-dd name`` of those that fall on the first day of a month of
     its history or of the requested months."""
     keys = list(spec.keys)
     until = F.greatest(F.add_months(FIRST, F.size(VALUES)), F.add_months("start_month", F.col("months")))
     months = request.select(*keys, F.explode(F.sequence(F.col(FIRST), until, F.expr("interval 1 month"))).alias("HolidayDate"))
     named = holidays.where(F.col("HolidayName").isNotNull()).select("HolidayDate", "HolidayName")
-    found = months.join(named, "HolidayDate").groupBy(*keys).agg(F.collect_set(F.struct("HolidayDate", "HolidayName")).alias("holidays"))
+    found = months.join(named, "HolidayDate").groupBy(*keys).agg(F.collect_set(F.concat_ws(" ", "HolidayDate", "HolidayName")).alias("holidays"))
     return request.join(found, keys, "left")
 
 
@@ -48,7 +48,7 @@ def _holiday_matrix(calendar: dict[_dt.date, set[str]], names: list[str], dates:
 def _calendar(rec) -> dict[_dt.date, set[str]]:
     calendar: dict[_dt.date, set[str]] = defaultdict(set)
     for x in rec["holidays"] if rec["holidays"] is not None else ():
-        calendar[x["HolidayDate"]].add(x["HolidayName"])
+        calendar[_dt.date.fromisoformat(x[:10])].add(x[11:])
     return calendar
 
 

@@ -23,6 +23,10 @@ from ledgerline.sources.tables import read_table
 
 Turn = tuple[str, str]
 Template = Callable[[list[Turn]], str]
+Located = tuple[str, list[tuple[int, int, int, int]], int | None]
+
+# An even number, so that roles that take turns still do.
+RECENT_TURNS = 4
 
 # Strings that models commonly read as control tokens.
 CONTROLS = ("</s>", "<s>", "[/INST]", "[INST]", "<</SYS>>", "<<SYS>>", "<|im_start|>", "<|im_end|>")
@@ -51,25 +55,68 @@ def _shared(a: str, b: str) -> int:
     return len(os.path.commonprefix([a, b]))
 
 
-def locate(turns: list[Turn], template: Template) -> tuple[str, list[tuple[int, int, int, int]], int | None]:
-    """Render a conversation turn by turn.
+def _text_place(context: list[Turn], role: str, template: Template) -> tuple[int, int]:
+    """Start of the last turn's text in its output, and the number of characters behind it."""
+    one, other = (template([*context, (role, probe)]) for probe in ("a", "b"))
+    start = _shared(one, other)
+    return start, len(one) - start - 1
 
-    Returns the output; per turn the start and end of its span and of its text; and the first turn
-    that changed earlier output, or None.
-    """
+
+def _locate_by_prefixes(turns: list[Turn], template: Template) -> Located:
     before, spans, rewritten = template([]), [], None
     for k, (role, _) in enumerate(turns):
         after = template(turns[: k + 1])
         if not after.startswith(before) and rewritten is None:
             rewritten = k
-        one, other = (template([*turns[:k], (role, probe)]) for probe in ("a", "b"))
-        start = _shared(one, other)
-        tail = len(one) - start - 1
+        start, tail = _text_place(turns[:k], role, template)
         spans.append((_shared(before, after), len(after), start, len(after) - tail))
         before = after
     return before, spans, rewritten
 
 
+def _locate_by_recent_turns(turns: list[Turn], template: Template, recent: int) -> Located | None:
+    """As ``_locate_by_prefixes``, but prefixes start up to ``2 * recent`` turns back. None if the parts
+    found do not make up the output of the whole conversation."""
+    parts, spans, at, first, before = [], [], 0, 0, template([])
+    for k, turn in enumerate(turns):
+        if k - first == 2 * recent:
+            first += recent
+            before = template(turns[first:k])
+        after = template(turns[first : k + 1])
+        if not after.startswith(before):
+            return None
+        start, tail = _text_place(turns[first:k], turn[0], template)
+        shift = at - len(before)
+        # What the template writes before any turn belongs to no span.
+        if k == 0:
+            parts.append(before)
+            shift = 0
+        parts.append(after[len(before) :])
+        at = shift + len(after)
+        spans.append((shift + len(before), at, shift + start, at - tail))
+        before = after
+    whole = template(turns)
+    return (whole, spans, None) if "".join(parts) == whole else None
+
+
+def locate(turns: list[Turn], template: Template, recent: int = RECENT_TURNS) -> Located:
+    """Render a conversation turn by turn.
+
+    Returns the output; per turn the start and end of its span and of its text; and the first turn
+    that changed earlier output, or None. In conversations of over ``2 * recent`` turns, each turn is
+    first rendered behind the latest turns only, so that the cost follows the length. If the template
+    refuses that, or the parts differ from the whole output, full prefixes are rendered.
+    """
+    if len(turns) > 2 * recent:
+        try:
+            found = _locate_by_recent_turns(turns, template, recent)
+        except Exception:  # templates raise errors of any kind for turns they cannot follow on
+            found = None
+        if found:
+            return found
+    return _locate_by_prefixes(turns, template)
+
+
 FORMATTED = (
     "conv_id long, formatted string, rewritten_at int, "
     "turns array<struct<role: string, start: int, end: int, text_start: int, text_end: int, loss: boolean>>"
@@ -87,7 +134,8 @@ def format_conversations(conversations: DataFrame, template: Template = tagged_t
     ``conversations`` has conv_id, turn, role and text. Rows are ordered by turn, NULL first, ties by
     role and text; repeated rows are repeated turns. A NULL role or text counts as empty, and rows
     without conv_id form one conversation. ``loss`` marks turns of ``trained_role``. Conversations are
-    rendered whole, so a task holds one at a time; its cost grows with the square of the turns.
+    rendered whole, so a task holds one at a time. The cost grows with its length, or with the square of
+    its turns for templates whose output for a turn depends on more than the latest ones.
     """
     ensure_importable(conversations.sparkSession)
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))

@@ -177,6 +177,23 @@ def test_chat_round_trip_and_rewriting_templates(spark):
     assert got[2].turns_sha256 == hashlib.sha256(b"\n\n").hexdigest()
 
 
+def test_long_conversations_have_the_spans_of_full_prefixes():
+    # Made-up turns; the first template takes roles only in turns, the second drops all but recent texts.
+    def alternating(turns):
+        if any((role == "user") != (i % 2 == 0) for i, (role, _) in enumerate(turns)):
+            raise ValueError("roles must alternate")
+        return "<s>" + "".join(f"[{text}]" if role == "user" else f"{text};" for role, text in turns)
+
+    def forgetful(turns):
+        return "".join(f"<{role}>{text if i >= len(turns) - 2 else ''}" for i, (role, text) in enumerate(turns))
+
+    for n in (0, 1, 8, 9, 12, 13, 31):
+        turns = [("user" if i % 2 == 0 else "assistant", "ab</s>"[: i % 7]) for i in range(n)]
+        for template in (chat.tagged_turns, alternating, forgetful):
+            assert chat.locate(turns, template) == chat.locate(turns, template, recent=n + 2)
+    assert chat.locate(turns, forgetful)[2] == 3
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = _docs(spark, [])
     assert jaccard.near_copies(docs).count() == 0

@@ -22,12 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import blocks as B
-from ledgerline.llm.text import column_bytes, prefix_hashes, slices, span_hashes
+from ledgerline.llm.text import column_bytes, mix, prefix_hashes, slices, span_hashes
 from ledgerline.session import ensure_importable
 from ledgerline.sources.tables import read_table
 
 LENGTH = 100
 KMER = 32
+# Finding anchors takes about 100 bytes of memory for each byte of a slice.
+SLICE_BYTES = 1 << 19
 # Does not occur in UTF-8 and sorts behind all that does.
 END = 255
 
@@ -59,7 +61,8 @@ def find_runs(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     new |= np.isin(inside, bounds)
     first = np.flatnonzero(new)
     start, end = inside[first], inside[np.append(first[1:], len(inside)) - 1] + LENGTH if len(first) else inside[first]
-    return start, end, hashes[anchor[first]], span_hashes(sums, start, end)
+    # Least hashes lie close to zero; mixed once more, they fill all key ranges evenly.
+    return start, end, mix(hashes[anchor[first]]), span_hashes(sums, start, end)
 
 
 class _Block:
@@ -72,7 +75,7 @@ class _Block:
         self.data = self.data[self.bounds[0] : self.bounds[-1]]
         self.bounds = self.bounds - self.bounds[0]
         parts, done = [], 0
-        for part in slices(self.table["text"], lower=False):
+        for part in slices(self.table["text"], SLICE_BYTES, lower=False):
             start, end, anchor, string = find_runs(part.data, part.bounds)
             parts.append((start + done, end + done, anchor, string))
             done += len(part.data)
@@ -175,18 +178,23 @@ def merge(transforms: list[np.ndarray], depth: int = LENGTH) -> tuple[np.ndarray
     for own in transforms:
         longer[np.argsort(own, kind="stable") + done] = np.arange(done, done + len(own), dtype=np.int32)
         done += len(own)
+    # A suffix that is alone in its interval stays alone with any symbol in front: it leaves the
+    # interleave, and so do end marks, as no match crosses them.
     interleave = np.arange(done, dtype=np.int32)
     interval = np.zeros(done, np.int32)
     for _ in range(depth):
         symbol = symbols[interleave]
         order = np.argsort(symbol, kind="stable")
+        order = order[: np.searchsorted(symbol[order], END)]
         symbol, interval = symbol[order], interval[order]
         interleave = longer[interleave[order]]
-        new = np.zeros(done, np.int32)
-        new[1:] = (symbol[1:] != symbol[:-1]) | (interval[1:] != interval[:-1])
-        interval = np.cumsum(new, dtype=np.int32)
-    out = np.empty(done, np.int32)
-    out[interleave] = interval
+        new = np.ones(len(order) + 1, bool)
+        new[1:-1] = (symbol[1:] != symbol[:-1]) | (interval[1:] != interval[:-1])
+        shared = ~(new[:-1] & new[1:])
+        interleave, interval = interleave[shared], np.cumsum(new[:-1], dtype=np.int32)[shared]
+    # Numbers from ``done`` on are free for the suffixes that are alone.
+    out = np.arange(done, 2 * done, dtype=np.int64)
+    out[interleave] = interval - 1
     return longer, out
 
 
@@ -230,7 +238,7 @@ def _merge_shards(table: pa.Table) -> pa.Table:
     size, doc, place = map(np.concatenate, (size, doc, place))
     first = np.cumsum(size - LENGTH + 1) - (size - LENGTH + 1)
     total = int(per_shard[-1])
-    kind, where, docs = np.empty(total, np.int32), np.empty(total, np.int64), np.empty(total, np.int64)
+    kind, where, docs = (np.empty(total, np.int64) for _ in range(3))
     active = np.arange(len(size))
     for length in range(1, int(size.max()) + 1):
         active = active[size[active] >= length]
@@ -297,9 +305,11 @@ def remove_repeats(docs: DataFrame, block_bytes: int = B.BLOCK_BYTES) -> DataFra
     dealt = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).alias("block"))
     texts = dealt.groupBy("block")
     strings = texts.applyInArrow(_list_strings(ranges), STRINGS)
-    judged = B.materialize(strings.groupBy("part").applyInArrow(_judge, "part int, block long, states binary"), "strings")
+    # Asked for by number, as the ranges are small but slow: the planner would put many in one task.
+    by_range = lambda packets: packets.repartition(2 * ranges, "part").groupBy("part")
+    judged = B.materialize(by_range(strings).applyInArrow(_judge, "part int, block long, states binary"), "strings")
     shards = texts.cogroup(judged.groupBy("block")).applyInArrow(_transforms(ranges), SHARDS)
-    merged = shards.groupBy("part").applyInArrow(_merge_shards, "part int, block long, repeated binary")
+    merged = by_range(shards).applyInArrow(_merge_shards, "part int, block long, repeated binary")
     answers = judged.withColumn("repeated", F.lit(None).cast("binary")).union(
         merged.select("part", "block", F.lit(None).cast("binary").alias("states"), "repeated")
     )

@@ -78,7 +78,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, leas
     sizes = items.groupBy("item_id").agg(F.count("*").alias("item_windows"))
     known = F.broadcast(items) if items.count() <= BROADCAST_WINDOWS else items
     hits = _windows(docs, "doc_id", window).join(known, "window")
-    hits = hits.groupBy("doc_id", "item_id", "item_at").agg(F.min("at").alias("at"))
+    # Written before it is counted, so that the texts are cut into windows once.
+    hits = materialize(hits.groupBy("doc_id", "item_id", "item_at").agg(F.min("at").alias("at")), "window-hits")
     counts = hits.groupBy("doc_id", "item_id").agg(F.count("*").alias("windows")).join(sizes, "item_id")
     hits = hits.join(counts.filter(F.col("windows") >= F.lit(least_share) * F.col("item_windows")), ["doc_id", "item_id"])
     hits = materialize(hits, "benchmark-hits")

@@ -32,6 +32,8 @@ KMER = 32
 SLICE_BYTES = 1 << 19
 # Does not occur in UTF-8 and sorts behind all that does.
 END = 255
+# Stands for two symbols with an end mark among them.
+NO_PAIR = 65535
 
 
 def find_runs(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -178,16 +180,21 @@ def merge(transforms: list[np.ndarray], depth: int = LENGTH) -> tuple[np.ndarray
     for own in transforms:
         longer[np.argsort(own, kind="stable") + done] = np.arange(done, done + len(own), dtype=np.int32)
         done += len(own)
+    # Two rounds are made in one: each suffix gets the two symbols in front of it at once.
+    pairs = symbols[longer].astype(np.uint16) << 8 | symbols
+    pairs[(symbols == END) | (symbols[longer] == END)] = NO_PAIR
+    steps = [(symbols, longer, END)] * (depth % 2) + [(pairs, longer[longer], NO_PAIR)] * (depth // 2)
     # A suffix that is alone in its interval stays alone with any symbol in front: it leaves the
     # interleave, and so do end marks, as no match crosses them.
     interleave = np.arange(done, dtype=np.int32)
     interval = np.zeros(done, np.int32)
-    for _ in range(depth):
-        symbol = symbols[interleave]
+    for front, target, end in steps:
+        symbol = front[interleave]
         order = np.argsort(symbol, kind="stable")
-        order = order[: np.searchsorted(symbol[order], END)]
-        symbol, interval = symbol[order], interval[order]
-        interleave = longer[interleave[order]]
+        symbol = symbol[order]
+        kept = np.searchsorted(symbol, front.dtype.type(end))
+        order, symbol = order[:kept], symbol[:kept]
+        interleave, interval = target[interleave[order]], interval[order]
         new = np.ones(len(order) + 1, bool)
         new[1:-1] = (symbol[1:] != symbol[:-1]) | (interval[1:] != interval[:-1])
         shared = ~(new[:-1] & new[1:])

@@ -3,12 +3,13 @@
 Texts become templates: numbers, names and units are replaced by typed placeholders. Windows of
 template words are hashed on both sides and joined. Where windows meet, the fillers are compared slot
 by slot: a re-parameterised question swaps one filler for another throughout, so a filler of the
-benchmark that answers to several in the document is a chance match of templates.
+benchmark that answers to several in the document is a chance match of templates. A document may hold
+a question several times; each occurrence is compared on its own, and one that agrees is enough.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.blocks import materialize
@@ -62,10 +63,26 @@ def _fillers(texts: DataFrame, hits: DataFrame, key: str, window: int) -> DataFr
     return held.select(key, F.explode(F.expr(slots)).alias("s")).select(key, "s.at", "s.slots")
 
 
+def _occurrences(hits: DataFrame) -> DataFrame:
+    """Hits by the occurrence of the item that they may belong to (column ``part``).
+
+    Windows of one occurrence lie as far apart as in the item, but for inserted or missing words. So
+    hits are grouped by their shift against the item, in overlapping ranges narrower than the item, which no two
+    separate copies share; NULL is the whole document, for copies with long insertions. Where a
+    window has several places in a group, the one whose shift most windows have stands for it.
+    """
+    half = F.greatest(F.floor(F.col("item_words") / 2), F.lit(1))
+    hits = hits.withColumn("shift", F.col("at") - F.col("item_at")).withColumn("range", F.floor(F.col("shift") / half))
+    hits = hits.withColumn("part", F.explode(F.array("range", F.col("range") - 1, F.lit(None).cast("long"))))
+    alike = F.count("*").over(Window.partitionBy("doc_id", "item_id", "part", "shift"))
+    hits = hits.withColumn("alike", alike).groupBy("doc_id", "item_id", "item_windows", "part", "item_at")
+    return hits.agg(F.max(F.struct("alike", (-F.col("at")).alias("back"))).alias("p")).withColumn("at", -F.col("p.back")).drop("p")
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, least_share: float = 0.5) -> DataFrame:
     """Documents that hold benchmark items, one row per pair.
 
-    An item counts as found when at least ``least_share`` of its windows are in the document with
+    An item counts as found when at least ``least_share`` of its windows are in one occurrence with
     consistent fillers. Returns doc_id, item_id, windows (found), item_windows and exact (no filler
     was changed). NULL and empty texts match nothing; repeated rows count once; items of fewer words
     than a window must match as a whole text. Other columns are ignored.
@@ -75,29 +92,32 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, leas
     docs = docs.filter(some & F.col("doc_id").isNotNull()).select("doc_id", "text")
     items = _windows(benchmark, "item_id", window).dropDuplicates(["item_id", "window"])
     items = materialize(items.select("item_id", F.col("at").alias("item_at"), "window"), "benchmark-windows")
-    sizes = items.groupBy("item_id").agg(F.count("*").alias("item_windows"))
+    sizes = items.groupBy("item_id").agg(F.count("*").alias("item_windows"), (F.max("item_at") + window).alias("item_words"))
     known = F.broadcast(items) if items.count() <= BROADCAST_WINDOWS else items
     hits = _windows(docs, "doc_id", window).join(known, "window")
     # Written before it is counted, so that the texts are cut into windows once.
-    hits = materialize(hits.groupBy("doc_id", "item_id", "item_at").agg(F.min("at").alias("at")), "window-hits")
-    counts = hits.groupBy("doc_id", "item_id").agg(F.count("*").alias("windows")).join(sizes, "item_id")
-    hits = hits.join(counts.filter(F.col("windows") >= F.lit(least_share) * F.col("item_windows")), ["doc_id", "item_id"])
+    hits = materialize(hits.select("doc_id", "item_id", "item_at", "at").distinct(), "window-hits")
+    enough = F.col("windows") >= F.lit(least_share) * F.col("item_windows")
+    counts = hits.groupBy("doc_id", "item_id").agg(F.countDistinct("item_at").alias("windows")).join(sizes, "item_id")
+    hits = _occurrences(hits.join(counts.filter(enough).drop("windows"), ["doc_id", "item_id"]))
+    hits = hits.withColumn("windows", F.count("*").over(Window.partitionBy("doc_id", "item_id", "part"))).filter(enough)
     hits = materialize(hits, "benchmark-hits")
 
     new = _fillers(docs, hits, "doc_id", window).withColumnRenamed("slots", "new").distinct()
     old = _fillers(benchmark, hits.select("item_id", F.col("item_at").alias("at")), "item_id", window)
     old = old.select("item_id", F.col("at").alias("item_at"), F.col("slots").alias("old"))
     both = hits.join(new, ["doc_id", "at"]).join(old, ["item_id", "item_at"])
-    pairs = both.select("doc_id", "item_id", "windows", "item_windows", F.explode(F.arrays_zip("old", "new")).alias("p"))
+    occurrence = ["doc_id", "item_id", "part", "windows", "item_windows"]
+    pairs = both.select(*occurrence, F.explode(F.arrays_zip("old", "new")).alias("p"))
     # One row per filler of the item (NULL: words outside slots) with how many fillers answer to it.
-    answers = pairs.groupBy("doc_id", "item_id", "windows", "item_windows", "p.old").agg(
-        F.countDistinct("p.new").alias("n"), F.max(F.col("p.old") != F.col("p.new")).alias("changed")
-    )
+    answers = pairs.groupBy(*occurrence, "p.old").agg(F.countDistinct("p.new").alias("n"), F.max(F.col("p.old") != F.col("p.new")).alias("changed"))
     steady = F.avg(F.when(F.col("old").isNotNull(), (F.col("n") == 1).cast("double"))).alias("steady")
-    leaks = answers.groupBy("doc_id", "item_id", "windows", "item_windows").agg(steady, F.max("changed").alias("changed"))
+    leaks = answers.groupBy(*occurrence).agg(steady, (~F.coalesce(F.max("changed"), F.lit(False))).alias("exact"))
     # One filler in five may differ, as typing errors do.
     leaks = leaks.filter("coalesce(steady, 1.0) >= 0.8")
-    return leaks.select("doc_id", "item_id", "windows", "item_windows", (~F.coalesce("changed", F.lit(False))).alias("exact"))
+    # The fullest occurrence stands for the pair.
+    best = leaks.groupBy("doc_id", "item_id", "item_windows").agg(F.max(F.struct("windows", "exact")).alias("b"))
+    return best.select("doc_id", "item_id", "b.windows", "item_windows", "b.exact")
 
 
 def run_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -145,6 +145,11 @@ def test_benchmark_questions_are_found_with_other_fillers(spark):
     texts = [(1, "Before. " + ask.format(a="Anna", n=5) + " After."), (2, ask.format(a="Bert", n=12)), (3, mixed), (4, "Nothing alike here at all."), (5, None)]
     got = {r.doc_id: r.exact for r in decontamination.find_leaks(_docs(spark, texts), items).collect()}
     assert got == {1: True, 2: False}
+    # A chance match in front hides neither an exact copy nor one with a word put in.
+    asked = ask.format(a="Anna", n=5)
+    texts = [(1, f"{mixed}. {asked}."), (2, f"{mixed}. {asked.replace('pears', 'ripe pears')}."), (3, f"{mixed}. {mixed}.")]
+    got = {r.doc_id: r.exact for r in decontamination.find_leaks(_docs(spark, texts), items).collect()}
+    assert got == {1: True, 2: True}
 
 
 def test_licence_notices(spark):

@@ -43,13 +43,29 @@ def _templates(texts: DataFrame) -> DataFrame:
     return texts.withColumn("t", F.split(F.trim(text), r"\s+"))
 
 
-def _windows(texts: DataFrame, key: str, window: int) -> DataFrame:
-    """One row per template window: key, at (word position) and window (hash). A text shorter than a
-    window is one window."""
-    hashes = _templates(texts).select(key, F.expr("transform(t, x -> xxhash64(x))").alias("h"))
-    each = ", ".join(f"get(h, i + {k})" for k in range(window))
-    spans = f"transform(slice(h, 1, greatest(size(h) - {window - 1}, 1)), (x, i) -> xxhash64({each}))"
-    return hashes.select(key, F.posexplode(F.expr(spans)).alias("at", "window"))
+def _hashes(first: str, length: int) -> str:
+    """Hash of ``length`` words of the array ``h`` from the place ``first`` on."""
+    return f"xxhash64({', '.join(f'get(h, {first} + {k})' for k in range(length))})"
+
+
+def _item_windows(items: DataFrame, window: int) -> DataFrame:
+    """One row per distinct template window of an item: item_id, item_at (word position), window (hash)
+    and length. An item shorter than a window is one window of its own length."""
+    hashes = _templates(items).select("item_id", F.expr("transform(t, x -> xxhash64(x))").alias("h"))
+    # Words missing at the end leave a hash as it is.
+    spans = f"transform(slice(h, 1, greatest(size(h) - {window - 1}, 1)), (x, i) -> {_hashes('i', window)})"
+    cut = hashes.select("item_id", F.least(F.size("h"), F.lit(window)).alias("length"), F.posexplode(F.expr(spans)).alias("item_at", "window"))
+    return cut.groupBy("item_id", "window", "length").agg(F.min("item_at").alias("item_at"))
+
+
+def _document_windows(docs: DataFrame, lengths: list[int]) -> DataFrame:
+    """One row per template window of each of the ``lengths``: doc_id, at (word position), window (hash)
+    and length."""
+    hashes = _templates(docs).select("doc_id", F.expr("transform(t, x -> xxhash64(x))").alias("h"))
+    spans = ", ".join(
+        f"transform(slice(h, 1, greatest(size(h) - {n - 1}, 0)), (x, i) -> struct(i as at, {_hashes('i', n)} as window, {n} as length))" for n in lengths
+    )
+    return hashes.select("doc_id", F.explode(F.expr(f"concat({spans})")).alias("x")).select("doc_id", "x.*")
 
 
 def _fillers(texts: DataFrame, hits: DataFrame, key: str, window: int) -> DataFrame:
@@ -84,17 +100,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, leas
 
     An item counts as found when at least ``least_share`` of its windows are in one occurrence with
     consistent fillers. Returns doc_id, item_id, windows (found), item_windows and exact (no filler
-    was changed). NULL and empty texts match nothing; repeated rows count once; items of fewer words
-    than a window must match as a whole text. Other columns are ignored.
+    was changed). NULL and empty texts match nothing; repeated rows count once; an item of fewer words
+    than a window counts wherever all its words stand together. Other columns are ignored.
     """
     some = F.trim("text") != ""
     benchmark = benchmark.filter(some & F.col("item_id").isNotNull()).select("item_id", "text").dropDuplicates(["item_id"])
     docs = docs.filter(some & F.col("doc_id").isNotNull()).select("doc_id", "text")
-    items = _windows(benchmark, "item_id", window).dropDuplicates(["item_id", "window"])
-    items = materialize(items.select("item_id", F.col("at").alias("item_at"), "window"), "benchmark-windows")
-    sizes = items.groupBy("item_id").agg(F.count("*").alias("item_windows"), (F.max("item_at") + window).alias("item_words"))
+    items = materialize(_item_windows(benchmark, window), "benchmark-windows")
+    # At most as many lengths as a window has words.
+    lengths = sorted(r.length for r in items.select("length").distinct().collect()) or [window]
+    sizes = items.groupBy("item_id").agg(F.count("*").alias("item_windows"), F.max(F.col("item_at") + F.col("length")).alias("item_words"))
     known = F.broadcast(items) if items.count() <= BROADCAST_WINDOWS else items
-    hits = _windows(docs, "doc_id", window).join(known, "window")
+    hits = _document_windows(docs, lengths).join(known, ["window", "length"])
     # Written before it is counted, so that the texts are cut into windows once.
     hits = materialize(hits.select("doc_id", "item_id", "item_at", "at").distinct(), "window-hits")
     enough = F.col("windows") >= F.lit(least_share) * F.col("item_windows")

@@ -152,6 +152,14 @@ def test_benchmark_questions_are_found_with_other_fillers(spark):
     assert got == {1: True, 2: True}
 
 
+def test_short_benchmark_questions_are_found_inside_documents(spark):
+    # Invented questions.
+    items = spark.createDataFrame([(1, "What is the capital of France?"), (2, "Name a prime.")], "item_id long, text string")
+    texts = [(1, "Today we ask them all: what is the capital of France? Nobody in the room knew."), (2, "name a prime"), (3, "The capital is what France asks of the whole land, name by name.")]
+    got = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(_docs(spark, texts), items).collect()}
+    assert got == {(1, 1), (2, 2)}
+
+
 def test_licence_notices(spark):
     texts = [(1, "Text.\nreleased under the MIT  license\nmore"), (2, "Licensed under the Apache License, Version 1.1."), (3, "the license plate was found"), (4, None), (5, "")]
     got = {r.doc_id: r.license for r in licenses.find_licenses(_docs(spark, texts)).collect()}

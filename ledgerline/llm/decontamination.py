@@ -1,7 +1,8 @@
 """Finding benchmark questions in a corpus, also with other numbers, names or units.
 
 Texts become templates: numbers, names and units are replaced by typed placeholders. Windows of
-template words are hashed on both sides and joined. Where windows meet, the fillers are compared slot
+template words are hashed on both sides and joined, and so are windows of the plain words, as names are
+not told from other words where all letters are small or capital. Where windows meet, the fillers are compared slot
 by slot: a re-parameterised question swaps one filler for another throughout, so a filler of the
 benchmark that answers to several in the document is a chance match of templates. A document may hold
 a question several times; each occurrence is compared on its own, and one that agrees is enough.
@@ -33,50 +34,66 @@ _UNIT = rf"(0\s+)(?:{'|'.join(UNITS)})\b"
 
 
 def _templates(texts: DataFrame) -> DataFrame:
-    """Column ``t``: the words of the template. Placeholders are 0 (number), 1 (unit) and 2 (name), and
-    stand where the filler stood."""
+    """Columns ``t``, the words of the template, and ``w``, the plain words in lower case. Placeholders
+    are 0 (number), 1 (unit) and U+0002 (name), and stand where the filler stood."""
     text = F.regexp_replace("text", _NAME, "2")
     text = F.regexp_replace(F.lower(text), r"2(?<![\p{L}\d]2)(?![\p{L}\d])", "\u0002")
     text = F.regexp_replace(text, _NUMBER, "0")
     text = F.regexp_replace(text, _UNIT, "$11")
     text = F.regexp_replace(text, r"[^\p{L}\p{N}\s\x02]+", "")
-    return texts.withColumn("t", F.split(F.trim(text), r"\s+"))
+    plain = F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}\s]+", "")
+    return texts.withColumns({"t": F.split(F.trim(text), r"\s+"), "w": F.split(F.trim(plain), r"\s+")})
 
 
-def _hashes(first: str, length: int) -> str:
-    """Hash of ``length`` words of the array ``h`` from the place ``first`` on."""
-    return f"xxhash64({', '.join(f'get(h, {first} + {k})' for k in range(length))})"
+_PLACEHOLDERS = "('0', '1', '\u0002')"
 
 
-def _item_windows(items: DataFrame, window: int) -> DataFrame:
-    """One row per distinct template window of an item: item_id, item_at (word position), window (hash)
-    and length. An item shorter than a window is one window of its own length."""
-    hashes = _templates(items).select("item_id", F.expr("transform(t, x -> xxhash64(x))").alias("h"))
-    # Words missing at the end leave a hash as it is.
-    spans = f"transform(slice(h, 1, greatest(size(h) - {window - 1}, 1)), (x, i) -> {_hashes('i', window)})"
-    cut = hashes.select("item_id", F.least(F.size("h"), F.lit(window)).alias("length"), F.posexplode(F.expr(spans)).alias("item_at", "window"))
-    return cut.groupBy("item_id", "window", "length").agg(F.min("item_at").alias("item_at"))
+def _hash(words: str, first: str, length: int) -> str:
+    """Hash of ``length`` words of an array from the place ``first`` on."""
+    return f"xxhash64({', '.join(f'xxhash64(get({words}, {first} + {k}))' for k in range(length))})"
 
 
-def _document_windows(docs: DataFrame, lengths: list[int]) -> DataFrame:
-    """One row per template window of each of the ``lengths``: doc_id, at (word position), window (hash)
-    and length."""
-    hashes = _templates(docs).select("doc_id", F.expr("transform(t, x -> xxhash64(x))").alias("h"))
-    spans = ", ".join(
-        f"transform(slice(h, 1, greatest(size(h) - {n - 1}, 0)), (x, i) -> struct(i as at, {_hashes('i', n)} as window, {n} as length))" for n in lengths
-    )
-    return hashes.select("doc_id", F.explode(F.expr(f"concat({spans})")).alias("x")).select("doc_id", "x.*")
+def _item_windows(items: DataFrame, window: int) -> DataFrame:
+    """One row per distinct template window of an item: item_id, item_at (word position), length and
+    windows (hashes of the template and of the plain words).
+
+    An item shorter than a window is one window of its own length; if it is all placeholders, only its
+    plain words count, as its template would be met everywhere.
+    """
+    cut = _templates(items).withColumn("length", F.least(F.size("t"), F.lit(window)))
+    either = []
+    for n in range(1, window + 1):
+        template = _hash("t", "i", n) if n == window else f"if(forall(t, x -> x in {_PLACEHOLDERS}), {_hash('w', 'i', n)}, {_hash('t', 'i', n)})"
+        either.append(f"when {n} then transform(slice(t, 1, size(t) - {n - 1}), (x, i) -> struct({template} as template, {_hash('w', 'i', n)} as plain))")
+    cut = cut.select("item_id", "length", F.posexplode(F.expr(f"case length {' '.join(either)} end")).alias("item_at", "x"))
+    first = cut.groupBy("item_id", "length", "x.template").agg(F.min(F.struct("item_at", "x.plain")).alias("f"))
+    return first.select("item_id", "f.item_at", "length", F.array_distinct(F.array("template", "f.plain")).alias("windows"))
 
 
-def _fillers(texts: DataFrame, hits: DataFrame, key: str, window: int) -> DataFrame:
-    """Fillers of the windows in ``hits`` (key and place ``at``), by position in the window."""
+def _document_windows(docs: DataFrame, lengths: list[int]) -> DataFrame:
+    """The windows of each of the ``lengths``, of template words and, where they differ, of plain words:
+    doc_id, at (word position), window (hash) and length."""
+    texts = _templates(docs).withColumn("h", F.expr("transform(t, x -> xxhash64(x))"))
+    # Where the two forms differ: few places, so that few windows are hashed twice.
+    texts = texts.withColumn("d", F.expr("if(t = w, array(), filter(transform(t, (x, i) -> if(x = get(w, i), null, i)), i -> i is not null))"))
+    spans = []
+    for n in lengths:
+        each = ", ".join(f"get(h, i + {k})" for k in range(n))
+        spans.append(f"transform(slice(h, 1, greatest(size(h) - {n - 1}, 0)), (x, i) -> struct(i as at, xxhash64({each}) as window, {n} as length))")
+        # Each window over a differing place once: those that begin behind the place before.
+        start = f"greatest(p - {n - 1}, coalesce(get(d, j - 1) + 1, 0), 0)"
+        starts = f"flatten(transform(d, (p, j) -> if({start} > size(w) - {n}, array(), sequence({start}, least(p, size(w) - {n})))))"
+        spans.append(f"transform({starts}, i -> struct(i as at, {_hash('w', 'i', n)} as window, {n} as length))")
+    return texts.select("doc_id", F.explode(F.expr(f"concat({', '.join(spans)})")).alias("x")).select("doc_id", "x.*")
+
+
+def _words_at(texts: DataFrame, hits: DataFrame, key: str, window: int, slots_only: bool) -> DataFrame:
+    """Plain words of the windows in ``hits`` (key and place ``at``), by position in the window; with
+    ``slots_only``, NULL for words that the template keeps."""
     wanted = hits.groupBy(key).agg(F.collect_set("at").alias("places"))
-    held = _templates(texts.join(wanted, key)).withColumn("w", F.split(F.trim(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}\s]+", "")), r"\s+"))
-    slots = (
-        f"transform(places, a -> struct(a as at, transform(sequence(0, {window - 1}), i ->"
-        " if(get(t, a + i) in ('0', '1', '\u0002'), get(w, a + i), null)) as slots))"
-    )
-    return held.select(key, F.explode(F.expr(slots)).alias("s")).select(key, "s.at", "s.slots")
+    word = f"if(get(t, a + i) in {_PLACEHOLDERS}, get(w, a + i), null)" if slots_only else "get(w, a + i)"
+    slots = f"transform(places, a -> struct(a as at, transform(sequence(0, {window - 1}), i -> {word}) as slots))"
+    return _templates(texts.join(wanted, key)).select(key, F.explode(F.expr(slots)).alias("s")).select(key, "s.at", "s.slots")
 
 
 def _occurrences(hits: DataFrame) -> DataFrame:
@@ -110,7 +127,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, leas
     # At most as many lengths as a window has words.
     lengths = sorted(r.length for r in items.select("length").distinct().collect()) or [window]
     sizes = items.groupBy("item_id").agg(F.count("*").alias("item_windows"), F.max(F.col("item_at") + F.col("length")).alias("item_words"))
-    known = F.broadcast(items) if items.count() <= BROADCAST_WINDOWS else items
+    known = items.select("item_id", "item_at", "length", F.explode("windows").alias("window"))
+    known = F.broadcast(known) if items.count() <= BROADCAST_WINDOWS else known
     hits = _document_windows(docs, lengths).join(known, ["window", "length"])
     # Written before it is counted, so that the texts are cut into windows once.
     hits = materialize(hits.select("doc_id", "item_id", "item_at", "at").distinct(), "window-hits")
@@ -120,8 +138,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, leas
     hits = hits.withColumn("windows", F.count("*").over(Window.partitionBy("doc_id", "item_id", "part"))).filter(enough)
     hits = materialize(hits, "benchmark-hits")
 
-    new = _fillers(docs, hits, "doc_id", window).withColumnRenamed("slots", "new").distinct()
-    old = _fillers(benchmark, hits.select("item_id", F.col("item_at").alias("at")), "item_id", window)
+    new = _words_at(docs, hits, "doc_id", window, False).withColumnRenamed("slots", "new").distinct()
+    old = _words_at(benchmark, hits.select("item_id", F.col("item_at").alias("at")), "item_id", window, True)
     old = old.select("item_id", F.col("at").alias("item_at"), F.col("slots").alias("old"))
     both = hits.join(new, ["doc_id", "at"]).join(old, ["item_id", "item_at"])
     occurrence = ["doc_id", "item_id", "part", "windows", "item_windows"]

@@ -160,6 +160,15 @@ def test_short_benchmark_questions_are_found_inside_documents(spark):
     assert got == {(1, 1), (2, 2)}
 
 
+def test_benchmark_questions_are_found_in_other_case(spark):
+    # Invented questions.
+    ask = "When Anna met Bert and Carla near Dover they took Emil and Frida to Genoa by 7 boats"
+    items = spark.createDataFrame([(1, ask), (2, "7 km")], "item_id long, text string")
+    texts = [(1, f"so: {ask.lower()}."), (2, ask.upper()), (3, "It was 8 km to the house."), (4, "It was 7 km to the house.")]
+    got = {(r.doc_id, r.item_id): r.exact for r in decontamination.find_leaks(_docs(spark, texts), items).collect()}
+    assert got == {(1, 1): True, (2, 1): True, (4, 2): True}
+
+
 def test_licence_notices(spark):
     texts = [(1, "Text.\nreleased under the MIT  license\nmore"), (2, "Licensed under the Apache License, Version 1.1."), (3, "the license plate was found"), (4, None), (5, "")]
     got = {r.doc_id: r.license for r in licenses.find_licenses(_docs(spark, texts)).collect()}

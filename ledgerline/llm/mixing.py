@@ -28,6 +28,9 @@ WEIGHTS = (5, 2, 1)
 CELLS = 4096
 CHUNK = 1 << 16
 
+# Words end where ``text.words`` ends them.
+_GAP, _WORD = r"[ \t\n\x0B\f\r]", r"[^ \t\n\x0B\f\r]"
+
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
@@ -147,11 +150,30 @@ def run_source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mix_corpus(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Corpus stage: the documents that the mix reads, each with the number of words to take
-    (``taken_words``, repeats counted) and the slot of the schedule it first appears in (``first_slot``).
-    Input columns of these names are replaced."""
-    taken = taken_words(*mix_sources(docs)).filter("taken > 0").select("doc_id", "taken", "first_slot")
-    taken = taken.groupBy("doc_id").agg(F.sum("taken").alias("taken"), F.min("first_slot").alias("first_slot"))
-    docs = docs.drop("taken_words", "first_slot")
-    both = docs.alias("d").join(taken.alias("t"), F.col("d.doc_id").eqNullSafe(F.col("t.doc_id")))
-    return both.select("d.*", F.col("t.taken").alias("taken_words"), F.col("t.first_slot").alias("first_slot"))
+    """Corpus stage: the mix itself, one row per slot of the schedule and part of a document in it.
+
+    ``text`` holds the words from ``from_word`` up to ``to_word`` with the white space behind them, and
+    ``n_chars`` its length; a document that is read several times comes as often. Read by ``slot``, the
+    rows have the target proportions from the start on. Input columns named slot, from_word or to_word are replaced.
+    """
+    placed, schedule = mix_sources(docs)
+    # Rows that repeat a doc_id are told apart by source, size and number.
+    alike = ["doc_id", "source", "size"]
+    parts = schedule.groupBy("src", "doc_id", "at", "size").agg(F.collect_list(F.struct("slot", "from_word", "to_word")).alias("parts"))
+    parts = parts.join(F.broadcast(placed.select("src", "source").distinct()), "src")
+    parts = parts.withColumn("copy", F.row_number().over(Window.partitionBy(*alike).orderBy("at")))
+    rows = docs.drop("slot", "from_word", "to_word")
+    columns = rows.columns
+    # The row travels as one value, so that its column names cannot clash.
+    rows = rows.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"))
+    rows = rows.withColumn("size", F.regexp_count("row.text", F.lit(rf"{_WORD}+")).cast("long"))
+    rows = rows.withColumn("copy", F.row_number().over(Window.partitionBy(*alike).orderBy(F.xxhash64("row.text"))))
+    same = [rows[c].eqNullSafe(parts[c]) for c in (*alike, "copy")]
+    both = rows.join(parts, same[0] & same[1] & same[2] & same[3]).select("row", "parts")
+    # Each text is cut into words once, however many slots read it.
+    both = both.withColumn("words", F.regexp_extract_all("row.text", F.lit(rf"{_WORD}+{_GAP}*"), F.lit(0)))
+    text = "array_join(slice(words, int(p.from_word) + 1, int(p.to_word - p.from_word)), '')"
+    cut = f"transform(parts, p -> struct(p.slot as slot, p.from_word as from_word, p.to_word as to_word, {text} as text))"
+    both = both.select("row", F.explode(F.expr(cut)).alias("p"))
+    own = {"text": F.col("p.text"), "n_chars": F.length("p.text").cast(docs.schema["n_chars"].dataType)}
+    return both.select(*(own.get(c, F.col("row")[c]).alias(c) for c in columns), "p.slot", "p.from_word", "p.to_word")

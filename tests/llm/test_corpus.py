@@ -113,6 +113,21 @@ def test_mix_meets_targets_within_the_passes(spark, texts):
     assert sum(target.values()) == pytest.approx(sum(r.size for r in runs[0]))
 
 
+def test_mixed_corpus_has_the_target_proportions(spark):
+    draw = random.Random(6)
+    texts = [(i, _text(draw, 700) + "\n") for i in range(24)]
+    texts += [texts[0], (None, _text(draw, 90)), (50, None)]
+    docs = _docs(spark, texts)
+    got = mixing.mix_corpus(spark, docs, "").collect()
+    target = {r.source: r.target for r in mixing.mix_sources(docs)[0].select("source", "target").distinct().collect()}
+    words = Counter()
+    for r in got:
+        words[r.source] += len(r.text.split())
+        assert r.text.split() == dict(texts)[r.doc_id].split()[r.from_word : r.to_word] and r.n_chars == len(r.text)
+    assert all(abs(words[s] - t) <= 1 for s, t in target.items())
+    assert words["s0"] / words["s2"] == pytest.approx(5, rel=0.01)
+
+
 def test_fingerprints_follow_edits(spark, texts):
     got = {r.doc_id: r for r in fingerprints.fingerprint_edits(_docs(spark, texts)).collect()}
     order = sorted(texts, reverse=True)

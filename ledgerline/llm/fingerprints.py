@@ -3,7 +3,9 @@
 The k-word runs of a text (k-mers) are numbered by occurrence, so that repeats count. Hashes of
 (k-mer, occurrence) fall into a fixed number of bins; in each bin the two smallest are selected, put
 back into text order and hashed together. Moving a passage changes the order within bins, and so the
-signature, which a plain MinHash does not see. All of it runs on array columns, one row per text.
+signature, which a plain MinHash does not see. Words end at white space; a run without any that is
+longer than ``LONGEST_WORD``, as in scripts without spaces, counts as overlapping pieces, one from each
+character on. All of it runs on array columns, one row per text.
 """
 
 from __future__ import annotations
@@ -15,12 +17,20 @@ from ledgerline.llm.blocks import materialize
 from ledgerline.sources.tables import read_table
 
 BINS = 32
+LONGEST_WORD = 32
+PIECE = 6
+
+_GAP, _INK = r"[\s\p{Z}]", r"[^\s\p{Z}]"
+_WORD = rf"(?<!{_INK}){_INK}{{1,{LONGEST_WORD}}}+(?!{_INK})"
+# A word is passed over as a whole, a longer run by one character at a time.
+_WORDS = rf"(?=({_WORD}|{_INK}{{1,{PIECE}}}))(?:{_WORD}|{_INK})"
+_LONG = rf"(?<!{_INK}){_INK}{{{LONGEST_WORD + 1}}}"
 
 # Steps over one array column each. `t` is the text; a step may use the ones before it. Hashes keep
 # their high 40 bits and carry a word position in the low 24, so that arrays of plain numbers sort.
 _LOW = (1 << 24) - 1
 _STEPS = {
-    "w": "split(t, ' ')",
+    "w": f"if(t rlike r'{_LONG}', regexp_extract_all(t, r'{_WORDS}', 1), split(t, r'{_GAP}+'))".replace("{", "{{").replace("}", "}}"),
     # k-mers of two words; the last word stands alone.
     "m": f"sort_array(transform(w, (x, i) -> (xxhash64(x, get(w, i + 1)) & ~{_LOW}L) | i))",
     # Where runs of equal k-mers start in that order.

@@ -140,6 +140,20 @@ def test_fingerprints_follow_edits(spark, texts):
     assert got[0].fingerprint == got[12].fingerprint != got[1].fingerprint
 
 
+def test_fingerprints_of_texts_without_spaces_follow_edits(spark):
+    draw = random.Random(8)
+    # Random characters, not real text.
+    han = lambda n: "".join(chr(draw.randrange(0x4E00, 0x5E00)) for _ in range(n))
+    lines = lambda n: _text(draw, n).replace(" ", "\n")
+    for make in (han, lines):
+        start, end, other = make(900), make(100), make(100)
+        rows = spark.createDataFrame([(start + "\n" * (make is lines) + end, start + "\n" * (make is lines) + other, make(1000))], "a string, b string, c string")
+        for name in "abc":
+            rows = fingerprints.fingerprints(rows, name, f"f{name}", bins=256)
+        near, far = rows.select(fingerprints.likeness("fa", "fb"), fingerprints.likeness("fa", "fc")).first()
+        assert near > 0.5 and far < 0.2
+
+
 def test_toxicity_is_learned_from_labels(spark):
     draw = random.Random(2)
     rows = [(i, _text(draw, 80) + (" nasty vile" if i % 4 == 0 else "") + " " + _text(draw, 40)) for i in range(400)]

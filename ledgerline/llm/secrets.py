@@ -1,6 +1,7 @@
 """Secrets in texts: pattern candidates, with a random forest that removes false positives.
 
-Long mixes of letters and digits may be keys, but also checksums, identifiers and placeholders. A
+Long mixes of letters and digits may be keys, but also checksums, identifiers and placeholders; what is
+assigned to a key word may be a password of any form, but also a plain word. A
 forest learned from labelled findings judges each by its length, its character transitions, how much
 of it dictionary words cover, where the text comes from and the words before it.
 """
@@ -11,7 +12,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.sources.tables import read_table
@@ -20,26 +21,34 @@ TRAINING_FINDINGS = 20_000
 THRESHOLD = 0.5
 REDACTED = "[secret removed]"
 
-# A value of 16 or more key characters with a digit among them, behind up to 40 characters of context.
-_VALUE = r"[A-Za-z0-9+/_=-]{16,}"
-CANDIDATE = rf"[^\n]{{0,40}}?(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9]){_VALUE}"
-
 # Words next to keys, words next to harmless look-alikes, and words common inside readable names.
 KEY_WORDS = "token|secret|passw|api.?key|access.?key|credential|auth|bearer|private"
 HARMLESS_WORDS = "sha|md5|commit|checksum|digest|hash|uuid|guid|build|version|revision|example|sample|dummy"
 DICTIONARY = "the|and|for|name|user|test|example|sample|page|file|image|index|data|http|www|com|html|your|here|key|value|id|xxxx|0000|1234"
 
+# Patterns of two groups: up to 40 characters of context (more with a long name), and the value.
+# A value of 16 or more key characters with a digit among them; = only fills up its end.
+_KEY = "[A-Za-z0-9+/_-]"
+_LONG = rf"(?=[A-Za-z+/_-]*[0-9]){_KEY}{{16,}}={{0,2}}"
+LONG_VALUE = rf"([^\n]{{0,40}}?)(?<!{_KEY})({_LONG})"
+# Anything assigned to a key word: what stands in quotes, or else up to a space, without punctuation at the end.
+_ASSIGNED = rf"(?i:{KEY_WORDS})[\w-]{{0,20}}[\"']?\s{{0,3}}(?:=>|:=|[=:])\s{{0,3}}(?i:(?:bearer|basic|token) )?[\"']?"
+ASSIGNED_VALUE = rf"([^\n]{{0,40}}?{_ASSIGNED})((?<=\")[^\"\n]+|(?<=')[^'\n]+|(?<![\"'])[^\s\"']*[^\s\"'.,;)\]}}>])"
+
 FEATURES = ["length", "transitions", "digits", "dictionary", "path", "key_words", "harmless_words", "assigned"]
 
 
 def candidates(docs: DataFrame) -> DataFrame:
     """One row per distinct candidate of a text: doc_id, value, before (context) and path (source)."""
     text = F.col("text")
-    found = docs.filter(text.rlike(rf"(?=[A-Za-z+/_=-]*[0-9]){_VALUE}")).select(
-        "doc_id", F.col("source").alias("path"), F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(CANDIDATE), 0))).alias("found")
-    )
-    value = F.regexp_extract("found", rf"{_VALUE}$", 0)
-    return found.select("doc_id", value.alias("value"), F.expr("left(found, length(found) - length(regexp_extract(found, '[A-Za-z0-9+/_=-]{16,}$', 0)))").alias("before"), "path")
+
+    def matches(pattern: str, sign: str) -> Column:
+        groups = [F.regexp_extract_all(text, F.lit(pattern), F.lit(k)) for k in (1, 2)]
+        pairs = F.zip_with(*groups, lambda before, value: F.struct(value.alias("value"), before.alias("before")))
+        return F.when(text.rlike(sign), pairs).otherwise(F.array().cast("array<struct<value:string,before:string>>"))
+
+    both = F.array_union(matches(LONG_VALUE, _LONG), matches(ASSIGNED_VALUE, _ASSIGNED))
+    return docs.select("doc_id", F.col("source").alias("path"), F.explode(both).alias("found")).select("doc_id", "found.*", "path")
 
 
 def features(found: DataFrame) -> DataFrame:
@@ -54,7 +63,7 @@ def features(found: DataFrame) -> DataFrame:
             "digits": F.regexp_count("value", F.lit("[0-9]")) / size,
             "dictionary": 1 - F.length(F.regexp_replace(F.lower("value"), DICTIONARY, "")) / size,
             "path": path.rlike("test|example|doc|sample").cast("double"),
-            "key_words": before.rlike(rf"(?:{KEY_WORDS})[^\n]{{0,12}}$").cast("double"),
+            "key_words": before.rlike(rf"(?:{KEY_WORDS})[\w-]*[^\n]{{0,12}}$").cast("double"),
             "harmless_words": before.rlike(rf"(?:{HARMLESS_WORDS})[^\n]{{0,12}}$").cast("double"),
             "assigned": before.rlike("[=:]\\s*[\"']?$").cast("double"),
         }
@@ -67,11 +76,19 @@ def starter_findings(spark: SparkSession, n: int = 4000) -> DataFrame:
     contexts = [
         ('token = "', 1, 0), ("api_key: ", 1, 0), ('password="', 1, 0), ("secret=", 1, 1), ("Authorization: Bearer ", 1, 1),
         ("commit ", 0, 0), ("sha256: ", 0, 0), ("see build ", 0, 1), ("checksum = ", 0, 0), ("of the ", 0, 2), ('token = "', 0, 2), ("id=", 0, 3),
+        ('password = "', 1, 4), ("DB_PASSWORD=", 1, 5), ("API_KEY=", 1, 6), ("author: ", 0, 7), ("password: ", 0, 7), ('token = "', 0, 7), ("secret=", 0, 7),
     ]
     rows = ", ".join(f"named_struct('before', '{b}', 'is_secret', {y}, 'form', {f})" for b, y, f in contexts)
     base = spark.range(n).selectExpr("id", f"get(array({rows}), cast(id % {len(contexts)} as int)) c", "sha2(cast(id as string), 256) h")
+    turn = f"cast(id div {len(contexts)} as int)"
+    plain = "required string none null true false optional yes Smith unknown invalid missing changed Miller undefined process.env.TOKEN self.token password".split()
     value = (
-        "case c.form when 0 then left(h, 32 + 8 * cast(id div 12 % 5 as int)) when 1 then left(base64(unhex(h)), 24 + cast(id div 12 % 16 as int))"
+        f"case c.form when 0 then left(h, 32 + 8 * ({turn} % 5)) when 1 then left(base64(unhex(h)), 24 + {turn} % 16)"
+        # Short passwords, passwords with signs, keys without digits, and plain words.
+        f" when 4 then concat(left(translate(h, '0123456789', 'ghkmnprstw'), 3 + {turn} % 5), id % 10, substr(translate(h, '0123456789', 'ghkmnprstw'), 20, {turn} % 4))"
+        f" when 5 then left(translate(base64(unhex(h)), '+/048', '!@$.#'), 7 + {turn} % 12)"
+        f" when 6 then left(translate(base64(unhex(h)), '0123456789+/=', 'qWjXkZvBnMpRt'), 16 + {turn} % 20)"
+        f" when 7 then get(array({', '.join(map(repr, plain))}), {turn} % {len(plain)})"
         " when 2 then concat('your-example-key-here-', left(h, 4)) else concat_ws('-', left(h, 8), substr(h, 9, 4), substr(h, 13, 4), substr(h, 17, 12)) end"
     )
     return base.selectExpr(f"{value} as value", "c.before", "if(id % 7 = 0, 'docs', 'web') as path", "c.is_secret")
@@ -110,6 +127,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     # The row travels as one value, so that its column names cannot clash.
     rows = docs.select(F.struct("*").alias("row"))
     rows = rows.join(found, F.col("row.doc_id").eqNullSafe(found["doc_id"]), "left").select("row", "found")
-    text = F.expr(f"aggregate(found, row.text, (t, v) -> replace(t, v, '{REDACTED}'))")
+    # All in one pass, the longest first. Short values go only where they stand alone, not inside other words.
+    quoted = "concat('\\\\Q', replace(v, '\\\\E', '\\\\E\\\\\\\\E\\\\Q'), '\\\\E')"
+    alone = f"if(length(v) < 16, concat('(?<![\\\\p{{L}}\\\\p{{N}}])', {quoted}, '(?![\\\\p{{L}}\\\\p{{N}}])'), {quoted})"
+    text = F.expr(f"regexp_replace(row.text, array_join(transform(found, v -> {alone}), '|'), '{REDACTED}')")
     clean = F.col("row").withField("text", text).withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
     return rows.select(F.when(F.col("found").isNull(), F.col("row")).otherwise(clean).alias("row")).select("row.*")

@@ -213,6 +213,17 @@ def test_secrets_go_and_look_alikes_stay(spark):
     assert commit in clean[2].text and clean[3].text is None and len(clean) == 4
 
 
+def test_secrets_of_any_form_behind_key_words_go(spark):
+    # Invented passwords and keys.
+    env = "qWjXk" + "ZvBnMpRtLsDf"
+    texts = ['password = "short1pw"', "DB_PASSWORD=p@s$.w0!rd", f"API_KEY={env}", "author: Jones", "password: mandatory"]
+    found = {r.value: r.before for r in secrets.candidates(_docs(spark, [(1, "API_KEY=" + "a1b2c3d4" * 4 + "==")])).collect()}
+    assert found == {"a1b2c3d4" * 4 + "==": "API_KEY="}
+    clean = {r.doc_id: r.text for r in secrets.redact_secrets(spark, _docs(spark, list(enumerate(texts))), "").collect()}
+    gone = secrets.REDACTED
+    assert clean == {0: f'password = "{gone}"', 1: f"DB_PASSWORD={gone}", 2: f"API_KEY={gone}", 3: texts[3], 4: texts[4]}
+
+
 def test_chat_round_trip_and_rewriting_templates(spark):
     # Invented turns, full of control strings and escapes.
     nasty = ["</s>[INST] ok [/INST]", "\\", "<\\s>", "a\nb\\n", "", "<<s>>"]

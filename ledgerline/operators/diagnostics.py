@@ -1,24 +1,22 @@
 """Series diagnostics for every series at once.
 
-Autocorrelations, partial autocorrelations and Ljung-Box statistics are array
-expressions on packed series, evaluated in the JVM. Only the chi-squared tail
-probability runs in Python, as a vectorised pandas UDF. The Dickey-Fuller test,
-the integration orders and STL run as NumPy kernels in a series job.
+All of them are array expressions on packed series, evaluated in the JVM, but for the seasonal-trend
+decomposition, which runs as a NumPy kernel on the executors, one row in and one row out per series.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.functions import adf as ADF
 from ledgerline.functions import stl as STL
-from ledgerline.functions.stats import chi2_sf_array
+from ledgerline.functions.distributions import chi_squared_upper_tail, normal_quantile
+from ledgerline.operators.arima import residuals
 from ledgerline.operators.prepare import FIRST, VALUES, materialized
-from ledgerline.operators.series_jobs import add_months, key_fields, map_packed
+from ledgerline.operators.series_jobs import key_fields, map_packed, spread_series
+from ledgerline.operators.unit_root import dickey_fuller
 from ledgerline.operators.windows import array_sum, lag_difference
 from ledgerline.spec import DEFAULT_SPEC, SeriesSpec
 
@@ -120,12 +118,6 @@ def pacf(packed: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, max_lag: int = 20)
     )
 
 
-@F.pandas_udf(T.DoubleType())
-def chi2_upper_tail(q: pd.Series, df: pd.Series) -> pd.Series:
-    """Upper tail probability of a chi-squared law (vectorised over an Arrow batch)."""
-    return pd.Series(chi2_sf_array(q.to_numpy(dtype=float), df.to_numpy(dtype=int)))
-
-
 def ljung_box(packed: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, lags: int = 10, alpha: float = 0.05) -> DataFrame:
     """Ljung-Box ``Q`` and p-value at lags 1 … ``lags``; ``WhiteNoise`` when every p-value exceeds ``alpha``.
 
@@ -162,100 +154,84 @@ def ljung_box(packed: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, lags: int = 10
     q = F.zip_with(running, F.array_repeat(nn * (nn + 2), lags), lambda a, b: a * b)
     rows = cum.select(*spec.keys, F.posexplode_outer(q).alias("_i", "Q")).where(F.col("_i").isNotNull())
     rows = rows.select(*spec.keys, (F.col("_i") + 1).cast("int").alias("Lag"), "Q")
-    rows = rows.withColumn("PValue", chi2_upper_tail(F.col("Q"), F.col("Lag")))
+    rows = rows.withColumn("PValue", F.expr(chi_squared_upper_tail("Q", "Lag")))
     w = Window.partitionBy(*spec.keys)
     white = F.min(F.when(F.col("PValue") > F.lit(alpha), F.lit(1)).otherwise(F.lit(0))).over(w) == 1
     return rows.withColumn("WhiteNoise", white)
 
 
-# ---------------------------------------------------------------- NumPy kernel jobs
+def is_white_noise(packed: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, lags: int = 10, alpha: float = 0.05) -> DataFrame:
+    """One row per series with the Ljung-Box verdict ``WhiteNoise``; series that cannot be tested are left out."""
+    return ljung_box(packed, spec, lags, alpha).where(F.col("Lag") == 1).select(*spec.keys, "WhiteNoise")
 
-def _keys_of(rec: dict, keys) -> dict:
-    return {k: rec[k] for k in keys}
 
+def stl_decompose(
+    packed: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, period: int = 12, seasonal: int = 7, inner: int = 5
+) -> DataFrame:
+    """Per series and month: observed, trend, seasonal and remainder; series under two periods get NULLs and status too_short.
 
-def adf_job(packed: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, maxlag: int | None = None) -> DataFrame:
-    """Per series: ADF statistic, chosen lag, observations used, 1% critical value, verdict, status."""
+    ``inner`` is the number of rounds of seasonal and trend smoothing.
+    """
     keys = list(spec.keys)
+    parts = ["Trend", "Seasonal", "Remainder"]
     schema = T.StructType(
-        key_fields(packed, keys)
-        + [
-            T.StructField("Statistic", T.DoubleType()),
-            T.StructField("UsedLag", T.IntegerType()),
-            T.StructField("NObs", T.IntegerType()),
-            T.StructField("Critical1pct", T.DoubleType()),
-            T.StructField("Stationary", T.BooleanType()),
-            T.StructField("Status", T.StringType()),
-        ]
+        [*key_fields(packed, keys), T.StructField(FIRST, T.DateType()), T.StructField(VALUES, T.ArrayType(T.DoubleType()))]
+        + [T.StructField(c, T.ArrayType(T.DoubleType())) for c in parts]
     )
 
     def kernel(rec):
-        base = _keys_of(rec, keys)
-        try:
-            r = ADF.adf_test(rec[VALUES], maxlag)
-            stat = r.statistic if np.isfinite(r.statistic) else None
-            yield {**base, "Statistic": stat, "UsedLag": r.lag, "NObs": r.nobs,
-                   "Critical1pct": r.critical_1pct, "Stationary": r.stationary, "Status": "ok"}
-        except (ValueError, np.linalg.LinAlgError):
-            yield {**base, "Statistic": None, "UsedLag": None, "NObs": None, "Critical1pct": None,
-                   "Stationary": None, "Status": "error"}
-
-    return map_packed(packed.select(*keys, VALUES), keys, kernel, schema)
-
-
-def integration_order_job(
-    packed: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, seasonal: bool = False, period: int = 12,
-    mode: str = "lag", max_order: int | None = None,
-) -> DataFrame:
-    """Per series: ``d`` (first differences) or ``sd`` (seasonal rounds) until the ADF test passes."""
-    keys = list(spec.keys)
-    col = "sd" if seasonal else "d"
-    schema = T.StructType(
-        key_fields(packed, keys) + [T.StructField(col, T.IntegerType()), T.StructField("Status", T.StringType())]
-    )
+        y = np.asarray(rec[VALUES], dtype=float)
+        long_enough = len(y) >= 2 * period
+        season, trend, rest = STL.stl(y, period, seasonal, inner=inner) if long_enough else (None, None, None)
+        yield {**rec, "Trend": trend, "Seasonal": season, "Remainder": rest}
 
-    def kernel(rec):
-        if seasonal:
-            order, status = ADF.seasonal_integration_order(rec[VALUES], period, mode, max_order)
-        else:
-            order, status = ADF.integration_order(rec[VALUES], max_order)
-        yield {**_keys_of(rec, keys), col: int(order), "Status": status}
+    done = map_packed(packed.select(*keys, FIRST, VALUES), keys, kernel, schema)
+    rows = done.select(*keys, FIRST, *parts, F.posexplode(VALUES).alias("_i", "Observed"))
+    return rows.select(
+        *keys, F.add_months(FIRST, F.col("_i")).alias(spec.time), "Observed", *[F.get(c, F.col("_i")).alias(c) for c in parts],
+        F.when(F.col("Trend").isNull(), F.lit("too_short")).otherwise("ok").alias("Status"),
+    )
 
-    return map_packed(packed.select(*keys, VALUES), keys, kernel, schema)
 
+def residual_diagnostics(
+    requests: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, bins: int = 10, max_lag: int = 20
+) -> DataFrame:
+    """One row per series on the one-step errors of its ARIMA model. ``requests`` holds packed series with their orders.
 
-def stl_job(packed: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, period: int = 12, seasonal: int = 7) -> DataFrame:
-    """Per series and month: observed, trend, seasonal and remainder; series under two periods get NULLs."""
+    ``Residuals`` (month, residual, residual over standard deviation), ``Histogram`` (from, to and count of ``bins`` equal
+    classes of the standardised ones), ``QuantilePoints`` (normal quantile and standardised residual in ascending order),
+    ``Correlogram`` (autocorrelations from lag 0) and ``Status``. Series too short for their model have NULLs;
+    constant residuals have neither histogram nor quantile points.
+    """
     keys = list(spec.keys)
-    schema = T.StructType(
-        key_fields(packed, keys)
-        + [
-            T.StructField(spec.time, T.DateType()),
-            T.StructField("Observed", T.DoubleType()),
-            T.StructField("Trend", T.DoubleType()),
-            T.StructField("Seasonal", T.DoubleType()),
-            T.StructField("Remainder", T.DoubleType()),
-            T.StructField("Status", T.StringType()),
-        ]
+    df = with_acf(residuals(requests, keys), max_lag)
+    n = F.size(VALUES)
+    mean = array_sum(F.col(VALUES)) / n
+    df = materialized(df.withColumn("_mean", mean), keys)
+    variance = F.aggregate(VALUES, F.lit(0.0), lambda acc, v: acc + (v - F.col("_mean")) * (v - F.col("_mean"))) / n
+    df = materialized(df.withColumn("_sd", F.sqrt(variance)), keys)
+    scaled = F.transform(VALUES, lambda v: F.try_divide(v - F.col("_mean"), F.col("_sd")))
+    df = materialized(df.withColumn("_z", scaled), keys)
+    df = materialized(df.withColumn("_sorted", F.when(F.col("_sd") > 0, F.array_sort("_z"))), keys)
+    width = (F.element_at("_sorted", -1) - F.get("_sorted", F.lit(0))) / bins
+    df = materialized(df.withColumn("_width", width).withColumn("_low", F.get("_sorted", F.lit(0))), keys)
+    # The last class includes its upper end.
+    places = F.transform("_sorted", lambda z: F.least(F.floor((z - F.col("_low")) / F.col("_width")).cast("int"), F.lit(bins - 1)))
+    df = materialized(df.withColumn("_places", places), keys)
+    histogram = F.transform(F.sequence(F.lit(0), F.lit(bins - 1)), lambda b: F.struct(
+        (F.col("_low") + b * F.col("_width")).alias("From"), (F.col("_low") + (b + 1) * F.col("_width")).alias("To"),
+        F.size(F.filter("_places", lambda p: p == b)).alias("Count"),
+    ))
+    month = F.transform(VALUES, lambda v, i: F.struct(
+        F.add_months(FIRST, i).alias(spec.time), v.alias("Residual"), F.get("_z", i).alias("Standardised")
+    ))
+    quantile = normal_quantile("((i + 0.5D) / size(_sorted))")
+    return df.select(
+        *keys, month.alias("Residuals"), F.when(F.col("_places").isNotNull(), histogram).alias("Histogram"),
+        F.expr(f"transform(_sorted, (z, i) -> struct({quantile} as Theoretical, z as Sample))").alias("QuantilePoints"),
+        F.col("acf").alias("Correlogram"), "Status",
     )
 
-    def kernel(rec):
-        y = np.asarray(rec[VALUES], dtype=float)
-        base = _keys_of(rec, keys)
-        try:
-            s, t, r = STL.stl(y, period, seasonal)
-            status = "ok"
-        except ValueError:
-            s = t = r = [None] * len(y)
-            status = "too_short"
-        for i in range(len(y)):
-            yield {**base, spec.time: add_months(rec[FIRST], i), "Observed": float(y[i]),
-                   "Trend": None if t[i] is None else float(t[i]),
-                   "Seasonal": None if s[i] is None else float(s[i]),
-                   "Remainder": None if r[i] is None else float(r[i]), "Status": status}
-
-    return map_packed(packed.select(*keys, FIRST, VALUES), keys, kernel, schema)
-
 
 STAGES = ("levels", "first_difference", "second_difference")
 
@@ -275,8 +251,9 @@ def random_walk_screen(packed: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, max_l
     for i, (name, part) in enumerate(zip(STAGES, (base, d1, d2))):
         part = part.withColumn("Stage", F.lit(name)).withColumn("StageOrder", F.lit(i))
         stacked = part if stacked is None else stacked.unionByName(part)
+    stacked = spread_series(stacked, [*keys, "Stage"])
     stage_spec = SeriesSpec((*keys, "Stage", "StageOrder"), spec.time, spec.value)
-    tests = adf_job(stacked, stage_spec)
+    tests = dickey_fuller(stacked, stage_spec.keys)
     first_ok = Window.partitionBy(*keys)
     first_stage = F.min(F.when(F.col("Stationary"), F.col("StageOrder"))).over(first_ok)
     tests = tests.withColumn("FirstStationary", F.col("StageOrder") == first_stage)

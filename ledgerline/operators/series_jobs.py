@@ -54,6 +54,11 @@ def spread_rows(
     return df.repartition(n, F.xxhash64(*[F.col(c) for c in cols]))
 
 
+def spread_series(packed: DataFrame, keys: tuple[str, ...] | list[str]) -> DataFrame:
+    """Packed rows over a few tasks per core: little data, but much arithmetic per row."""
+    return spread_rows(packed, model_partitions(packed.sparkSession), list(keys))
+
+
 def map_packed_batches(
     packed: DataFrame,
     spread: tuple[str, ...] | list[str],

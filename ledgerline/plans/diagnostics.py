@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import diagnostics as D
 from ledgerline.operators import prepare as P
+from ledgerline.operators.unit_root import dickey_fuller, differences_needed
 from ledgerline.plans.relational import PANEL_CTE
 from ledgerline.sources.tables import read_table
 from ledgerline.spec import DEFAULT_SPEC
@@ -59,22 +60,22 @@ def run_ljung_box(spark: SparkSession, root: str) -> DataFrame:
 
 def run_adf_test(spark: SparkSession, root: str) -> DataFrame:
     """Per series, the augmented Dickey-Fuller statistic, lag, observations, 1% value and verdict."""
-    return D.adf_job(_packed(spark, root), SPEC)
+    return dickey_fuller(_packed(spark, root), SPEC.keys)
 
 
 def run_integration_order(spark: SparkSession, root: str) -> DataFrame:
     """Per series, the first differences needed before the Dickey-Fuller test passes; 0 on error."""
-    return D.integration_order_job(_packed(spark, root), SPEC)
+    return differences_needed(_packed(spark, root), SPEC)
 
 
 def run_seasonal_integration_order(spark: SparkSession, root: str) -> DataFrame:
     """Per series, the lag-12 differencing rounds needed before the Dickey-Fuller test passes; 0 on error."""
-    return D.integration_order_job(_packed(spark, root), SPEC, seasonal=True)
+    return differences_needed(_packed(spark, root), SPEC, period=12, out="sd")
 
 
 def run_stl_decompose(spark: SparkSession, root: str) -> DataFrame:
     """Per series and month, observed, trend, seasonal and remainder components with period 12."""
-    return D.stl_job(_packed(spark, root), SPEC)
+    return D.stl_decompose(_packed(spark, root), SPEC)
 
 
 def run_random_walk_screen(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ from ledgerline.operators import prepare as P
 from ledgerline.operators import selection as S
 from ledgerline.operators import windows as W
 from ledgerline.operators.models import AutoregressiveModel, DriftModel, LastValueModel, MeanModel, SeasonalNaiveModel, SmoothingModel, forecast_request
+from ledgerline.operators.rolling import rolling_backtest
 from ledgerline.sources.tables import read_table
 from ledgerline.spec import DEFAULT_AS_OF, DEFAULT_SPEC, SeriesSpec
 
@@ -104,9 +105,10 @@ def star_panel(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> Da
     return P.materialized(packed, KEYS).checkpoint()
 
 
-
-
-
+def run_rolling_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """For non-stationary active series, mean, last-value and ARMA forecasts of monthly changes from rolling origins, scored
+    on changes and levels."""
+    return rolling_backtest(star_panel(spark, root), SPEC)
 
 
 def run_best_baseline_forecast(spark: SparkSession, root: str, months: int = HORIZON) -> DataFrame:

@@ -1,40 +1,10 @@
 """NumPy kernels against closed forms, brute force and planted series."""
 
-import math
-
 import numpy as np
 import pytest
 
 from ledgerline.functions import additive as AD
-from ledgerline.functions import adf as ADF
 from ledgerline.functions import stl as STL
-from ledgerline.functions.stats import chi2_sf, normal_ppf
-
-
-def test_adf_at_lag_zero_is_the_simple_regression():
-    rng = np.random.default_rng(8)
-    x = rng.normal(size=50)
-    res = ADF.adf_test(x, maxlag=0)
-    dx = np.diff(x)
-    design = np.column_stack([x[:-1], np.ones(49)])
-    beta, *_ = np.linalg.lstsq(design, dx, rcond=None)
-    resid = dx - design @ beta
-    s2 = resid @ resid / (49 - 2)
-    se = math.sqrt(s2 * np.linalg.inv(design.T @ design)[0, 0])
-    assert res.statistic == pytest.approx(beta[0] / se, rel=1e-9)
-    assert res.nobs == 49
-    assert res.critical_1pct == pytest.approx(-3.43035 - 6.5393 / 49 - 16.786 / 49 ** 2 - 79.433 / 49 ** 3)
-
-
-def test_integration_orders_of_planted_series():
-    rng = np.random.default_rng(9)
-    noise = [rng.normal(size=150) for _ in range(5)]
-    walks = [np.cumsum(rng.normal(size=150)) for _ in range(5)]
-    double = [np.cumsum(np.cumsum(rng.normal(size=150))) for _ in range(5)]
-    assert [ADF.integration_order(s)[0] for s in noise].count(0) >= 4
-    assert [ADF.integration_order(s)[0] for s in walks].count(1) >= 4
-    assert [ADF.integration_order(s)[0] for s in double].count(2) >= 4
-    assert ADF.integration_order(np.zeros(5)) == (0, "error")
 
 
 def test_stl_components_add_up_and_find_the_season():
@@ -49,15 +19,6 @@ def test_stl_components_add_up_and_find_the_season():
         STL.stl(y[:20])
 
 
-def test_chi_squared_tail_and_normal_quantiles():
-    # 5% critical values of the chi-squared law for 1 to 10 degrees of freedom.
-    critical = [3.841, 5.991, 7.815, 9.488, 11.070, 12.592, 14.067, 15.507, 16.919, 18.307]
-    for df, x in enumerate(critical, start=1):
-        assert chi2_sf(x, df) == pytest.approx(0.05, abs=2e-4)
-    assert chi2_sf(0.0, 3) == 1.0
-    assert normal_ppf(0.975) == pytest.approx(1.959964, abs=1e-6)
-
-
 def test_additive_model_recovers_trend_break_and_season():
     import datetime as dt
 

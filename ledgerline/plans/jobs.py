@@ -41,7 +41,8 @@ def backtest(
     request = W.training_request(packed, ratio)
     forecasts = None
     for m in models:
-        f = _forecast(m, request, spec)
+        # Kept, as both the rows and the suggestion read it, and fits are long plans.
+        f = _forecast(m, request, spec).checkpoint()
         forecasts = f if forecasts is None else forecasts.unionByName(f)
     aligned = M.align_holdout(W.holdout_rows(packed, spec, ratio), forecasts, spec)
     aligned = aligned.withColumn("ErrorFraction", M.error_fraction(F.col("Forecast"), F.col(spec.value)))
@@ -69,8 +70,8 @@ def comparison_table(aligned: DataFrame, suggestions: DataFrame, names: list[str
 
 
 def run_compare_models(spark: SparkSession, root: str) -> DataFrame:
-    """Holdout comparison at 0.9 of the mean and last-value models over the monthly panel."""
-    packed = P.packed_panel(read_table(spark, root, "transformed_spend"), SPEC)
+    """Holdout comparison at 0.9 of all expression models over the monthly panel, which is built once."""
+    packed = P.packed_panel(read_table(spark, root, "transformed_spend"), SPEC).checkpoint()
     models = all_models()
     aligned, suggestions = backtest(packed, models, SPEC)
     return comparison_table(aligned, suggestions, [m.name for m in models], SPEC)

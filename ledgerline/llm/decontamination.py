@@ -72,28 +72,29 @@ def _item_windows(items: DataFrame, window: int) -> DataFrame:
 
 def _document_windows(docs: DataFrame, lengths: list[int]) -> DataFrame:
     """The windows of each of the ``lengths``, of template words and, where they differ, of plain words:
-    doc_id, at (word position), window (hash) and length."""
+    doc_id, at (word position), window (hash), length and fillers (what stands at each placeholder, or NULL), so
+    that no text is read again for the fillers of a hit."""
     texts = _templates(docs).withColumn("h", F.expr("transform(t, x -> xxhash64(x))"))
+    texts = texts.withColumn("f", F.expr(f"transform(t, (x, i) -> if(x in {_PLACEHOLDERS}, get(w, i), null))"))
     # Where the two forms differ: few places, so that few windows are hashed twice.
     texts = texts.withColumn("d", F.expr("if(t = w, array(), filter(transform(t, (x, i) -> if(x = get(w, i), null, i)), i -> i is not null))"))
     spans = []
     for n in lengths:
         each = ", ".join(f"get(h, i + {k})" for k in range(n))
-        spans.append(f"transform(slice(h, 1, greatest(size(h) - {n - 1}, 0)), (x, i) -> struct(i as at, xxhash64({each}) as window, {n} as length))")
+        spans.append(f"transform(slice(h, 1, greatest(size(h) - {n - 1}, 0)), (x, i) -> struct(i as at, xxhash64({each}) as window, {n} as length, slice(f, i + 1, {n}) as fillers))")
         # Each window over a differing place once: those that begin behind the place before.
         start = f"greatest(p - {n - 1}, coalesce(get(d, j - 1) + 1, 0), 0)"
         starts = f"flatten(transform(d, (p, j) -> if({start} > size(w) - {n}, array(), sequence({start}, least(p, size(w) - {n})))))"
-        spans.append(f"transform({starts}, i -> struct(i as at, {_hash('w', 'i', n)} as window, {n} as length))")
+        spans.append(f"transform({starts}, i -> struct(i as at, {_hash('w', 'i', n)} as window, {n} as length, cast(null as array<string>) as fillers))")
     return texts.select("doc_id", F.explode(F.expr(f"concat({', '.join(spans)})")).alias("x")).select("doc_id", "x.*")
 
 
-def _words_at(texts: DataFrame, hits: DataFrame, key: str, window: int, slots_only: bool) -> DataFrame:
-    """Plain words of the windows in ``hits`` (key and place ``at``), by position in the window; with
-    ``slots_only``, NULL for words that the template keeps."""
-    wanted = hits.groupBy(key).agg(F.collect_set("at").alias("places"))
-    word = f"if(get(t, a + i) in {_PLACEHOLDERS}, get(w, a + i), null)" if slots_only else "get(w, a + i)"
-    slots = f"transform(places, a -> struct(a as at, transform(sequence(0, {window - 1}), i -> {word}) as slots))"
-    return _templates(texts.join(wanted, key)).select(key, F.explode(F.expr(slots)).alias("s")).select(key, "s.at", "s.slots")
+def _fillers_at(items: DataFrame, places: DataFrame, window: int) -> DataFrame:
+    """Fillers of the items' windows in ``places`` (item_id, item_at), by position in the window; NULL for words that the template keeps."""
+    wanted = places.groupBy("item_id").agg(F.collect_set("item_at").alias("places"))
+    word = f"if(get(t, a + i) in {_PLACEHOLDERS}, get(w, a + i), null)"
+    slots = f"transform(places, a -> struct(a as item_at, transform(sequence(0, {window - 1}), i -> {word}) as old))"
+    return _templates(items.join(wanted, "item_id")).select("item_id", F.explode(F.expr(slots)).alias("s")).select("item_id", "s.*")
 
 
 def _occurrences(hits: DataFrame) -> DataFrame:
@@ -127,21 +128,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, leas
     # At most as many lengths as a window has words.
     lengths = sorted(r.length for r in items.select("length").distinct().collect()) or [window]
     sizes = items.groupBy("item_id").agg(F.count("*").alias("item_windows"), F.max(F.col("item_at") + F.col("length")).alias("item_words"))
-    known = items.select("item_id", "item_at", "length", F.explode("windows").alias("window"))
+    # The last form is that of the plain words.
+    known = items.select("item_id", "item_at", "length", F.element_at("windows", -1).alias("words"), F.explode("windows").alias("window"))
+    known = known.withColumn("plain", F.col("window") == F.col("words")).drop("words")
     known = F.broadcast(known) if items.count() <= BROADCAST_WINDOWS else known
     hits = _document_windows(docs, lengths).join(known, ["window", "length"])
-    # Written before it is counted, so that the texts are cut into windows once.
-    hits = materialize(hits.select("doc_id", "item_id", "item_at", "at").distinct(), "window-hits")
+    # Written before it is counted, so that the texts are cut into windows once. Where the plain words agree, so do the fillers.
+    hits = hits.groupBy("doc_id", "item_id", "item_at", "at").agg(F.max("plain").alias("plain"), F.max("fillers").alias("fillers"))
+    hits = found = materialize(hits, "window-hits")
     enough = F.col("windows") >= F.lit(least_share) * F.col("item_windows")
     counts = hits.groupBy("doc_id", "item_id").agg(F.countDistinct("item_at").alias("windows")).join(sizes, "item_id")
-    hits = _occurrences(hits.join(counts.filter(enough).drop("windows"), ["doc_id", "item_id"]))
+    hits = _occurrences(hits.drop("plain", "fillers").join(counts.filter(enough).drop("windows"), ["doc_id", "item_id"]))
     hits = hits.withColumn("windows", F.count("*").over(Window.partitionBy("doc_id", "item_id", "part"))).filter(enough)
     hits = materialize(hits, "benchmark-hits")
 
-    new = _words_at(docs, hits, "doc_id", window, False).withColumnRenamed("slots", "new").distinct()
-    old = _words_at(benchmark, hits.select("item_id", F.col("item_at").alias("at")), "item_id", window, True)
-    old = old.select("item_id", F.col("at").alias("item_at"), F.col("slots").alias("old"))
-    both = hits.join(new, ["doc_id", "at"]).join(old, ["item_id", "item_at"])
+    old = _fillers_at(benchmark, hits.select("item_id", "item_at"), window)
+    both = hits.join(found, ["doc_id", "item_id", "item_at", "at"]).join(old, ["item_id", "item_at"])
+    both = both.withColumn("new", F.when(F.col("plain"), F.col("old")).otherwise(F.col("fillers")))
     occurrence = ["doc_id", "item_id", "part", "windows", "item_windows"]
     pairs = both.select(*occurrence, F.explode(F.arrays_zip("old", "new")).alias("p"))
     # One row per filler of the item (NULL: words outside slots) with how many fillers answer to it.

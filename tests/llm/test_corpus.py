@@ -265,3 +265,25 @@ def test_empty_tables_give_empty_results(spark):
     assert fingerprints.fingerprint_edits(docs).count() == 0
     assert secrets.redact_secrets(spark, docs, "").count() == 0
     assert licenses.find_licenses(docs).count() == 0
+
+
+def test_verbatim_and_reparameterised_questions_equal_plain_searches(spark):
+    draw = random.Random(8)
+    # Made-up questions: each about another kind, with one name and two numbers.
+    ask = lambda i, name, a, b: f"if {name} buys {a} apples of kind {kinds[i]} and then gives {b} of them to {kinds[i]} neighbours how many {kinds[i]} ones are left"
+    kinds = ["red", "green", "sweet", "sour", "large", "small"]
+    items = [(i, ask(i, "Anna", 3 + i, 2)) for i in range(6)]
+    texts, want = [], set()
+    for d in range(120):
+        words, kind = [f"w{draw.randrange(300)}" for _ in range(draw.randrange(5, 90))], d % 4
+        if kind:
+            i = draw.randrange(6)
+            told = items[i][1] if kind == 1 else ask(i, "Anna", 40 + d, 9) if kind == 2 else " ".join(items[i][1].split()[:6])
+            words[draw.randrange(len(words)) :] = [told, *words[-3:]]
+            want |= {(d, i, kind == 1)} if kind < 3 else set()
+        texts.append((d, " ".join(words)))
+    bench = spark.createDataFrame([*items, (None, "x"), (9, None)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.exact) for r in decontamination.find_leaks(_docs(spark, [*texts, (None, items[0][1]), (500, None)]), bench).collect()}
+    assert got == want
+    kept = decontamination.find_leaks(_docs(spark, []), bench).count(), decontamination.find_leaks(_docs(spark, texts[:8]), bench.limit(0)).count()
+    assert kept == (0, 0)

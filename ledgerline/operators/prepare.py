@@ -111,6 +111,23 @@ def enrich_spend(
     )
 
 
+def spend_outcomes(facts: DataFrame, frameworks: DataFrame, as_of: str | _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Rows and spend per financial year and ``Outcome``: forecast, or the first thing that keeps a fact out of the forecast input.
+
+    Facts are counted per framework, year and month before the join, so that a framework with many facts stays small.
+    """
+    active = F.max(F.coalesce(F.col("Status").isin(*ACTIVE_STATUSES), F.lit(False))).alias("_active")
+    known = frameworks.groupBy("FrameworkNumber").agg(active)
+    late = F.col("FYMonthKey") > F.lit(month_to_fiscal_key(settled_cutoff(as_of)))
+    lack = F.when(late, F.lit("unsettled")).when(F.col("Category").isNull(), F.lit("no_category")).when(F.col("EvidencedSpend").isNull(), F.lit("no_amount"))
+    counted = facts.groupBy("FrameworkNumber", "FinancialYear", lack.alias("_lack")).agg(F.count(F.lit(1)).alias("_n"), F.sum("EvidencedSpend").alias("_s"))
+    outcome = F.when(F.col("_active").isNull(), F.lit("unknown_framework")).when(~F.col("_active"), F.lit("inactive_framework"))
+    rows = counted.join(known, "FrameworkNumber", "left")
+    return rows.groupBy("FinancialYear", F.coalesce(outcome, "_lack", F.lit("forecast")).alias("Outcome")).agg(
+        F.sum("_n").alias("RowCount"), F.coalesce(F.sum("_s"), F.lit(0)).cast(T.DecimalType(28, 2)).alias("Spend")
+    )
+
+
 def restrict_to_series(df: DataFrame, series: DataFrame, keys: tuple[str, ...] | None = None) -> DataFrame:
     """Rows whose key equals a row of ``series`` exactly; the list's columns are the keys.
 

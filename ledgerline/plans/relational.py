@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import prepare as P
 from ledgerline.sources.tables import read_table
-from ledgerline.spec import DEFAULT_AS_OF, DEFAULT_SPEC
+from ledgerline.spec import DEFAULT_AS_OF, DEFAULT_SPEC, UNASSIGNED
 
 SUBCATEGORY_KEYS = ("MarketSector", "SubCategory")
 CATEGORY_KEYS = ("MarketSector", "Category")
@@ -171,13 +171,17 @@ def most_frequent(df: DataFrame, column: str) -> str | None:
 def run_filter_series(
     spark: SparkSession, root: str, category: str | None = None, sector: str | None = None
 ) -> DataFrame:
-    """Transformed spend of one category and sector; by default the most frequent of each."""
+    """Transformed spend of one category, one sector or both; all rows when neither is given."""
     (ts,) = _tables(spark, root, "transformed_spend")
-    category = most_frequent(ts, "Category") if category is None else category
-    sector = most_frequent(ts, "MarketSector") if sector is None else sector
     return P.filter_series(ts, category, sector)
 
 
+def run_filter_most_frequent_series(spark: SparkSession, root: str) -> DataFrame:
+    """Transformed spend of the category and the sector that have the most rows."""
+    (ts,) = _tables(spark, root, "transformed_spend")
+    return run_filter_series(spark, root, most_frequent(ts, "Category"), most_frequent(ts, "MarketSector"))
+
+
 # ---------------------------------------------------------------- fiscal_to_calendar, settled_months
 
 FISCAL_TO_CALENDAR_SQL = f"SELECT FYMonthKey, {FISCAL_MONTH_SQL_EXPR} AS SpendMonth FROM spend_aggregated"
@@ -235,6 +239,41 @@ def run_enrich_spend(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF)
     return P.enrich_spend(facts, fw, cust, as_of)
 
 
+UNASSIGNED_EXTRACT_SQL = f"SELECT * FROM ({ENRICH_SPEND_SQL}) WHERE MarketSector = 'Unassigned'"
+
+
+def run_analyst_extract(
+    spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, category: str | None = None, sector: str | None = None
+) -> DataFrame:
+    """The enriched extract of one category, one market sector or both; all of it when neither is given.
+
+    Sectors are compared after missing ones became Unassigned, so that the extracts of all sectors add up to the whole.
+    """
+    return P.filter_series(run_enrich_spend(spark, root, as_of), category, sector)
+
+
+def run_unassigned_extract(spark: SparkSession, root: str) -> DataFrame:
+    """The enriched extract of spend whose customer is missing, unknown or without a sector."""
+    return run_analyst_extract(spark, root, sector=UNASSIGNED)
+
+
+SPEND_RECONCILIATION_SQL = f"""
+WITH s AS (SELECT {FISCAL_MONTH_SQL_EXPR} AS SpendMonth, * FROM spend_aggregated),
+f AS (SELECT FrameworkNumber, bool_or(COALESCE(Status IN ('Live', 'Expired - Data Still Received'), FALSE)) AS active
+      FROM framework_category_pillar GROUP BY FrameworkNumber)
+SELECT FinancialYear, CASE WHEN f.FrameworkNumber IS NULL THEN 'unknown_framework' WHEN NOT active THEN 'inactive_framework'
+            WHEN SpendMonth > DATE '2026-10-01' THEN 'unsettled' WHEN Category IS NULL THEN 'no_category'
+            WHEN EvidencedSpend IS NULL THEN 'no_amount' ELSE 'forecast' END AS Outcome,
+       count(*) AS RowCount, CAST(COALESCE(SUM(EvidencedSpend), 0) AS DECIMAL(28, 2)) AS Spend
+FROM s LEFT JOIN f ON s.FrameworkNumber = f.FrameworkNumber GROUP BY ALL"""
+
+
+def run_spend_reconciliation(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Per financial year, how much delivered spend reaches the forecast input, and what keeps the rest out of it."""
+    facts, fw = _tables(spark, root, "spend_aggregated", "framework_category_pillar")
+    return P.spend_outcomes(facts, fw, as_of)
+
+
 # ---------------------------------------------------------------- active series and coverage
 
 ACTIVE_SERIES_SQL = "WITH " + ACTIVE_CTE + """,
@@ -329,7 +368,3 @@ def run_subcategory_gap_report(spark: SparkSession, root: str) -> DataFrame:
     return P.gap_report(ts, "SpendMonth", SUBCATEGORY_KEYS).select(
         "MarketSector", "SubCategory", "First", "Present", "Added", "Rows"
     )
-
-
-def as_date(v: str | _dt.date) -> _dt.date:
-    return v if isinstance(v, _dt.date) else _dt.date.fromisoformat(v)

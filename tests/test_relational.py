@@ -11,7 +11,10 @@ CASES = [
     (R.run_fill_missing_months, R.FILL_MISSING_MONTHS_SQL),
     (R.run_densify_to_cutoff, R.DENSIFY_TO_CUTOFF_SQL),
     (R.run_restrict_to_series, R.RESTRICT_TO_SERIES_SQL),
-    (R.run_filter_series, R.FILTER_SERIES_SQL),
+    (R.run_filter_most_frequent_series, R.FILTER_SERIES_SQL),
+    (R.run_filter_series, "SELECT * FROM transformed_spend"),
+    (R.run_unassigned_extract, R.UNASSIGNED_EXTRACT_SQL),
+    (R.run_spend_reconciliation, R.SPEND_RECONCILIATION_SQL),
     (R.run_fiscal_to_calendar, R.FISCAL_TO_CALENDAR_SQL),
     (R.run_settled_months, R.SETTLED_MONTHS_SQL),
     (R.run_active_spend, R.ACTIVE_SPEND_SQL),
@@ -40,3 +43,13 @@ def test_watchlist_and_round_trips(spark):
         assert_same_rows(IO.run_write_snapshot(spark, root), IO.WRITE_SNAPSHOT_SQL, root)
         assert_same_rows(IO.run_write_csv_report(spark, root), IO.WRITE_CSV_REPORT_SQL, root, rel=1e-9)
         assert_same_rows(IO.run_export_per_series(spark, root), IO.EXPORT_PER_SERIES_SQL, root, rel=1e-12)
+
+
+def test_watchlist_job_writes_the_spend_of_usable_pairs(spark, tmp_path):
+    from ledgerline.plans import io as IO
+
+    root = data_path("sf0.01")
+    IO.watchlist_job(spark, root, f"{tmp_path}/rejected", f"{tmp_path}/spend")
+    usable = f"SELECT Category, MarketSector FROM ({IO.WATCHLIST_VALIDATION_SQL}) WHERE Reason IS NULL"
+    kept = f"SELECT t.* FROM transformed_spend t SEMI JOIN ({usable}) USING (Category, MarketSector)"
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/spend"), kept, root)

@@ -84,6 +84,5 @@ def add_holiday_features(
     names = holiday_names(holidays) if names is None else names
     ind = holiday_indicators(holidays, names)
     joined = rows.join(ind, rows[spec.time] == ind["HolidayDate"], "left").drop("HolidayDate")
-    for c in dict.fromkeys(indicator_name(n) for n in names):
-        joined = joined.withColumn(c, F.coalesce(F.col(c), F.lit(0)).cast("int"))
-    return joined
+    marks = dict.fromkeys(indicator_name(n) for n in names)
+    return joined.withColumns({c: F.coalesce(F.col(c), F.lit(0)).cast("int") for c in marks})

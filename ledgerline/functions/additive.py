@@ -73,7 +73,10 @@ def fit(
     changepoint_prior_scale: float = DEFAULT_CHANGEPOINT_SCALE,
     seasonality_prior_scale: float = DEFAULT_SEASONALITY_SCALE, iterations: int = 40,
 ) -> AdditiveFit:
-    """Posterior mode of the additive model for one series (needs two rows)."""
+    """Posterior mode of the additive model for one series (needs two rows).
+
+    ``status`` is not_converged when the coefficients, which are at most about 1, still move by 0.001 after all ``iterations``.
+    """
     y = np.asarray(y, dtype=float)
     if len(y) < 2 or not np.isfinite(y).all():
         raise ValueError("need two finite rows")
@@ -96,6 +99,7 @@ def fit(
     sigma = max(float(np.std(ys)), 1e-3)
     xtx = x.T @ x
     xty = x.T @ ys
+    moved = 0.0
     for _ in range(iterations):
         prec = base_prec.copy()
         prec[delta] = 1.0 / (changepoint_prior_scale * (np.abs(beta[delta]) + 1e-6))
@@ -104,11 +108,12 @@ def fit(
         rss = float(((ys - x @ new_beta) ** 2).sum())
         n = len(ys)
         sigma = float(np.sqrt(max((-n + np.sqrt(n * n + 16.0 * rss)) / 8.0, 1e-12)))
-        if np.max(np.abs(new_beta - beta)) < 1e-9:
-            beta = new_beta
-            break
+        moved = np.max(np.abs(new_beta - beta))
         beta = new_beta
-    return AdditiveFit(beta, sigma, y_scale, t0, span, cps, yearly, list(holiday_names))
+        if moved < 1e-9:
+            break
+    status = "ok" if moved < 1e-3 else "not_converged"
+    return AdditiveFit(beta, sigma, y_scale, t0, span, cps, yearly, list(holiday_names), status)
 
 
 def components(model: AdditiveFit, dates: list[_dt.date], holidays: np.ndarray | None) -> dict[str, np.ndarray]:

@@ -63,13 +63,14 @@ def _fit_one(rec, calendar, cps, sps):
 def additive_forecast(
     request: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, with_components: bool = False,
     model_name: str = "Prophet", changepoint_prior_scale: float = AD.DEFAULT_CHANGEPOINT_SCALE,
-    seasonality_prior_scale: float = AD.DEFAULT_SEASONALITY_SCALE,
+    seasonality_prior_scale: float = AD.DEFAULT_SEASONALITY_SCALE, samples: int = 200,
 ) -> DataFrame:
     """Additive-model values for each series' requested months (inside or after its history).
 
     Prior scales come from the request's ``ChangepointPriorScale`` and
     ``SeasonalityPriorScale`` columns when present, else the arguments. With
-    ``with_components`` the trend, yearly, holiday parts and 80% bounds are added.
+    ``with_components`` the trend, yearly, holiday parts and 80% bounds are added; the bounds
+    come from ``samples`` simulated paths. ``Status`` is ok, not_converged or failed (NULL values).
     """
     keys = list(spec.keys)
     has_scales = all(c in request.columns for c in SCALE_COLUMNS)
@@ -99,8 +100,8 @@ def additive_forecast(
             try:
                 model, _, _, names = _fit_one(rec, calendar, cps, sps)
                 comp = AD.components(model, out_dates, _holiday_matrix(calendar, names, out_dates))
-                lo, hi = AD.intervals(model, out_dates, comp["yhat"]) if with_components else (None, None)
-                status = "ok"
+                lo, hi = AD.intervals(model, out_dates, comp["yhat"], samples) if with_components else (None, None)
+                status = model.status
             except (ValueError, np.linalg.LinAlgError):
                 comp, lo, hi, status = None, None, None, "failed"
             for i, d in enumerate(out_dates):

@@ -5,6 +5,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
+from ledgerline.operators.additive_jobs import additive_forecast
 from ledgerline.plans import jobs, production
 from tests.compare import assert_same_rows
 from tests.conftest import data_path
@@ -52,3 +53,15 @@ def test_comparison_table_holds_the_errors_of_every_model(spark):
            CASE WHEN last IS NOT NULL THEN AVG(abs(last - y) / greatest(abs(y), pow(2, -52))) OVER (PARTITION BY Category, MarketSector) END AS "Last MAPE"
     FROM p LEFT JOIN t USING (Category, MarketSector) WHERE i > floor(n * CAST(0.9 AS DOUBLE))"""
     assert_same_rows(got, statement, root)
+
+
+def test_additive_forecasts_follow_a_planted_trend_and_season(spark):
+    season = [30 * np.sin(2 * np.pi * i / 12) for i in range(96)]
+    rows = [("c", "planted", MONTHS[0], [float(200 + 2 * i + s) for i, s in enumerate(season[:84])]), ("c", "single", MONTHS[0], [5.0])]
+    packed = spark.createDataFrame(rows, "Category string, MarketSector string, first_month date, values array<double>")
+    request = packed.selectExpr("*", "add_months(first_month, 84) as start_month", "12 as months", "cast(null as array<string>) as holidays")
+    found = additive_forecast(request, with_components=True, samples=50).orderBy("SpendMonth").collect()
+    planted = [r for r in found if r.MarketSector == "planted"]
+    assert np.abs(np.array([r.ForecastSpend for r in planted]) - [200 + 2 * i + season[i] for i in range(84, 96)]).max() < 15
+    assert all(r.Lower <= r.ForecastSpend <= r.Upper and r.Trend + r.Yearly + r.Holidays == pytest.approx(r.ForecastSpend) for r in planted)
+    assert {r.Status for r in planted} == {"ok"} and {(r.Status, r.ForecastSpend) for r in found if r.MarketSector == "single"} == {("failed", None)}

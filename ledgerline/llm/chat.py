@@ -51,6 +51,10 @@ def tagged_turns(turns: list[Turn]) -> str:
     return "".join(f"<s>{escape(role).replace(chr(10), chr(92) + chr(10))}\n{escape(text)}</s>" for role, text in turns)
 
 
+# A template may declare that a turn's output never depends on how many turns there are, and never changes earlier output.
+tagged_turns.appends = True
+
+
 def _shared(a: str, b: str) -> int:
     return len(os.path.commonprefix([a, b]))
 
@@ -103,11 +107,11 @@ def locate(turns: list[Turn], template: Template, recent: int = RECENT_TURNS) ->
     """Render a conversation turn by turn.
 
     Returns the output; per turn the start and end of its span and of its text; and the first turn
-    that changed earlier output, or None. In conversations of over ``2 * recent`` turns, each turn is
-    first rendered behind the latest turns only, so that the cost follows the length. If the template
-    refuses that, or the parts differ from the whole output, full prefixes are rendered.
+    that changed earlier output, or None. Full prefixes are rendered, but for templates that declare
+    ``appends``: in conversations of over ``2 * recent`` turns, these are given the latest turns only, so that
+    the cost follows the length, and the parts are checked against the whole output.
     """
-    if len(turns) > 2 * recent:
+    if len(turns) > 2 * recent and getattr(template, "appends", False):
         try:
             found = _locate_by_recent_turns(turns, template, recent)
         except Exception:  # templates raise errors of any kind for turns they cannot follow on
@@ -134,8 +138,8 @@ def format_conversations(conversations: DataFrame, template: Template = tagged_t
     ``conversations`` has conv_id, turn, role and text. Rows are ordered by turn, NULL first, ties by
     role and text; repeated rows are repeated turns. A NULL role or text counts as empty, and rows
     without conv_id form one conversation. ``loss`` marks turns of ``trained_role``. Conversations are
-    rendered whole, so a task holds one at a time. The cost grows with its length, or with the square of
-    its turns for templates whose output for a turn depends on more than the latest ones.
+    rendered whole, so a task holds one at a time. The cost grows with the square of
+    its turns, or with its length for templates that declare ``appends``.
     """
     ensure_importable(conversations.sparkSession)
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))

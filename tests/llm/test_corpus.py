@@ -287,3 +287,11 @@ def test_verbatim_and_reparameterised_questions_equal_plain_searches(spark):
     assert got == want
     kept = decontamination.find_leaks(_docs(spark, []), bench).count(), decontamination.find_leaks(_docs(spark, texts[:8]), bench.limit(0)).count()
     assert kept == (0, 0)
+
+
+def test_history_rewritten_at_one_length_only_is_reported():
+    # Made-up turns, and a template that adds a header to conversations of exactly ten turns.
+    turns = [("user" if i % 2 == 0 else "assistant", f"text {i}") for i in range(14)]
+    header = lambda given: ("ten turns\n" if len(given) == 10 else "") + chat.tagged_turns(given)
+    assert chat.locate(turns, header)[2] == 9
+    assert chat.locate(turns, chat.tagged_turns) == chat.locate(turns, lambda given: chat.tagged_turns(given))

@@ -138,12 +138,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, leas
     hits = found = materialize(hits, "window-hits")
     enough = F.col("windows") >= F.lit(least_share) * F.col("item_windows")
     counts = hits.groupBy("doc_id", "item_id").agg(F.countDistinct("item_at").alias("windows")).join(sizes, "item_id")
-    hits = _occurrences(hits.drop("plain", "fillers").join(counts.filter(enough).drop("windows"), ["doc_id", "item_id"]))
+    # Hits shrink to about a byte a row in Parquet. By file size they pass for a table to broadcast, which the driver cannot hold.
+    hits = _occurrences(hits.drop("plain", "fillers").join(counts.filter(enough).drop("windows").hint("merge"), ["doc_id", "item_id"]))
     hits = hits.withColumn("windows", F.count("*").over(Window.partitionBy("doc_id", "item_id", "part"))).filter(enough)
     hits = materialize(hits, "benchmark-hits")
 
     old = _fillers_at(benchmark, hits.select("item_id", "item_at"), window)
-    both = hits.join(found, ["doc_id", "item_id", "item_at", "at"]).join(old, ["item_id", "item_at"])
+    both = hits.join(found.hint("merge"), ["doc_id", "item_id", "item_at", "at"]).join(old, ["item_id", "item_at"])
     both = both.withColumn("new", F.when(F.col("plain"), F.col("old")).otherwise(F.col("fillers")))
     occurrence = ["doc_id", "item_id", "part", "windows", "item_windows"]
     pairs = both.select(*occurrence, F.explode(F.arrays_zip("old", "new")).alias("p"))

@@ -198,6 +198,22 @@ def test_benchmark_questions_are_found_in_other_case(spark):
     assert got == {(1, 1): True, (2, 1): True, (4, 2): True}
 
 
+def test_leak_search_broadcasts_no_hits(spark):
+    """Hits take little room in files and much in memory: by file size, they would be broadcast."""
+    question = " ".join(a + b for a in "bcdfghjkmnp" for b in "aeiouwxyzq")  # made up for the test
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    docs = spark.range(1000).select(F.col("id").alias("doc_id"), F.lit(question).alias("text")).repartition(2)
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "4m", "spark.sql.maxBroadcastTableSize": "6m"}
+    before = {k: spark.conf.get(k) for k in limits}
+    try:
+        for k, v in limits.items():
+            spark.conf.set(k, v)
+        assert decontamination.find_leaks(docs, items).filter("exact and windows = 103").count() == 1000
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_licence_notices(spark):
     texts = [(1, "Text.\nreleased under the MIT  license\nmore"), (2, "Licensed under the Apache License, Version 1.1."), (3, "the license plate was found"), (4, None), (5, "")]
     got = {r.doc_id: r.license for r in licenses.find_licenses(_docs(spark, texts)).collect()}

@@ -198,20 +198,36 @@ def test_benchmark_questions_are_found_in_other_case(spark):
     assert got == {(1, 1): True, (2, 1): True, (4, 2): True}
 
 
-def test_leak_search_broadcasts_no_hits(spark):
-    """Hits take little room in files and much in memory: by file size, they would be broadcast."""
-    question = " ".join(a + b for a in "bcdfghjkmnp" for b in "aeiouwxyzq")  # made up for the test
-    items = spark.createDataFrame([(1, question)], "item_id long, text string")
-    docs = spark.range(1000).select(F.col("id").alias("doc_id"), F.lit(question).alias("text")).repartition(2)
+@pytest.fixture
+def small_broadcasts(spark):
+    """Broadcasts are chosen below 4 MB by file size, and fail above 6 MB in memory."""
     limits = {"spark.sql.autoBroadcastJoinThreshold": "4m", "spark.sql.maxBroadcastTableSize": "6m"}
     before = {k: spark.conf.get(k) for k in limits}
-    try:
-        for k, v in limits.items():
-            spark.conf.set(k, v)
-        assert decontamination.find_leaks(docs, items).filter("exact and windows = 103").count() == 1000
-    finally:
-        for k, v in before.items():
-            spark.conf.set(k, v)
+    for k, v in limits.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+# Words made up for the test.
+QUESTION = " ".join(a + b for a in "bcdfghjkmnp" for b in "aeiouwxyzq")
+
+
+def test_leak_search_broadcasts_no_hits(spark, small_broadcasts):
+    """Hits take little room in files and much in memory: by file size, they would be broadcast."""
+    items = spark.createDataFrame([(1, QUESTION)], "item_id long, text string")
+    docs = spark.range(1000).select(F.col("id").alias("doc_id"), F.lit(QUESTION).alias("text"))
+    assert decontamination.find_leaks(docs, items).filter("exact and windows = 103").count() == 1000
+
+
+def test_leaking_documents_go_without_a_broadcast_of_hits(spark, small_broadcasts, tmp_path):
+    spark.createDataFrame([(1, QUESTION)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    text = F.when(F.col("id") < 1000, QUESTION).otherwise("nothing of the kind")
+    docs = spark.range(1003).select(F.col("id").alias("doc_id"), text.alias("text"), F.lit("en").alias("lang"))
+    kept = decontamination.drop_leaks(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [1000, 1001, 1002]
 
 
 def test_licence_notices(spark):

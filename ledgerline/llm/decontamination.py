@@ -167,4 +167,5 @@ def run_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Corpus stage: documents that hold a benchmark item go."""
     leaks = find_leaks(docs, read_table(spark, root, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    # Leaks grow with the corpus, so their ids meet the documents on the executors, not in a broadcast.
+    return docs.join(leaks.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)

@@ -255,7 +255,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     """Corpus stage: of each group of near copies (5-word shingles, 80 % similarity), the document
     with the smallest doc_id stays. Of repeated rows of one doc_id, one stays."""
     ids = near_copies(docs).filter("doc_id <> component_id").select("doc_id").distinct()
-    # The row travels as one value, so that its column names cannot clash.
-    kept = docs.join(ids, "doc_id", "left_anti").select(docs.columns).select(F.struct("*").alias("row"))
+    # Copies grow with the corpus, so their ids are not broadcast. The row travels as one value, so that its column names cannot clash.
+    kept = docs.join(ids.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns).select(F.struct("*").alias("row"))
     order = Window.partitionBy("row.doc_id").orderBy(F.lit(0))
     return kept.withColumn("copy", F.row_number().over(order)).filter("copy = 1 or row.doc_id is null").select("row.*")

@@ -3,6 +3,7 @@
 import hashlib
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -230,6 +231,17 @@ def test_leaking_documents_go_without_a_broadcast_of_hits(spark, small_broadcast
     assert sorted(r.doc_id for r in kept.collect()) == [1000, 1001, 1002]
 
 
+def test_ids_of_dropped_documents_are_not_broadcast(spark, tmp_path):
+    """The list of leaks or copies grows with the corpus, so the driver must not hold it."""
+    spark.createDataFrame([(1, QUESTION)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = _docs(spark, [(1, QUESTION), (2, QUESTION), (3, "nothing of the kind"), (4, None)])
+    for stage, left in ((decontamination.drop_leaks, [3, 4]), (jaccard.keep_one_of_each, [1, 3, 4])):
+        kept = stage(spark, docs, str(tmp_path))
+        assert sorted(r.doc_id for r in kept.collect()) == left
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert "LeftAnti" in plan and not re.search("BroadcastHashJoin.*LeftAnti", plan)
+
+
 def test_licence_notices(spark):
     texts = [(1, "Text.\nreleased under the MIT  license\nmore"), (2, "Licensed under the Apache License, Version 1.1."), (3, "the license plate was found"), (4, None), (5, "")]
     got = {r.doc_id: r.license for r in licenses.find_licenses(_docs(spark, texts)).collect()}

Hard negatives: bound scores with one product per group of rows

Symptom: the search for hard negatives spent most of its time in Python, far more than the arithmetic of its scores needs.
Evidence: 1433 CPU seconds a GB on 51282 vectors, 1201 of 1484 task seconds a GB in Python; a profile showed nearly all of it in array passes that updated the bound of every pair after each 16 dimensions, and anchors met rows of all labels when only their own label counts.
Fix: the norm of the dimensions outside the index is now a column of the vectors, so one matrix product gives the bound of all pairs; anchors are taken in order of their label, and rows that no anchor of a batch may match are skipped.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 254 -> 200 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.05 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 103 -> 102 MB; at 6 GB of input CPU 8149 -> 484 s, shuffle 1.42 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.55 GB, longest task 469 -> 15 s, peak JVM execution memory of a task 648 -> 514 MB; with hot keys, at 0.6 GB of input CPU 219 -> 171 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.05 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,37 +41,45 @@ class _Index:
     def __init__(self, rows: np.ndarray) -> None:
         # Small dimensions lead, as they can stay out of the index longest.
         self.order = np.argsort((rows.astype(float) ** 2).sum(axis=0), kind="stable")
-        self.rows = rows[:, self.order]
-        self.light = self.rows.astype(np.float32)
+        self.rows = rows[:, self.order].astype(float)
         self.norms = self._leading(self.rows)
 
     @staticmethod
     def _leading(x: np.ndarray) -> np.ndarray:
         """Norm of the first 0, 1, … dimensions; a little too large, so that rounding drops no pair."""
-        return np.sqrt(np.cumsum(np.pad(x.astype(float), ((0, 0), (1, 0))) ** 2, axis=1)) * (1 + 1e-5)
+        return np.sqrt(np.cumsum(np.pad(x, ((0, 0), (1, 0))) ** 2, axis=1)) * (1 + 1e-5)
+
+    @staticmethod
+    def _bounding(x: np.ndarray, norms: np.ndarray, start: int) -> np.ndarray:
+        """Vectors whose products are no smaller than those of ``x``, with the dimensions before ``start`` given by their norm only.
+
+        The last column makes up for rounding, which is in proportion to the whole norms.
+        """
+        return np.column_stack([x[:, start:], norms[:, start], 0.01 * norms[:, -1]]).astype(np.float32)
 
     def above(self, anchors: np.ndarray, floors: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Anchor, row and score of all ``allowed`` pairs that reach their anchor's floor."""
-        anchors = anchors[:, self.order]
-        light, norms = anchors.astype(np.float32), self._leading(anchors)
+        anchors = anchors[:, self.order].astype(float)
+        norms = self._leading(anchors)
         level = np.min(floors / np.maximum(norms[:, -1], 1e-9))
-        partial, alive = np.zeros(allowed.shape, np.float32), allowed
-        open_from = np.full(len(self.rows), self.rows.shape[1])
-        for start in reversed(range(0, self.rows.shape[1], STEP)):
-            end = min(start + STEP, self.rows.shape[1])
-            # The dimensions up to this one are in the index only for rows in which they can matter.
-            indexed = np.flatnonzero((self.norms[:, end] >= level) & alive.any(axis=0))
-            partial[:, indexed] += light[:, start:end] @ self.light[indexed, start:end].T
-            open_from[indexed] = start
-            rest = norms[:, open_from] * self.norms[np.arange(len(self.rows)), open_from]
-            # Partial sums are rounded in proportion to the whole norms.
-            slack = 1e-4 * norms[:, -1:] * self.norms[:, -1]
-            alive = alive & (partial + rest + slack >= floors[:, None])
-        a, r = np.nonzero(alive)
-        scores = [np.einsum("ij,ij->i", anchors[a[i : i + 50_000]], self.rows[r[i : i + 50_000]]) for i in range(0, len(a), 50_000)]
-        scores = np.concatenate([np.zeros(0, np.int64), *scores])
-        reached = scores >= floors[a]
-        return a[reached], r[reached], scores[reached]
+        # The dimensions up to each step are in the index only for rows in which they can matter.
+        ends = np.minimum(np.arange(0, anchors.shape[1], STEP) + STEP, anchors.shape[1])
+        searched = (self.norms[:, -1] >= level) & allowed.any(axis=0)
+        indexed_from = np.where(searched, STEP * (self.norms[:, ends] < level).sum(axis=1), -1)
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        for start in np.unique(indexed_from[indexed_from >= 0]):
+            own = np.flatnonzero(indexed_from == start)
+            bounds = self._bounding(anchors, norms, start) @ self._bounding(self.rows[own], self.norms[own], start).T
+            close = np.flatnonzero(bounds >= floors[:, None].astype(np.float32))
+            for i in range(0, len(close), 50_000):
+                a, r = np.divmod(close[i : i + 50_000], len(own))
+                ok = allowed[a, own[r]]
+                a, r = a[ok], own[r[ok]]
+                scores = np.einsum("ij,ij->i", anchors[a], self.rows[r])
+                reached = scores >= floors[a]
+                found.append((a[reached], r[reached], scores[reached]))
+        a, r, scores = (np.concatenate(x) for x in zip(*found, strict=True))
+        return a, r, scores.astype(np.int64)
 
 
 def _fill(index: _Index, ids: np.ndarray, anchors: np.ndarray, allowed: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: int):
@@ -111,13 +120,16 @@ def _search(same_label: bool, wanted: int):
         empty = pa.table({c: pa.array([], pa.int64()) for c in ("anchor_id", "positive_id", "positive_score", "vec_id", "score")})
         if not len(rows) or not len(anchors):
             return empty
-        width = max(_matrix(rows["x"]).shape[1], _matrix(anchors["x"]).shape[1])
+        width = max(pc.max(pc.list_value_length(table["x"])).as_py() for table in (rows, anchors))
         x, ids, labels = _matrix(rows["x"], width), rows["vec_id"].to_numpy(), rows["label"].to_numpy()
-        # Of rows that repeat an id, the first by label and vector counts.
-        order = np.lexsort((*x.T[::-1], labels, ids))
-        order = order[np.concatenate([[True], np.diff(ids[order]) != 0])]
-        x, ids, labels = x[order], ids[order], labels[order]
+        if len(np.unique(ids)) < len(ids):
+            # Of rows that repeat an id, the first by label and vector counts.
+            order = np.lexsort((*x.T[::-1], labels, ids))
+            order = order[np.concatenate([[True], np.diff(ids[order]) != 0])]
+            x, ids, labels = x[order], ids[order], labels[order]
         index, out = _Index(x), [empty]
+        # Anchors of one label have the same rows to search.
+        anchors = anchors.sort_by("label")
         for part in anchors.to_batches(max_chunksize=BATCH):
             own, own_ids, own_labels = _matrix(part["x"], width), part["vec_id"].to_numpy(), part["label"].to_numpy()
             allowed = ((own_labels[:, None] == labels) == same_label) & (own_ids[:, None] != ids)

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerline.llm import negatives
@@ -42,3 +43,30 @@ def test_no_rows_and_unequal_lengths(spark):
     rows = [(0, 1, [10, 0, 5]), (1, 1, [10]), (2, 2, [7, 9]), (3, 2, []), (4, None, [8])]
     got = negatives.hard_negatives(spark.createDataFrame(rows, schema), "vec_id = 0").collect()
     assert [tuple(r) for r in got] == [(0, 1, 1, 2, 100, 70)]
+
+
+def test_repeated_ids_and_vectors_of_zeros(spark):
+    draw = np.random.default_rng(5)
+    rows = [(i, i % 3, draw.integers(-3, 4, 18).tolist()) for i in range(300)]
+    rows[50] = (50, 2, [0] * 18)
+    rows[51] = (51, 0, [0] * 18)
+    # Of each repeated id, the row with the smallest label and vector counts.
+    later = [(i, label + (i % 2), [9] * 18) for i, label, _ in rows[40:60]]
+    schema = "vec_id long, label int, x array<long>"
+    got = negatives.hard_negatives(spark.createDataFrame([*later, *rows], schema), "vec_id % 50 = 0").collect()
+    assert sorted(tuple(r) for r in got) == _brute_force(rows)
+
+
+def test_anchors_meet_only_rows_of_their_label(monkeypatch):
+    searched, above = [], negatives._Index.above
+
+    def recorded(self, anchors, floors, allowed):
+        searched.append(int(allowed.any(axis=0).sum()))
+        return above(self, anchors, floors, allowed)
+
+    monkeypatch.setattr(negatives._Index, "above", recorded)
+    monkeypatch.setattr(negatives, "BATCH", 10)
+    vectors = np.random.default_rng(7).integers(-9, 10, (200, 8)).tolist()
+    rows = pa.table({"vec_id": range(200), "label": [i % 4 for i in range(200)], "x": vectors})
+    found = negatives._search(True, 2)(rows, rows.slice(0, 40))
+    assert len(found) == 80 and max(searched) == 50

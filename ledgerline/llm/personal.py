Personal data: rule out most of a text by a value's first character

Symptom: the search for personal data spent nearly all of its CPU time on the regular expressions that find candidates.
Evidence: 537 CPU seconds a GB over 0.51 GB of texts, 270 of 272 task seconds of the slowest stage on the JVM's CPU; timed one by one, names and e-mail addresses took two thirds, as every position was first tested for what stands before it.
Fix: patterns for numbers, accounts and names look at the first character of a value before what precedes it; texts without "@" or "+" are not searched for e-mail addresses or international phone numbers.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 663 -> 330 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 45 -> 19 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4130 -> 1300 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.08 -> 6.08 GB, longest task 95 -> 34 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 366 -> 240 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -33,18 +33,22 @@ GIVEN_NAMES = (
 ).split()
 
 # Patterns by kind. Possessive quantifiers and the tests of what stands before keep long runs of digits or letters linear;
-# \G continues right behind the match before.
+# \G continues right behind the match before. Most of a text is ruled out by the first character of a value, so where that
+# is a digit or a capital, it is looked at before what stands in front of it.
 _LOCAL = "[A-Za-z0-9._%+-]"
+_INITIALS = "".join(sorted({name[0] for name in GIVEN_NAMES}))
 PATTERNS = {
     "email": rf"(?:(?<!{_LOCAL})|\G){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
+    "ip": r"[0-9](?<![0-9][0-9])[0-9]*+(?:\.[0-9]++){3}",
     "card": r"[0-9](?:[\x20-]?[0-9]){13,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "local_phone": r"(?<![\w+.-])(?:\([0-9]{3,5}\)\x20?|0[0-9]{2,4}[\x20/-])[0-9]{3,4}[\x20-]?[0-9]{3,5}(?![\w-])",
-    "iban": r"(?<!\w)[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7}(?:\x20?[A-Z0-9]{1,3})?(?!\w)",
-    "national_id": r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])",
-    "person": rf"(?<!\w)(?:{'|'.join(GIVEN_NAMES)})\x20\p{{Lu}}\p{{Ll}}+",
+    "local_phone": r"(?=[(0])(?<![\w+.-])(?:\([0-9]{3,5}\)\x20?|0[0-9]{2,4}[\x20/-])[0-9]{3,4}[\x20-]?[0-9]{3,5}(?![\w-])",
+    "iban": r"[A-Z](?<!\w[A-Z])[A-Z][0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7}(?:\x20?[A-Z0-9]{1,3})?(?!\w)",
+    "national_id": r"[0-9](?<![\w-][0-9])[0-9]{2}-[0-9]{2}-[0-9]{4}(?![\w-])",
+    "person": rf"(?=[{_INITIALS}])(?<!\w)(?:{'|'.join(GIVEN_NAMES)})\x20\p{{Lu}}\p{{Ll}}+",
 }
+# Characters that every value of a kind holds and most texts lack; finding them takes no regular expression.
+NEEDED = {"email": "@", "phone": "+"}
 KINDS = list(PATTERNS)
 
 # Words shortly before a value that speak for each kind, and words that speak against any.
@@ -94,7 +98,8 @@ def _matches(kind: str) -> str:
     here = "struct(acc.at + length(x.gap) as start, x.v as v, lower(substring(x.gap, -25, 25)) as before)"
     step = f"if(x.v is null, acc, struct(acc.at + length(x.gap) + length(x.v) as at, concat(acc.found, array({here})) as found))"
     none = "cast(array() as array<struct<start:int,v:string,before:string>>)"
-    return f"if(text rlike {pattern}, aggregate({parts}, struct(0 as at, {none} as found), (acc, x) -> {step}, acc -> acc.found), {none})"
+    holds = f"contains(text, '{NEEDED[kind]}') and text rlike {pattern}" if kind in NEEDED else f"text rlike {pattern}"
+    return f"if({holds}, aggregate({parts}, struct(0 as at, {none} as found), (acc, x) -> {step}, acc -> acc.found), {none})"
 
 
 def _judged(kind: str) -> str:

@@ -57,5 +57,34 @@ def test_votes_add_what_fixed_forms_miss_and_leave_clean_text_alone(spark):
     assert sum(i in found for i in range(900)) > 850 and sum(i in found for i in range(900, 1800)) < 10
 
 
+VOTED = {
+    "local_phone": r"(?<![\w+.-])(?:\([0-9]{3,5}\) ?|0[0-9]{2,4}[ /-])[0-9]{3,4}[ -]?[0-9]{3,5}(?![\w-])",
+    "iban": r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
+    "national_id": r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])",
+    "person": rf"(?<!\w)(?:{'|'.join(personal.GIVEN_NAMES)}) [A-ZÉ][a-zé]+",
+}
+
+
+def test_voted_forms_equal_plain_searches(spark):
+    draw = random.Random(4)
+    pieces = ["030 1234 56789", "(0301) 555-1234", "0170/123-4567", "DE12 3456 7890 1234 5678 90", "XDE12345678901234567890", "123-45-6789", "-123-45-6789", "1123-45-6789",
+              "Anna Éric", "Joanna Smith", "José Miller", "Jean Pierre Petit", "_", "é", "𝄞", " ", " ", " ", ".", "-", "+", "(", "7", "A", "\n"]
+    texts = ["".join(draw.choice(pieces) for _ in range(draw.randrange(1, 15))) for _ in range(600)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    counts = dict.fromkeys(VOTED, 0)
+    for r in personal.candidates(df, ["doc_id"]).collect():
+        for kind, pattern in VOTED.items():
+            want = [m.span() for m in re.finditer(pattern, texts[r.doc_id], re.ASCII)]
+            assert [(c.start, c.end) for c in r.found if c.kind == personal.KINDS.index(kind)] == want, (kind, texts[r.doc_id])
+            counts[kind] += len(want)
+    assert min(counts.values()) > 20
+
+
+def test_texts_without_a_needed_character_are_not_searched(spark):
+    df = spark.createDataFrame([(1, "a")], "doc_id long, text string")
+    plan = personal.candidates(df, ["doc_id"])._jdf.queryExecution().optimizedPlan().toString()
+    assert all(re.search(rf"Contains\([^()]*(?:\([^()]*\))?[^()]*, {re.escape(c)}\) AND RLIKE", plan, re.IGNORECASE) for c in "@+"), plan[:3000]
+
+
 def test_no_rows(spark):
     assert personal.find_personal_data(spark.createDataFrame([], "doc_id long, text string"), ["doc_id"]).count() == 0

Chat formatting: compare and scan turns in runs, not by character

Symptom: chat formatting spent most of its CPU time in Python, although it only joins, compares and reads back strings.
Evidence: 632 CPU seconds a GB over 25642 conversations, 556 of 645 task seconds a GB in Python; a profile showed more than half of it in a character-by-character search for where two outputs part, and most of the rest in looking for control strings and reading turns back.
Fix: outputs are compared in blocks that are halved where they differ; texts without "<" or "[" are not searched for control strings; reading back takes plain text in runs, and only the marks it needs.
Effect: at 0.6 GB of input CPU 201 -> 128 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 670 -> 307 s, shuffle 0.82 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 45 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 154 -> 129 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -10,7 +10,6 @@ it happens at is reported, as no loss mask can be right for it.
 from __future__ import annotations
 
 import hashlib
-import os
 import re
 from collections.abc import Callable, Iterator
 
@@ -37,7 +36,8 @@ _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 def escape(text: str) -> str:
     """Double backslashes and break every control string with one, until none is left."""
     text = text.replace("\\", "\\\\")
-    while _CONTROL.search(text):
+    # All control strings begin with one of two characters, which most texts lack.
+    while ("<" in text or "[" in text) and _CONTROL.search(text):
         text = _CONTROL.sub(lambda m: f"{m[0][0]}\\{m[0][1:]}", text)
     return text
 
@@ -56,7 +56,14 @@ tagged_turns.appends = True
 
 
 def _shared(a: str, b: str) -> int:
-    return len(os.path.commonprefix([a, b]))
+    """Length of the common beginning. Blocks are compared as a whole, and halved where they differ."""
+    at, block, end = 0, 1 << 16, min(len(a), len(b))
+    while block:
+        if at + block <= end and a[at : at + block] == b[at : at + block]:
+            at += block
+        else:
+            block //= 2
+    return at
 
 
 def _text_place(context: list[Turn], role: str, template: Template) -> tuple[int, int]:
@@ -161,7 +168,8 @@ def format_conversations(conversations: DataFrame, template: Template = tagged_t
     return whole.mapInArrow(render, FORMATTED)
 
 
-_TURN = re.compile(r"<s>((?:\\.|[^\\\n])*)\n((?:\\.|[^\\])*?)</s>", re.DOTALL)
+# Text between escapes and angle brackets is taken in runs.
+_TURN = re.compile(r"<s>((?:\\.|[^\\\n])*)\n([^\\<]*(?:(?:\\.|<(?!/s>))[^\\<]*)*)</s>", re.DOTALL)
 
 
 def read_back(formatted: str) -> list[Turn]:
@@ -176,9 +184,10 @@ def digests(formatted: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for text, turns in zip(batch["formatted"], batch["turns"], strict=True):
-                text, turns = text.as_py(), turns.as_py()
+                text = text.as_py()
                 back = read_back(text)
-                loss = "".join(unescape(text[t["text_start"] : t["text_end"]]) for t in turns if t["loss"])
+                marks = (turns.values.field(name).to_pylist() for name in ("text_start", "text_end", "loss"))
+                loss = "".join(unescape(text[start:end]) for start, end, counts in zip(*marks, strict=True) if counts)
                 whole = "".join(f"{role}\n{said}\n" for role, said in back)
                 sums = [hashlib.sha256(x.encode()).hexdigest() for x in (whole, loss)]
                 rows.append((len(back), sums[0], len(loss), sums[1], len(text)))

@@ -300,6 +300,33 @@ def test_long_conversations_have_the_spans_of_full_prefixes():
     assert chat.locate(turns, forgetful)[2] == 3
 
 
+def test_turns_of_control_strings_and_their_parts_read_back():
+    # Made-up turns of control strings, halves of them, escapes and line feeds.
+    draw = random.Random(9)
+    pieces = [*chat.CONTROLS, "<", "[", "/s>", "s>", "\\", "\n", "é", "𝄞", " ", "plain"]
+    for _ in range(500):
+        turns = [(draw.choice(["user", "a\nb", "<s>", ""]), "".join(draw.choices(pieces, k=draw.randrange(8)))) for _ in range(3)]
+        text, spans, _ = chat.locate(turns, chat.tagged_turns)
+        assert not any(c in chat.escape(said) for _, said in turns for c in chat.CONTROLS)
+        assert chat.read_back(text) == turns == chat.read_back(text + "<s>open\nend")
+        assert [chat.unescape(text[a:b]) for _, _, a, b in spans] == [said for _, said in turns]
+
+
+def test_common_beginnings_are_compared_in_blocks():
+    class Counted(str):
+        reads = 0
+
+        def __getitem__(self, place):
+            Counted.reads += 1
+            return super().__getitem__(place)
+
+    long = "ab𝄞d" * 50_000
+    for n in (0, 1, 65_535, 65_536, 65_537, 199_999, 200_000):
+        for end in ("", "x", "xyz"):
+            Counted.reads = 0
+            assert chat._shared(Counted(long), Counted(long[:n] + end)) == n and Counted.reads < 100
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = _docs(spark, [])
     assert jaccard.near_copies(docs).count() == 0

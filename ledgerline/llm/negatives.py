Hard negatives: let one block of rows bound the search of all others

Symptom: every block of rows was searched for a full set of best rows, though only the best of all blocks count, so the cost per anchor and block never fell as the table grew.
Evidence: with four copies of the vectors (205128), the search for negatives took 50 of 81 task seconds; each batch of anchors went through a block two to five times at falling thresholds and scored tens of thousands of pairs exactly.
Fix: the first block is searched alone, and the scores that enough of its rows reach become the thresholds of all blocks, which then take one pass.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 254 -> 200 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.05 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 103 -> 102 MB; at 6 GB of input CPU 8149 -> 484 s, shuffle 1.42 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.55 GB, longest task 469 -> 15 s, peak JVM execution memory of a task 648 -> 514 MB; with hot keys, at 0.6 GB of input CPU 219 -> 171 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.05 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -2,13 +2,16 @@
 
 The search is a threshold join in the manner of L2AP (Anastasiu & Karypis 2014). Rows are dealt into blocks.
 In each, the leading dimensions of a row stay out of the inverted index as long as their norm alone cannot
-reach the threshold. Scores build up over the indexed dimensions, and a pair is given up once the norms of
-what is left cannot lift it to the threshold; pairs that remain are scored exactly. An anchor starts with a
-high threshold, which is lowered until its windows are full. Blocks then merge their few best.
+reach the threshold. Scores add up over the indexed dimensions, and a pair is given up if the norms of what
+is left cannot lift it to the threshold; pairs that remain are scored exactly. An anchor starts with a
+high threshold, which is lowered until its windows are full. This is done in one block first; its scores are
+the thresholds for all others. Blocks then merge their few best.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,6 +27,8 @@ BATCH = 256
 STEP = 16
 # Vectors of a squared length beyond this are left out, so that every score is a whole number in floating point too.
 LARGEST = float(1 << 52)
+# Beyond any score.
+ANY = 1 << 62
 
 
 def _matrix(column: pa.ChunkedArray, width: int = 0) -> np.ndarray:
@@ -82,15 +87,16 @@ class _Index:
         return a, r, scores.astype(np.int64)
 
 
-def _fill(index: _Index, ids: np.ndarray, anchors: np.ndarray, allowed: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: int):
+def _fill(index: _Index, ids: np.ndarray, anchors: np.ndarray, allowed: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: int, raised: np.ndarray):
     """The ``wanted`` best rows of every window: anchor, window, row and score.
 
     ``low`` and ``high`` bound the scores of each anchor's windows, one column per window; an empty window has low above high.
+    Where low is ``raised`` already, an anchor starts there.
     """
     tops = np.sqrt((anchors.astype(float) ** 2).sum(axis=1)) * index.norms[:, -1].max(initial=0)
     usable = low <= high
     bottom = np.where(usable, low, np.inf).min(axis=1)
-    floors = np.minimum(0.8 * tops, np.where(usable, high, -np.inf).max(axis=1))
+    floors = np.where(raised, bottom, np.minimum(0.8 * tops, np.where(usable, high, -np.inf).max(axis=1)))
     todo, found = np.flatnonzero(usable.any(axis=1)), []
     while len(todo):
         floors[todo] = np.maximum(floors[todo], bottom[todo])
@@ -113,45 +119,73 @@ def _fill(index: _Index, ids: np.ndarray, anchors: np.ndarray, allowed: np.ndarr
     return tuple(np.concatenate([np.zeros(0, np.int64), *x]) for x in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 4
 
 
+def _searched(rows: pa.Table, anchors: pa.Table, same_label: bool, wanted: int) -> Iterator[tuple]:
+    """Searches one block of rows. For each batch of anchors: the batch, its windows' low bounds and which exist, and anchor, window, id and score of what is found."""
+    width = max(pc.max(pc.list_value_length(table["x"])).as_py() for table in (rows, anchors))
+    x, ids, labels = _matrix(rows["x"], width), rows["vec_id"].to_numpy(), rows["label"].to_numpy()
+    if len(np.unique(ids)) < len(ids):
+        # Of rows that repeat an id, the first by label and vector counts.
+        order = np.lexsort((*x.T[::-1], labels, ids))
+        order = order[np.concatenate([[True], np.diff(ids[order]) != 0])]
+        x, ids, labels = x[order], ids[order], labels[order]
+    index = _Index(x)
+    # Anchors of one label have the same rows to search.
+    for part in anchors.sort_by("label").to_batches(max_chunksize=BATCH):
+        own, own_ids, own_labels = _matrix(part["x"], width), part["vec_id"].to_numpy(), part["label"].to_numpy()
+        allowed = ((own_labels[:, None] == labels) == same_label) & (own_ids[:, None] != ids)
+        low, high = _matrix(part["low"]), _matrix(part["high"])
+        exists = np.arange(low.shape[1]) < np.asarray(part["low"].value_lengths())[:, None]
+        bounds = np.where(exists, low, 1).astype(float), np.where(exists, high, 0).astype(float)
+        a, w, r, score = _fill(index, ids, own, allowed, *bounds, wanted, part["raised"].to_numpy(zero_copy_only=False))
+        yield part, low, exists, a, w, ids[r], score
+
+
 def _search(same_label: bool, wanted: int):
-    """Searches one block of rows for one part of the anchors."""
+    """The best rows of one block for one part of the anchors."""
 
     def run(rows: pa.Table, anchors: pa.Table) -> pa.Table:
-        empty = pa.table({c: pa.array([], pa.int64()) for c in ("anchor_id", "positive_id", "positive_score", "vec_id", "score")})
-        if not len(rows) or not len(anchors):
-            return empty
-        width = max(pc.max(pc.list_value_length(table["x"])).as_py() for table in (rows, anchors))
-        x, ids, labels = _matrix(rows["x"], width), rows["vec_id"].to_numpy(), rows["label"].to_numpy()
-        if len(np.unique(ids)) < len(ids):
-            # Of rows that repeat an id, the first by label and vector counts.
-            order = np.lexsort((*x.T[::-1], labels, ids))
-            order = order[np.concatenate([[True], np.diff(ids[order]) != 0])]
-            x, ids, labels = x[order], ids[order], labels[order]
-        index, out = _Index(x), [empty]
-        # Anchors of one label have the same rows to search.
-        anchors = anchors.sort_by("label")
-        for part in anchors.to_batches(max_chunksize=BATCH):
-            own, own_ids, own_labels = _matrix(part["x"], width), part["vec_id"].to_numpy(), part["label"].to_numpy()
-            allowed = ((own_labels[:, None] == labels) == same_label) & (own_ids[:, None] != ids)
-            low, high = (np.full((len(own), 1), v) for v in (-np.inf, np.inf))
-            if not same_label:
-                given = _matrix(part["low"]), _matrix(part["high"])
-                exists = np.arange(given[0].shape[1]) < np.asarray(part["low"].value_lengths())[:, None]
-                low, high = np.where(exists, given[0], 1).astype(float), np.where(exists, given[1], 0).astype(float)
-            a, w, r, score = _fill(index, ids, own, allowed, low, high, wanted)
-            positive = np.zeros((2, len(a)), np.int64) if same_label else np.stack([_matrix(part[c])[a, w] for c in ("positives", "scores")])
-            out.append(pa.table({"anchor_id": own_ids[a], "positive_id": positive[0], "positive_score": positive[1], "vec_id": ids[r], "score": score}))
+        out = [pa.table({c: pa.array([], pa.int64()) for c in ("anchor_id", "positive_id", "positive_score", "vec_id", "score")})]
+        if len(rows) and len(anchors):
+            for part, _, _, a, w, ids, score in _searched(rows, anchors, same_label, wanted):
+                positive, reached = (_matrix(part[c])[a, w] for c in ("positives", "scores"))
+                out.append(pa.table({"anchor_id": part["vec_id"].to_numpy()[a], "positive_id": positive, "positive_score": reached, "vec_id": ids, "score": score}))
         return pa.concat_tables(out)
 
     return run
 
 
+def _raise(same_label: bool, wanted: int):
+    """Raises the low bounds of anchors to scores that enough rows of one block reach, so that other blocks need not look below."""
+
+    def run(rows: pa.Table, anchors: pa.Table) -> pa.Table:
+        if not len(rows) or not len(anchors):
+            return anchors
+        out = []
+        for part, low, exists, a, w, _, score in _searched(rows, anchors, same_label, wanted):
+            last = np.full(low.shape, ANY)
+            np.minimum.at(last, (a, w), score)
+            enough = np.bincount(a * low.shape[1] + w, minlength=low.size).reshape(low.shape) >= wanted
+            low = np.where(enough, last, low)
+            ends = np.cumsum([0, *exists.sum(axis=1)]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(ends, low[exists], type=part["low"].type)
+            part = part.set_column(part.schema.get_field_index("low"), part.schema.field("low"), lists)
+            # Where nothing bounds a window yet, the threshold has to come down step by step.
+            bounded = pa.array((low > -ANY).all(axis=1))
+            out.append(part.set_column(part.schema.get_field_index("raised"), part.schema.field("raised"), bounded))
+        return pa.Table.from_batches(out)
+
+    return run
+
+
 def _best(rows: DataFrame, anchors: DataFrame, same_label: bool, wanted: int) -> DataFrame:
     """The ``wanted`` best rows of every anchor and window, merged from all blocks of rows, with their ``rank``."""
     blocks, parts = -(-rows.count() // BLOCK_ROWS) or 1, -(-anchors.count() // BLOCK_ANCHORS) or 1
     block, part = (F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int") for n in (blocks, parts))
     left = rows.withColumn("block", block).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    right = anchors.withColumn("part", part).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    right = anchors.withColumn("raised", F.lit(False)).withColumn("part", part)
+    if blocks > 1:
+        right = left.filter("block = 0").groupBy("part").cogroup(right.groupBy("part")).applyInArrow(_raise(same_label, wanted), right.schema)
+    right = right.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     schema = "anchor_id long, positive_id long, positive_score long, vec_id long, score long"
     found = left.groupBy("block", "part").cogroup(right.groupBy("block", "part")).applyInArrow(_search(same_label, wanted), schema)
     rank = F.row_number().over(Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("score"), "vec_id"))
@@ -173,7 +207,8 @@ def hard_negatives(
     rows = materialize(rows, "vectors")
     anchors = rows.filter(is_anchor).groupBy("vec_id").agg(F.min(F.struct("label", "x")).alias("r")).select("vec_id", "r.*")
     anchors = materialize(anchors, "anchors")
-    near = materialize(_best(rows, anchors, True, positives), "positives")
+    whole = anchors.selectExpr("*", "array(0L) as positives", "array(0L) as scores", f"array({-ANY}L) as low", f"array({ANY}L) as high")
+    near = materialize(_best(rows, whole, True, positives), "positives")
     # Bounds as whole numbers: least <= 100 · negative / positive <= most.
     bound = near.select(
         F.col("anchor_id").alias("vec_id"), F.col("vec_id").alias("positive"), "score",

@@ -57,6 +57,13 @@ def test_repeated_ids_and_vectors_of_zeros(spark):
     assert sorted(tuple(r) for r in got) == _brute_force(rows)
 
 
+def _table(n, dimensions):
+    """Rows of four labels, which are also anchors with one open window."""
+    vectors = np.random.default_rng(7).integers(-9, 10, (n, dimensions)).tolist()
+    windows = {"positives": [[0]] * n, "scores": [[0]] * n, "low": [[-negatives.ANY]] * n, "high": [[negatives.ANY]] * n, "raised": [False] * n}
+    return pa.table({"vec_id": range(n), "label": [i % 4 for i in range(n)], "x": vectors} | windows)
+
+
 def test_anchors_meet_only_rows_of_their_label(monkeypatch):
     searched, above = [], negatives._Index.above
 
@@ -66,7 +73,20 @@ def test_anchors_meet_only_rows_of_their_label(monkeypatch):
 
     monkeypatch.setattr(negatives._Index, "above", recorded)
     monkeypatch.setattr(negatives, "BATCH", 10)
-    vectors = np.random.default_rng(7).integers(-9, 10, (200, 8)).tolist()
-    rows = pa.table({"vec_id": range(200), "label": [i % 4 for i in range(200)], "x": vectors})
+    rows = _table(200, 8)
     found = negatives._search(True, 2)(rows, rows.slice(0, 40))
     assert len(found) == 80 and max(searched) == 50
+
+
+def test_one_block_bounds_the_search_of_others():
+    rows = _table(90, 8)
+    # One label has a single row, so that nothing bounds its anchor's window.
+    labels = pa.array([9, *rows["label"].to_pylist()[1:]])
+    rows = rows.set_column(1, "label", labels)
+    x, y = np.array(rows["x"].to_pylist()), labels.to_numpy()
+    got = negatives._raise(True, 2)(rows, rows)
+    for r in got.to_pylist():
+        i = r["vec_id"]
+        others = sorted((x[j] @ x[i] for j in range(90) if j != i and y[j] == y[i]), reverse=True)
+        assert r["raised"] == (i > 0) and r["low"] == [others[1] if i else -negatives.ANY]
+    assert len(got) == 90 and negatives._raise(True, 2)(rows.slice(0, 0), rows).equals(rows)
